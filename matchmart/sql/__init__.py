@@ -1,0 +1,77 @@
+"""Reference SQL of the queries, for DuckDB over the raw tables registered as views.
+
+Each ``.sql`` file holds one SELECT named for what it computes; shared steps (the etl rows,
+the star tables, the views) are files too, and ``query_sql`` prefixes a query with the steps
+it depends on as common table expressions. The test suite runs these texts with DuckDB and
+compares their results with the Spark jobs of the same name.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Steps each file reads besides the raw tables, in dependency order.
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "etl_rows": (),
+    "read_merged_matches": (),
+    "etl_team_dim": ("etl_rows",),
+    "etl_city_dim": ("etl_rows",),
+    "etl_edition_dim": ("etl_rows",),
+    "etl_stadium_dim": ("etl_rows", "etl_city_dim"),
+    "etl_match_fact": ("etl_rows", "etl_team_dim", "etl_city_dim", "etl_stadium_dim", "etl_edition_dim"),
+    "etl_match_final": ("etl_match_fact",),
+    "matches_per_edition": ("etl_match_final",),
+    "goals_per_edition": ("etl_match_final",),
+    "avg_goals_per_edition": ("etl_match_final",),
+    "result_distribution": ("etl_match_final",),
+    "result_distribution_bucketed": ("etl_match_final",),
+    "top_winners": ("etl_match_final",),
+    "matches_per_city": ("etl_match_final",),
+    "matches_per_stadium": ("etl_match_fact",),
+    "frequent_scores": ("etl_match_final",),
+    "highest_scoring_matches": ("etl_match_final",),
+    "matches_per_round": ("etl_match_final",),
+    "city_by_edition": ("etl_match_final",),
+    "overall_avg_goals": ("etl_match_final",),
+    "check_outcomes": ("etl_match_final",),
+    "check_self_matches": ("etl_match_fact",),
+    "check_range": ("etl_match_fact",),
+    "check_unique": ("etl_team_dim",),
+    "stadium_city_assignment": ("etl_stadium_dim",),
+}
+
+# Steps that are building blocks rather than queries of their own.
+_STEPS_ONLY = {"etl_rows"}
+
+
+def load(name: str) -> str:
+    """The text of one SQL file, without its trailing newline."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
+
+
+def _closure(name: str) -> list[str]:
+    ordered: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in DEPENDS.get(n, ()):
+            visit(dep)
+        if n not in ordered:
+            ordered.append(n)
+
+    visit(name)
+    return ordered[:-1]
+
+
+def query_sql(name: str) -> str:
+    """A standalone query: ``name`` with every step it depends on as a CTE."""
+    steps = _closure(name)
+    body = load(name)
+    if not steps:
+        return body
+    ctes = ",\n".join(f"{step} AS (\n{load(step)}\n)" for step in steps)
+    return f"WITH {ctes}\n{body}"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL of every query that has one."""
+    return {name: query_sql(name) for name in DEPENDS if name not in _STEPS_ONLY}

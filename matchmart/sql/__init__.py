@@ -38,10 +38,38 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "check_range": ("etl_match_fact",),
     "check_unique": ("etl_team_dim",),
     "stadium_city_assignment": ("etl_stadium_dim",),
+    "mart_hist_rows": (),
+    "mart_other_rows": (),
+    "mart_staged_matches": ("mart_hist_rows", "mart_other_rows"),
+    "mart_dims_input": ("mart_hist_rows", "mart_other_rows"),
+    "mart_dim_team": ("mart_dims_input",),
+    "mart_dim_city": ("mart_dims_input",),
+    "mart_stadium_pairs": ("mart_dim_city",),
+    "mart_dim_stadium": ("mart_stadium_pairs",),
+    "mart_dim_edition": (),
+    "mart_keyed": ("mart_staged_matches", "mart_dim_team", "mart_stadium_pairs", "mart_dim_edition"),
+    "mart_fct_match": ("mart_keyed",),
+    "mart_match_wide": ("mart_fct_match", "mart_dim_stadium"),
+    "home_wins": ("mart_match_wide",),
+    "goals_per_match_trend": ("mart_match_wide",),
+    "mean_of_edition_averages": ("mart_match_wide",),
+    "team_match_records": ("mart_match_wide",),
+    "top_scoring_teams": ("team_match_records",),
+    "team_records": ("team_match_records",),
+    "prolific_editions": ("mart_match_wide",),
+    "goals_per_group": ("mart_match_wide",),
+    "goal_difference": ("mart_match_wide",),
+    "mart_view_summary": ("mart_match_wide",),
+    "check_not_null": ("mart_fct_match",),
+    "check_accepted_values": ("mart_fct_match",),
+    "check_references": ("mart_fct_match", "mart_dim_stadium"),
+    "unused_members": ("mart_fct_match", "mart_dim_stadium"),
+    "check_group_size": ("mart_fct_match",),
+    "check_expected_members": ("mart_dim_edition",),
 }
 
 # Steps that are building blocks rather than queries of their own.
-_STEPS_ONLY = {"etl_rows"}
+_STEPS_ONLY = {"etl_rows", "mart_hist_rows", "mart_other_rows", "mart_dims_input", "mart_stadium_pairs", "mart_keyed"}
 
 
 def load(name: str) -> str:

@@ -1,0 +1,5 @@
+-- Staged rows that feed the mart dimensions: historical rows before score filter and deduplication.
+SELECT home_team, away_team, home_result, away_result, match_date, round, stadium_name, city_name, edition_year, edition_name
+FROM mart_hist_rows
+UNION ALL
+SELECT * FROM mart_other_rows

@@ -1,0 +1,13 @@
+-- The four mart feeds staged to one layout: historical rows played and deduplicated.
+SELECT home_team, away_team, home_result, away_result, match_date, round, stadium_name, city_name, edition_year, edition_name
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY home_team, away_team, year, score
+        ORDER BY url NULLS LAST, round NULLS LAST, stadium_name NULLS LAST, edition_year NULLS LAST, edition_name NULLS LAST
+    ) AS rn
+    FROM mart_hist_rows
+    WHERE score <> 'xxx'
+) AS h
+WHERE rn = 1
+UNION ALL
+SELECT * FROM mart_other_rows

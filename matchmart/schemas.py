@@ -1,19 +1,18 @@
-"""Declared schemas of the raw feeds, the canonical match row and the two stars."""
+"""Declared schemas of the raw feeds and the canonical match row, as DDL text that readers
+accept directly (parsing needs no session at import time)."""
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
-MERGED_MATCHES = T.StructType.fromDDL(
+MERGED_MATCHES = (
     "line_no bigint, home_team string, away_team string, home_result string, away_result string, "
     "result string, date string, round string, city string, stadium string, edition string"
 )
 
-HISTORY_ROWS = T.StructType.fromDDL(
+HISTORY_ROWS = (
     "edition string, round string, score string, team1 string, team2 string, url string, venue string, year int"
 )
 
-DETAIL_ROWS = T.StructType.fromDDL(
+DETAIL_ROWS = (
     "edition string, year int, datetime string, stage string, stadium string, city string, "
     "home_team_name string, home_team_goals int, away_team_goals int, away_team_name string, "
     "win_conditions string, attendance double, half_time_home_goals int, half_time_away_goals int, "
@@ -28,7 +27,7 @@ _BRACKET_MATCH = (
 )
 _BRACKET_ENTRY = f"struct<name: string, matches: array<{_BRACKET_MATCH}>>"
 
-BRACKET_DOCS = T.StructType.fromDDL(
+BRACKET_DOCS = (
     "source_file string, edition string, received_at timestamp_ntz, "
     "teams array<struct<id: int, name: string>>, "
     "stadiums array<struct<id: int, name: string, city: string>>, "
@@ -42,21 +41,21 @@ _FIXTURE_MATCH = (
     f"goals1: array<{_GOAL}>, goals2: array<{_GOAL}>, group: string, ground: string>"
 )
 
-FIXTURE_DOCS = T.StructType.fromDDL(
+FIXTURE_DOCS = (
     f"source_file string, edition string, received_at timestamp_ntz, name string, matches array<{_FIXTURE_MATCH}>"
 )
 
-BRACKET_FLAT = T.StructType.fromDDL(
+BRACKET_FLAT = (
     "edition string, round string, date date, team1 string, team2 string, ground string, "
     "home_result int, away_result int"
 )
 
-FIXTURE_FLAT = T.StructType.fromDDL(
+FIXTURE_FLAT = (
     "edition string, round string, date date, time string, team1 string, team2 string, `group` string, "
     "ground string, home_result int, away_result int"
 )
 
-NAME_ALIASES = T.StructType.fromDDL("alias string, kind string, name string")
+NAME_ALIASES = "alias string, kind string, name string"
 
 RAW_TABLES = {
     "merged_matches": MERGED_MATCHES,
@@ -69,7 +68,7 @@ RAW_TABLES = {
     "name_aliases": NAME_ALIASES,
 }
 
-CANONICAL_MATCH = T.StructType.fromDDL(
+CANONICAL_MATCH = (
     "home_team string, away_team string, home_result int, away_result int, result string, "
     "date timestamp_ntz, round string, city string, stadium string, edition string"
 )

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchmart import schemas, vocab
 from matchmart.functions import date_with_fallback, int_from_text
@@ -19,7 +18,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read Parquet, with a declared schema when one is given. A missing path raises
     ``FileNotFoundError``."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -41,7 +40,7 @@ def read_delimited(
     path: str,
     sep: str = ",",
     encoding: str = "UTF-8",
-    schema: T.StructType | str | None = None,
+    schema: str | None = None,
     null_values: Sequence[str] = (),
 ) -> DataFrame:
     """Read a headed delimited file; doubled quotes inside a quoted field are escapes.

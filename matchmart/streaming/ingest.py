@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from matchmart import schemas
 from matchmart.plans.feeds import clean_bracket, clean_fixture
@@ -20,7 +19,7 @@ from matchmart.plans.feeds import clean_bracket, clean_fixture
 def ingest_documents(
     spark: SparkSession,
     source_dir: str,
-    schema: T.StructType,
+    schema: str,
     clean: Callable[[DataFrame], DataFrame],
     output_dir: str,
     checkpoint_location: str,

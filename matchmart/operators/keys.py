@@ -1,35 +1,42 @@
 """Gap-free surrogate keys in a global sort order, without a single-partition window.
 
-The rows are range-partitioned and sorted on the sort key, then written to the reliable
-checkpoint folder so that every later pass sees the same partitions in the same order.
-Each partition's row count (one number per partition) gives its offset, and the position of a
-row inside its partition comes from ``monotonically_increasing_id``. Work and memory per task
-stay bounded by one range partition; the only values collected are the partition counts.
+``number_rows`` range-partitions and sorts the rows on the sort key, then writes them to the
+reliable checkpoint folder so that every later pass sees the same partitions in the same
+order. Each partition's row count (one number per partition) gives its offset, and the
+position of a row inside its partition comes from ``monotonically_increasing_id``. Work and
+memory per task stay bounded by one range partition; the only values collected are the
+partition counts.
+
+``number_by_unique_key`` serves a unique integer key such as a line number without any
+checkpoint: buckets of the key range are deterministic, so the plan can stay lazy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.operators.relational import bounded_broadcast
 from matchmart.session import checkpoint_dir
 
+# Groups are joined back by broadcast up to this many rows (the row count is known by then).
+GROUP_BROADCAST_ROWS = 1_000_000
+
 
 def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_rows(
+def number_rows_counted(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
     group_by: Sequence[str] = (),
     split_ties: bool = False,
-) -> DataFrame:
-    """Add ``name`` = 1..n in ``order_by`` order, restarting at 1 in each ``group_by`` group.
+) -> tuple[DataFrame, int]:
+    """Add ``name`` = 1..n in ``order_by`` order, restarting at 1 in each ``group_by`` group,
+    and return the row count with it (known from the partition counts).
 
     ``order_by`` holds column names (ascending, NULLs first) or sort Columns. With
     ``split_ties``, rows that tie on the whole sort key may be numbered in any order, so a
@@ -47,25 +54,73 @@ def number_rows(
     pid = F.spark_partition_id()
     sizes = dict(ordered.groupBy(pid.alias("pid")).count().collect())
     n_partitions = max(sizes, default=-1) + 1
-    offsets, running = [], 0
+    offsets, total = [], 0
     for p in range(n_partitions):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    if n_partitions == 0:
-        return ordered.withColumn(name, F.lit(None).cast("bigint"))
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    if total == 0:
+        return ordered.withColumn(name, F.lit(None).cast("bigint")), 0
 
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
     numbered = ordered.withColumn(name, offset + position + 1)
     if not group_by:
-        return numbered
+        return numbered, total
 
     starts = numbered.groupBy(*[F.col(g).alias(f"_start_{g}") for g in group_by]).agg(
         F.min(name).alias("_group_start")
     )
-    starts = bounded_broadcast(starts, 100_000)
+    # One row per group, so never more rows than were just counted.
+    if total <= GROUP_BROADCAST_ROWS:
+        starts = F.broadcast(starts)
     joined = numbered.join(starts, [F.col(g).eqNullSafe(F.col(f"_start_{g}")) for g in group_by])
-    return joined.select(
+    out = joined.select(
         *[c for c in numbered.columns if c != name],
         (F.col(name) - F.col("_group_start") + 1).alias(name),
     )
+    return out, total
+
+
+def number_rows(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    name: str,
+    group_by: Sequence[str] = (),
+    split_ties: bool = False,
+) -> DataFrame:
+    """``number_rows_counted`` without the count."""
+    return number_rows_counted(df, order_by, name, group_by, split_ties)[0]
+
+
+def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: int = 4_000_000) -> DataFrame:
+    """Add ``name`` = 1..n in ascending order of ``key``, a non-NULL integer that no two rows
+    share (such as a line number).
+
+    One small aggregate job reads the key's range and the row count. Rows then fall into
+    order-preserving buckets of the key range, about ``rows_per_bucket`` rows each when keys
+    are dense; a bucket's offset is the running sum of the smaller buckets' counts (a table of
+    one row per bucket), and ``row_number`` runs inside each bucket. Every step is a
+    deterministic function of the data, so a recomputed task gets the same ids, and a query
+    that never reads ``name`` skips the window.
+    """
+    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    if not n:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    buckets = max(1, -(-n // rows_per_bucket))
+    span = hi - lo + 1
+    bucket = F.floor((F.col(key) - F.lit(lo)).cast("decimal(38,0)") * F.lit(buckets) / F.lit(span)).cast("long")
+    keyed = df.withColumn("_bucket", bucket)
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_count"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_offset"))
+    # At most ``buckets`` rows, a bound fixed by the row count read above.
+    numbered = keyed.join(F.broadcast(offsets), "_bucket")
+    within = Window.partitionBy("_bucket").orderBy(F.col(key))
+    return numbered.withColumn(name, F.col("_offset") + F.row_number().over(within)).select(*df.columns, name)
+
+
+def dimension(values: DataFrame, value_col: str, key: str, name: str | None = None) -> DataFrame:
+    """Number the distinct values of one column by code point order: ``key, name``."""
+    distinct = values.select(F.col(value_col).alias(name or value_col)).distinct()
+    numbered = number_rows(distinct, [name or value_col], key)
+    return numbered.select(key, name or value_col)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from matchmart import vocab
 from matchmart.functions import clean_team_name, normalize_round, winner
-from matchmart.operators.keys import number_rows
-from matchmart.operators.relational import bounded_broadcast, first_per_key
+from matchmart.operators.keys import number_by_unique_key, number_rows_counted
+from matchmart.operators.relational import first_per_key
 
 # Dimension tables are broadcast only up to this many rows; larger ones are shuffle-joined.
 DIMENSION_BROADCAST_ROWS = 2_000_000
@@ -97,14 +97,16 @@ def build_etl_star(rows: DataFrame) -> EtlStar:
 
     All four dimensions are numbered in one pass (1..n per kind, by code point order of the
     name). The stadium's city is the city of its row with the smallest ``line_no``. The fact is
-    numbered 1..n in ``line_no`` order. Dimensions are broadcast into the fact's joins only when
+    numbered 1..n in ``line_no`` order (``line_no`` is unique), lazily, so queries that do not
+    read ``id_match`` never pay for it. Dimensions are broadcast into the fact's joins only when
     their size is within ``DIMENSION_BROADCAST_ROWS``.
     """
-    # Numbering the fact sorts and checkpoints the filtered rows once; the dimensions are then
-    # read from that checkpoint rather than from the source file.
-    numbered = number_rows(rows, ["line_no"], "id_match")
-    members = number_rows(dimension_members(numbered), ["name"], "id", group_by=["kind"])
-    members = bounded_broadcast(members, DIMENSION_BROADCAST_ROWS)
+    numbered = number_by_unique_key(rows, "line_no", "id_match")
+    members, n_members = number_rows_counted(dimension_members(rows), ["name"], "id", group_by=["kind"])
+    # Every dimension, the stadium one included, has at most ``n_members`` rows.
+    small = n_members <= DIMENSION_BROADCAST_ROWS
+    if small:
+        members = F.broadcast(members)
 
     def dim(kind: str, key: str, name: str) -> DataFrame:
         return members.where(F.col("kind") == kind).select(F.col("id").alias(key), F.col("name").alias(name))
@@ -114,12 +116,14 @@ def build_etl_star(rows: DataFrame) -> EtlStar:
     edition = dim("edition", "id_edition", "edition_name")
     stadium_ids = dim("stadium", "id_stadium", "stadium_name")
 
-    first_city = first_per_key(numbered, "stadium", "city", "line_no")
+    first_city = first_per_key(rows, "stadium", "city", "line_no")
     stadium = (
         stadium_ids.join(first_city, stadium_ids["stadium_name"] == first_city["stadium"], "left")
         .join(city, first_city["city"] == city["city_name"], "left")
         .select("id_stadium", "stadium_name", "id_city")
     )
+    if small:
+        stadium = F.broadcast(stadium)
 
     home = team.select(F.col("id_team").alias("id_home_team"), F.col("team_name").alias("home_team"))
     away = team.select(F.col("id_team").alias("id_away_team"), F.col("team_name").alias("away_team"))

@@ -24,8 +24,8 @@ from matchmart.functions import (
     score_parts,
     trim_space,
 )
-from matchmart.operators.keys import number_rows
-from matchmart.operators.relational import bounded_broadcast, keep_first_per_key
+from matchmart.operators.keys import number_rows, number_rows_counted
+from matchmart.operators.relational import keep_first_per_key
 
 # Dimension tables are broadcast only up to this many rows; larger ones are shuffle-joined.
 DIMENSION_BROADCAST_ROWS = 2_000_000
@@ -167,7 +167,9 @@ def name_dimensions(staged_dims: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     members = members.where(_present("name")).distinct()
-    numbered = bounded_broadcast(number_rows(members, ["name"], "id", group_by=["kind"]), DIMENSION_BROADCAST_ROWS)
+    numbered, n = number_rows_counted(members, ["name"], "id", group_by=["kind"])
+    if n <= DIMENSION_BROADCAST_ROWS:
+        numbered = F.broadcast(numbered)
     team = numbered.where(F.col("kind") == "team").select(F.col("id").alias("id_team"), F.col("name").alias("team_name"))
     city = numbered.where(F.col("kind") == "city").select(F.col("id").alias("id_city"), F.col("name").alias("city_name"))
     return team, city
@@ -176,10 +178,12 @@ def name_dimensions(staged_dims: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stadium_dimension(staged_dims: DataFrame, dim_city: DataFrame) -> DataFrame:
     """One row per distinct (stadium, city) pair, numbered by stadium then city (NULL last)."""
     pairs = staged_dims.select("stadium_name", "city_name").where(_present("stadium_name")).distinct()
-    numbered = number_rows(pairs, [F.col("stadium_name").asc(), F.col("city_name").asc_nulls_last()], "id_stadium")
+    numbered, n = number_rows_counted(
+        pairs, [F.col("stadium_name").asc(), F.col("city_name").asc_nulls_last()], "id_stadium"
+    )
     with_city = numbered.join(dim_city, "city_name", "left")
     out = with_city.select("id_stadium", "stadium_name", "id_city", "city_name")
-    return bounded_broadcast(out, DIMENSION_BROADCAST_ROWS)
+    return F.broadcast(out) if n <= DIMENSION_BROADCAST_ROWS else out
 
 
 def edition_dimension(feeds: MartFeeds) -> DataFrame:
@@ -198,10 +202,11 @@ def edition_dimension(feeds: MartFeeds) -> DataFrame:
     for o in others:
         editions = editions.unionByName(o)
     editions = editions.distinct()
-    numbered = number_rows(
+    numbered, n = number_rows_counted(
         editions, [F.col("year").asc_nulls_last(), F.col("edition_name").asc_nulls_last()], "id_edition"
     )
-    return bounded_broadcast(numbered.select("id_edition", "edition_name", "year"), DIMENSION_BROADCAST_ROWS)
+    out = numbered.select("id_edition", "edition_name", "year")
+    return F.broadcast(out) if n <= DIMENSION_BROADCAST_ROWS else out
 
 
 @dataclass(frozen=True)

@@ -257,7 +257,7 @@ def profile_divergence(spark: SparkSession, root: str) -> DataFrame:
         F.concat(F.col("year").cast("string"), F.lit("-"), F.replace(F.col("edition_name"), F.lit(" "), F.lit("_"))).alias("edition"),
     )
     mart_side = (
-        star.fct_match.join(editions, "id_edition", "left")
+        star.fct_match.join(editions, "id_edition")
         .groupBy("edition")
         .agg(F.count(F.lit(1)).alias("mart_matches"), F.coalesce(F.sum(goals), F.lit(0)).cast("bigint").alias("mart_goals"))
     )

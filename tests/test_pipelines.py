@@ -131,9 +131,10 @@ def test_fact_numbering_uses_range_partitions_not_one_partition(spark, sf001):
     matches = etl.etl_rows(jobs.merged_matches(spark, sf001))
     plan = matches.orderBy("line_no")._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
-    view_plan = _plan(jobs.etl_view(spark, sf001))
-    assert "SinglePartition" not in view_plan
-    assert "BroadcastHashJoin" in view_plan
+    fact_plan = _plan(jobs.etl_match_fact(spark, sf001))
+    # The fact's row_number runs per key-range bucket, not over one partition.
+    assert "hashpartitioning(_bucket" in fact_plan
+    assert "BroadcastHashJoin" in _plan(jobs.etl_view(spark, sf001))
 
 
 def test_scan_prunes_columns(spark, sf001):

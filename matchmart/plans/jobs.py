@@ -175,23 +175,19 @@ def mart_staged_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_dim_team(spark: SparkSession, root: str) -> DataFrame:
-    team, _ = mart.name_dimensions(mart.staged_for_dimensions(mart_feeds(spark, root)))
-    return team
+    return mart.mart_dimensions(mart_feeds(spark, root))[0]
 
 
 def mart_dim_city(spark: SparkSession, root: str) -> DataFrame:
-    _, city = mart.name_dimensions(mart.staged_for_dimensions(mart_feeds(spark, root)))
-    return city
+    return mart.mart_dimensions(mart_feeds(spark, root))[1]
 
 
 def mart_dim_stadium(spark: SparkSession, root: str) -> DataFrame:
-    staged = mart.staged_for_dimensions(mart_feeds(spark, root))
-    _, city = mart.name_dimensions(staged)
-    return mart.stadium_dimension(staged, city).select("id_stadium", "stadium_name", "id_city")
+    return mart.mart_dimensions(mart_feeds(spark, root))[2].select("id_stadium", "stadium_name", "id_city")
 
 
 def mart_dim_edition(spark: SparkSession, root: str) -> DataFrame:
-    return mart.edition_dimension(mart_feeds(spark, root))
+    return mart.mart_dimensions(mart_feeds(spark, root))[3]
 
 
 def mart_fct_match(spark: SparkSession, root: str) -> DataFrame:
@@ -426,7 +422,7 @@ def check_group_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_expected_members(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_expected_members(spark, mart.edition_dimension(mart_feeds(spark, root)))
+    return quality.check_expected_members(spark, mart_dim_edition(spark, root))
 
 
 def mart_data_tests(spark: SparkSession, root: str) -> DataFrame:

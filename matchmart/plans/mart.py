@@ -155,58 +155,74 @@ def _present(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def name_dimensions(staged_dims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Team and city dimensions, numbered together in one pass by code point order."""
-    members = staged_dims.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("team").alias("kind"), F.col("home_team").alias("name")),
-                F.struct(F.lit("team").alias("kind"), F.col("away_team").alias("name")),
-                F.struct(F.lit("city").alias("kind"), F.col("city_name").alias("name")),
-            )
-        )
-    )
-    members = members.where(_present("name")).distinct()
-    numbered, n = number_rows_counted(members, ["name"], "id", group_by=["kind"])
-    if n <= DIMENSION_BROADCAST_ROWS:
-        numbered = F.broadcast(numbered)
-    team = numbered.where(F.col("kind") == "team").select(F.col("id").alias("id_team"), F.col("name").alias("team_name"))
-    city = numbered.where(F.col("kind") == "city").select(F.col("id").alias("id_city"), F.col("name").alias("city_name"))
-    return team, city
-
-
-def stadium_dimension(staged_dims: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """One row per distinct (stadium, city) pair, numbered by stadium then city (NULL last)."""
-    pairs = staged_dims.select("stadium_name", "city_name").where(_present("stadium_name")).distinct()
-    numbered, n = number_rows_counted(
-        pairs, [F.col("stadium_name").asc(), F.col("city_name").asc_nulls_last()], "id_stadium"
+def _member(kind: str, k1, k2=None, year=None) -> F.Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        k1.alias("k1"),
+        (k2 if k2 is not None else F.lit(None).cast("string")).alias("k2"),
+        (year if year is not None else F.lit(None).cast("int")).alias("year"),
     )
-    with_city = numbered.join(dim_city, "city_name", "left")
-    out = with_city.select("id_stadium", "stadium_name", "id_city", "city_name")
-    return F.broadcast(out) if n <= DIMENSION_BROADCAST_ROWS else out
 
 
-def edition_dimension(feeds: MartFeeds) -> DataFrame:
-    """One row per distinct (year, host name) edition, numbered by year then name.
-
-    Historical finals before 2014 with an edition take the year column; the other feeds take
-    the edition's first four characters."""
+def _edition_members(feeds: MartFeeds) -> DataFrame:
+    """Editions of historical finals before 2014 with an edition (year from the year column)
+    and of the other feeds (year from the edition's first four characters)."""
     hist = _historical_finals(feeds.history).where(F.col("edition").isNotNull()).select(
         F.col("year").alias("year"), edition_host(F.col("edition")).alias("edition_name")
     )
-    others = [
-        f.select(edition_year(F.col("edition")).alias("year"), edition_host(F.col("edition")).alias("edition_name"))
-        for f in (feeds.detail, feeds.bracket_flat, feeds.fixture_flat)
-    ]
     editions = hist
-    for o in others:
-        editions = editions.unionByName(o)
-    editions = editions.distinct()
+    for f in (feeds.detail, feeds.bracket_flat, feeds.fixture_flat):
+        editions = editions.unionByName(
+            f.select(edition_year(F.col("edition")).alias("year"), edition_host(F.col("edition")).alias("edition_name"))
+        )
+    # Years as text that sorts like the numbers: offset into the non-negative range, padded.
+    year_key = F.lpad((F.col("year").cast("long") + F.lit(2**31)).cast("string"), 10, "0")
+    return editions.select(F.inline(F.array(_member("edition", year_key, F.col("edition_name"), F.col("year")))))
+
+
+def mart_dimensions(feeds: MartFeeds) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Team, city, stadium and edition dimensions, numbered together in one pass.
+
+    Members are (kind, first key, second key): names for teams and cities, (stadium, city)
+    pairs for stadiums, (year, host) for editions. Each kind is numbered 1..n by its keys in
+    code point order, NULLs last. NULL and empty names are left out, except in editions.
+    Returns (team, city, stadium with its city name, edition).
+    """
+    staged = staged_for_dimensions(feeds)
+    named = staged.select(
+        F.inline(
+            F.array(
+                _member("team", F.col("home_team")),
+                _member("team", F.col("away_team")),
+                _member("city", F.col("city_name")),
+                _member("stadium", F.col("stadium_name"), F.col("city_name")),
+            )
+        )
+    ).where(_present("k1"))
+    members = named.unionByName(_edition_members(feeds)).distinct()
     numbered, n = number_rows_counted(
-        editions, [F.col("year").asc_nulls_last(), F.col("edition_name").asc_nulls_last()], "id_edition"
+        members, [F.col("k1").asc_nulls_last(), F.col("k2").asc_nulls_last()], "id", group_by=["kind"]
+    )
+    # Every dimension has at most ``n`` rows.
+    small = n <= DIMENSION_BROADCAST_ROWS
+    if small:
+        numbered = F.broadcast(numbered)
+
+    def kind(k: str) -> DataFrame:
+        return numbered.where(F.col("kind") == k)
+
+    team = kind("team").select(F.col("id").alias("id_team"), F.col("k1").alias("team_name"))
+    city = kind("city").select(F.col("id").alias("id_city"), F.col("k1").alias("city_name"))
+    stadium = (
+        kind("stadium")
+        .select(F.col("id").alias("id_stadium"), F.col("k1").alias("stadium_name"), F.col("k2").alias("city_name"))
+        .join(city, "city_name", "left")
+        .select("id_stadium", "stadium_name", "id_city", "city_name")
     )
-    out = numbered.select("id_edition", "edition_name", "year")
-    return F.broadcast(out) if n <= DIMENSION_BROADCAST_ROWS else out
+    edition = kind("edition").select(F.col("id").alias("id_edition"), F.col("k2").alias("edition_name"), "year")
+    if small:
+        stadium = F.broadcast(stadium)
+    return team, city, stadium, edition
 
 
 @dataclass(frozen=True)
@@ -280,10 +296,7 @@ def number_matches(keyed: DataFrame) -> DataFrame:
 
 def build_mart_star(feeds: MartFeeds) -> MartStar:
     """Build the five mart tables from the four typed feeds."""
-    dims_input = staged_for_dimensions(feeds)
-    team, city = name_dimensions(dims_input)
-    stadium = stadium_dimension(dims_input, city)
-    edition = edition_dimension(feeds)
+    team, city, stadium, edition = mart_dimensions(feeds)
     fact = number_matches(keyed_matches(staged_matches(feeds), team, stadium, edition))
     return MartStar(dim_team=team, dim_city=city, dim_stadium=stadium, dim_edition=edition, fct_match=fact)
 

@@ -66,6 +66,11 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "unused_members": ("mart_fct_match", "mart_dim_stadium"),
     "check_group_size": ("mart_fct_match",),
     "check_expected_members": ("mart_dim_edition",),
+    "profile_divergence": ("etl_match_final", "mart_fct_match"),
+    "team_name_domain": (),
+    "duplicate_row_count": (),
+    "profile_columns": (),
+    "encoding_issues": (),
 }
 
 # Steps that are building blocks rather than queries of their own.

@@ -179,6 +179,30 @@ def match_final(star: EtlStar) -> DataFrame:
     )
 
 
+VIEW_COLUMNS = ("home_team", "away_team", "home_result", "away_result", "result", "date", "round", "city", "edition")
+
+
+def rows_with_stadium_city(rows: DataFrame) -> DataFrame:
+    """Etl rows with ``stadium_city``: the city of the stadium's row with the smallest
+    ``line_no``, from one aggregate per stadium joined back by stadium name."""
+    first_city = first_per_key(rows, "stadium", "city", "line_no").withColumnRenamed("city", "stadium_city")
+    return rows.join(first_city, "stadium", "left")
+
+
+def view_from_rows(rows: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The analytic view (``match_final``) expressed directly over the etl rows.
+
+    Each name the view joins back through a key equals the name on the row itself; only the
+    city differs: it is the stadium's first city. So queries that read names, scores and
+    rounds need no dimension numbering at all, and ``id_match`` (1..n in line order) is added
+    only when asked for. Gives the same rows as ``match_final``.
+    """
+    source = number_by_unique_key(rows, "line_no", "id_match") if with_ids else rows
+    joined = rows_with_stadium_city(source)
+    cols = [F.col("stadium_city").alias("city") if c == "city" else F.col(c) for c in VIEW_COLUMNS]
+    return joined.select(*(["id_match"] if with_ids else []), *cols)
+
+
 def harmonize_matches(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     """Apply team cleaning, round normalisation and winner recomputation to typed canonical
     matches, as the historical feed receives them. Other columns pass unchanged."""

@@ -39,6 +39,15 @@ def etl_view(spark: SparkSession, root: str) -> DataFrame:
     return etl.match_final(etl_star(spark, root))
 
 
+def etl_rows(spark: SparkSession, root: str) -> DataFrame:
+    return etl.etl_rows(merged_matches(spark, root))
+
+
+def etl_names_view(spark: SparkSession, root: str, with_ids: bool = False) -> DataFrame:
+    """The etl analytic view for queries that read names rather than dimension keys."""
+    return etl.view_from_rows(etl_rows(spark, root), with_ids)
+
+
 def mart_feeds(spark: SparkSession, root: str) -> mart.MartFeeds:
     return mart.MartFeeds(
         history=read_table(spark, root, "history_rows"),
@@ -56,6 +65,11 @@ def mart_view(spark: SparkSession, root: str) -> DataFrame:
     return mart.match_wide(mart_star(spark, root))
 
 
+def mart_names_view(spark: SparkSession, root: str) -> DataFrame:
+    """The mart analytic view for queries that read names rather than keys or ``id_match``."""
+    return mart.wide_from_staged(mart_feeds(spark, root))
+
+
 # --- etl star ----------------------------------------------------------------------------
 
 
@@ -95,61 +109,63 @@ def harmonize_merged_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_per_edition(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.matches_per_edition(etl_view(spark, root))
+    return kpi.matches_per_edition(etl_names_view(spark, root))
 
 
 def goals_per_edition(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.goals_per_edition(etl_view(spark, root))
+    return kpi.goals_per_edition(etl_names_view(spark, root))
 
 
 def avg_goals_per_edition(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.avg_goals_per_edition(etl_view(spark, root))
+    return kpi.avg_goals_per_edition(etl_names_view(spark, root))
 
 
 def result_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.result_distribution(etl_view(spark, root))
+    return kpi.result_distribution(etl_names_view(spark, root))
 
 
 def result_distribution_bucketed(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.result_distribution_bucketed(etl_view(spark, root))
+    return kpi.result_distribution_bucketed(etl_names_view(spark, root))
 
 
 def top_winners(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.top_winners(etl_view(spark, root))
+    return kpi.top_winners(etl_names_view(spark, root))
 
 
 def matches_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.matches_per_city(etl_view(spark, root))
+    return kpi.matches_per_city(etl_names_view(spark, root))
 
 
 def matches_per_stadium(spark: SparkSession, root: str) -> DataFrame:
-    star = etl_star(spark, root)
-    return kpi.matches_per_stadium(star.match, star.stadium, star.city)
+    """Matches per stadium and the stadium's first city; the stadium dimension holds exactly
+    these (name, first city) pairs, so the count runs on the etl rows."""
+    rows = etl.rows_with_stadium_city(etl_rows(spark, root))
+    return kpi.matches_per_stadium_named(rows.select(F.col("stadium").alias("stadium_name"), F.col("stadium_city").alias("city_name")))
 
 
 def frequent_scores(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.frequent_scores(etl_view(spark, root))
+    return kpi.frequent_scores(etl_names_view(spark, root))
 
 
 def highest_scoring_matches(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.highest_scoring_matches(etl_view(spark, root))
+    return kpi.highest_scoring_matches(etl_names_view(spark, root, with_ids=True))
 
 
 def matches_per_round(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.matches_per_round(etl_view(spark, root))
+    return kpi.matches_per_round(etl_names_view(spark, root))
 
 
 def city_by_edition(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
-    """Matches per edition in one city; by default the first city of the city dimension."""
-    star = etl_star(spark, root)
+    """Matches per edition in one city; by default the city numbered first in the city
+    dimension, which is the smallest city name of the etl rows."""
+    rows = etl_rows(spark, root)
     if city is None:
-        first = star.city.orderBy("id_city").select("city_name").limit(1).collect()
-        city = first[0][0] if first else ""
-    return kpi.city_by_edition(etl.match_final(star), city)
+        city = rows.agg(F.min("city")).first()[0] or ""
+    return kpi.city_by_edition(etl.view_from_rows(rows), city)
 
 
 def overall_avg_goals(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.overall_avg_goals(etl_view(spark, root))
+    return kpi.overall_avg_goals(etl_names_view(spark, root))
 
 
 def stadium_city_assignment(spark: SparkSession, root: str) -> DataFrame:
@@ -199,35 +215,35 @@ def mart_match_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_wins(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.home_wins(mart_view(spark, root))
+    return kpi.home_wins(mart_names_view(spark, root))
 
 
 def goals_per_match_trend(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.goals_per_match_trend(mart_view(spark, root))
+    return kpi.goals_per_match_trend(mart_names_view(spark, root))
 
 
 def mean_of_edition_averages(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.mean_of_edition_averages(mart_view(spark, root))
+    return kpi.mean_of_edition_averages(mart_names_view(spark, root))
 
 
 def top_scoring_teams(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.top_scoring_teams(mart_view(spark, root))
+    return kpi.top_scoring_teams(mart_names_view(spark, root))
 
 
 def team_records(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.team_records(mart_view(spark, root))
+    return kpi.team_records(mart_names_view(spark, root))
 
 
 def prolific_editions(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.prolific_editions(mart_view(spark, root))
+    return kpi.prolific_editions(mart_names_view(spark, root))
 
 
 def goals_per_group(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.goals_per_group(mart_view(spark, root))
+    return kpi.goals_per_group(mart_names_view(spark, root))
 
 
 def goal_difference(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.goal_difference(mart_view(spark, root))
+    return kpi.goal_difference(mart_names_view(spark, root))
 
 
 def team_match_records(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +251,7 @@ def team_match_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_view_summary(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.mart_view_summary(mart_view(spark, root))
+    return kpi.mart_view_summary(mart_names_view(spark, root))
 
 
 def profile_divergence(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +382,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_outcomes(etl_view(spark, root))
+    return quality.check_outcomes(etl_names_view(spark, root, with_ids=True))
 
 
 def check_self_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,12 @@ def matches_per_city(view: DataFrame, k: int | None = None) -> DataFrame:
 def matches_per_stadium(fact: DataFrame, stadium: DataFrame, city: DataFrame, k: int = 10) -> DataFrame:
     """Matches per (stadium, stadium's city): inner join to the stadium, left join to its city."""
     joined = fact.select("id_stadium").join(stadium, "id_stadium").join(city, "id_city", "left")
-    counts = value_counts(joined, ["stadium_name", "city_name"], "nb_matches")
+    return matches_per_stadium_named(joined, k)
+
+
+def matches_per_stadium_named(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """``matches_per_stadium`` over rows that already carry ``stadium_name, city_name``."""
+    counts = value_counts(pairs, ["stadium_name", "city_name"], "nb_matches")
     return top_k(
         counts,
         [F.col("nb_matches").desc(), F.col("stadium_name").asc_nulls_last(), F.col("city_name").asc_nulls_last()],
@@ -126,7 +131,8 @@ def team_match_records(wide: DataFrame) -> DataFrame:
             away_letter.alias("outcome"),
         ),
     )
-    return wide.select("id_match", F.inline(sides))
+    ids = ["id_match"] if "id_match" in wide.columns else []
+    return wide.select(*ids, F.inline(sides))
 
 
 def home_wins(wide: DataFrame) -> DataFrame:

@@ -164,9 +164,10 @@ def _member(kind: str, k1, k2=None, year=None) -> F.Column:
     )
 
 
-def _edition_members(feeds: MartFeeds) -> DataFrame:
-    """Editions of historical finals before 2014 with an edition (year from the year column)
-    and of the other feeds (year from the edition's first four characters)."""
+def edition_rows(feeds: MartFeeds) -> DataFrame:
+    """``year, edition_name`` of every edition row: historical finals before 2014 with an
+    edition (year from the year column) and the other feeds (year from the edition's first
+    four characters). Repeats are kept."""
     hist = _historical_finals(feeds.history).where(F.col("edition").isNotNull()).select(
         F.col("year").alias("year"), edition_host(F.col("edition")).alias("edition_name")
     )
@@ -175,9 +176,15 @@ def _edition_members(feeds: MartFeeds) -> DataFrame:
         editions = editions.unionByName(
             f.select(edition_year(F.col("edition")).alias("year"), edition_host(F.col("edition")).alias("edition_name"))
         )
+    return editions
+
+
+def _edition_members(feeds: MartFeeds) -> DataFrame:
     # Years as text that sorts like the numbers: offset into the non-negative range, padded.
     year_key = F.lpad((F.col("year").cast("long") + F.lit(2**31)).cast("string"), 10, "0")
-    return editions.select(F.inline(F.array(_member("edition", year_key, F.col("edition_name"), F.col("year")))))
+    return edition_rows(feeds).select(
+        F.inline(F.array(_member("edition", year_key, F.col("edition_name"), F.col("year"))))
+    )
 
 
 def mart_dimensions(feeds: MartFeeds) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -334,3 +341,37 @@ def match_wide(star: MartStar) -> DataFrame:
             (F.col("home_result") + F.col("away_result")).alias("total_goals"),
         )
     )
+
+
+def wide_from_staged(feeds: MartFeeds) -> DataFrame:
+    """The mart analytic view without ``id_match``, expressed over the staged matches.
+
+    A staged match keeps its row in ``match_wide`` exactly when every key resolves: both team
+    names and the stadium and city names are present (every present name and pair is a
+    dimension member), and its (year, host) edition is one of the edition rows. Every name the
+    view joins back equals the staged name, so queries that read names, scores and rounds need
+    no dimension numbering. Gives the same rows as ``match_wide`` without its first column.
+    """
+    editions = edition_rows(feeds).where(F.col("year").isNotNull() & F.col("edition_name").isNotNull()).distinct()
+    staged = staged_matches(feeds).where(
+        _present("home_team") & _present("away_team") & _present("stadium_name") & _present("city_name")
+    )
+    kept = staged.join(
+        editions,
+        (F.col("edition_year") == F.col("year")) & (staged["edition_name"] == editions["edition_name"]),
+        "left_semi",
+    )
+    return kept.select(
+        F.col("match_date").alias("date"),
+        "round",
+        "home_team",
+        "away_team",
+        "home_result",
+        "away_result",
+        outcome(F.col("home_result"), F.col("away_result")).alias("result"),
+        "stadium_name",
+        "city_name",
+        "edition_year",
+        "edition_name",
+        (F.col("home_result") + F.col("away_result")).alias("total_goals"),
+    )

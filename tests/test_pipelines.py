@@ -144,3 +144,10 @@ def test_scan_prunes_columns(spark, sf001):
     )._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(edition)]" in plan
     assert df.count() > 0
+
+
+def test_names_views_equal_the_star_views(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert rows(jobs.etl_names_view(spark, root, with_ids=True)) == rows(jobs.etl_view(spark, root))
+        star_wide = jobs.mart_view(spark, root).drop("id_match")
+        assert rows(jobs.mart_names_view(spark, root)) == rows(star_wide)

@@ -89,6 +89,14 @@ def share_of_total(counts: DataFrame, count_col: str, name: str = "pct", scale:
     return joined.select(*counts.columns, pct.alias(name))
 
 
+def pivot_counts(df: DataFrame, key: str | Column, col: str, values: Sequence[str]) -> DataFrame:
+    """Rows per ``key`` and per listed value of ``col``, one column per value (0 when absent).
+
+    The value list is fixed, so this is one aggregate with a conditional count per value and
+    needs no pass to discover the values."""
+    return df.groupBy(key).agg(*[F.count_if(F.col(col) == F.lit(v)).alias(v) for v in values])
+
+
 def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key has no row in ``right``; a NULL key never matches."""
     return left.join(right.select(*on).distinct(), list(on), "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.values import ratio_half_up, round_scaled_half_even, winner
-from matchmart.operators.relational import share_of_total, top_k, value_counts
+from matchmart.operators.relational import pivot_counts, share_of_total, top_k, value_counts
 
 
 def _goals() -> F.Column:
@@ -163,12 +163,7 @@ def top_scoring_teams(wide: DataFrame, k: int = 15) -> DataFrame:
 def team_records(wide: DataFrame, k: int = 10) -> DataFrame:
     """Wins, draws, losses and win rate (one place, halves to even on the scaled value) of the
     teams with most wins."""
-    records = team_match_records(wide)
-    agg = records.groupBy("team").agg(
-        F.count_if(F.col("outcome") == "W").alias("W"),
-        F.count_if(F.col("outcome") == "D").alias("D"),
-        F.count_if(F.col("outcome") == "L").alias("L"),
-    )
+    agg = pivot_counts(team_match_records(wide), "team", "outcome", ["W", "D", "L"])
     played = F.col("W") + F.col("D") + F.col("L")
     rate = F.when(played > 0, round_scaled_half_even(F.col("W").cast("double") / played * F.lit(100.0), 1))
     out = agg.select("team", "W", "D", "L", played.alias("played"), rate.alias("win_rate"))

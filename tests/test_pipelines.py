@@ -151,3 +151,16 @@ def test_names_views_equal_the_star_views(spark, sf001, odd):
         assert rows(jobs.etl_names_view(spark, root, with_ids=True)) == rows(jobs.etl_view(spark, root))
         star_wide = jobs.mart_view(spark, root).drop("id_match")
         assert rows(jobs.mart_names_view(spark, root)) == rows(star_wide)
+
+
+def test_csv_round_trip_keeps_values_exactly(spark, scratch):
+    from matchmart.sources.tables import read_delimited, write_csv
+
+    # made-up rows: padding, an embedded quote and comma, a timestamp without zone
+    df = spark.createDataFrame(
+        [(" padded ", 'say "hi", ok', "2014-06-12 17:00:00"), ("x", None, None)],
+        "a string, b string, t string",
+    ).withColumn("t", F.col("t").cast("timestamp_ntz"))
+    write_csv(df, f"{scratch}/csv")
+    back = read_delimited(spark, f"{scratch}/csv", schema="a string, b string, t timestamp_ntz")
+    assert rows(back) == rows(df)

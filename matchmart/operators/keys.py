@@ -117,10 +117,3 @@ def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: in
     numbered = keyed.join(F.broadcast(offsets), "_bucket")
     within = Window.partitionBy("_bucket").orderBy(F.col(key))
     return numbered.withColumn(name, F.col("_offset") + F.row_number().over(within)).select(*df.columns, name)
-
-
-def dimension(values: DataFrame, value_col: str, key: str, name: str | None = None) -> DataFrame:
-    """Number the distinct values of one column by code point order: ``key, name``."""
-    distinct = values.select(F.col(value_col).alias(name or value_col)).distinct()
-    numbered = number_rows(distinct, [name or value_col], key)
-    return numbered.select(key, name or value_col)

@@ -100,8 +100,3 @@ def pivot_counts(df: DataFrame, key: str | Column, col: str, values: Sequence[st
 def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key has no row in ``right``; a NULL key never matches."""
     return left.join(right.select(*on).distinct(), list(on), "left_anti")
-
-
-def stack_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
-    """One row per (input row, listed column): the column name and its value as text."""
-    return df.select(*ids, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(list(ids), list(columns), name, value)

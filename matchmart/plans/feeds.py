@@ -26,7 +26,6 @@ from matchmart.functions import (
     utc_from_offset_text,
     winner,
 )
-from matchmart.functions.text import replace_whole
 from matchmart.operators.relational import bounded_broadcast, union_feeds
 from matchmart.sources.documents import bracket_matches, fixture_matches
 
@@ -218,5 +217,4 @@ __all__ = [
     "feed_cleaning_report",
     "fixture_seed",
     "merge_feeds",
-    "replace_whole",
 ]

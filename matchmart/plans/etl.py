@@ -17,6 +17,7 @@ from matchmart.functions import clean_team_name, normalize_round, winner
 from matchmart.operators.keys import number_by_unique_key, number_rows_counted
 from matchmart.operators.relational import first_per_key
 from matchmart.plans.feeds import apply_aliases
+from matchmart.session import checkpoint_dir
 
 # Dimension tables are broadcast only up to this many rows; larger ones are shuffle-joined.
 DIMENSION_BROADCAST_ROWS = 2_000_000
@@ -102,6 +103,10 @@ def build_etl_star(rows: DataFrame) -> EtlStar:
     read ``id_match`` never pay for it. Dimensions are broadcast into the fact's joins only when
     their size is within ``DIMENSION_BROADCAST_ROWS``.
     """
+    # The filtered rows are read by six passes below; one reliable checkpoint means the source
+    # is scanned and filtered once, and a lost executor recomputes nothing upstream of it.
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     numbered = number_by_unique_key(rows, "line_no", "id_match")
     members, n_members = number_rows_counted(dimension_members(rows), ["name"], "id", group_by=["kind"])
     # Every dimension, the stadium one included, has at most ``n_members`` rows.

@@ -26,6 +26,7 @@ from matchmart.functions import (
 )
 from matchmart.operators.keys import number_rows, number_rows_counted
 from matchmart.operators.relational import keep_first_per_key
+from matchmart.session import checkpoint_dir
 
 # Dimension tables are broadcast only up to this many rows; larger ones are shuffle-joined.
 DIMENSION_BROADCAST_ROWS = 2_000_000
@@ -303,6 +304,15 @@ def number_matches(keyed: DataFrame) -> DataFrame:
 
 def build_mart_star(feeds: MartFeeds) -> MartStar:
     """Build the five mart tables from the four typed feeds."""
+    # Every later pass reads the feeds several times (dimension sampling and numbering, the
+    # fact); one reliable checkpoint of each, after its row filter, scans each source once.
+    checkpoint_dir(feeds.history.sparkSession)
+    feeds = MartFeeds(
+        history=_historical_finals(feeds.history).checkpoint(eager=True),
+        detail=feeds.detail.checkpoint(eager=True),
+        bracket_flat=feeds.bracket_flat.checkpoint(eager=True),
+        fixture_flat=feeds.fixture_flat.checkpoint(eager=True),
+    )
     team, city, stadium, edition = mart_dimensions(feeds)
     fact = number_matches(keyed_matches(staged_matches(feeds), team, stadium, edition))
     return MartStar(dim_team=team, dim_city=city, dim_stadium=stadium, dim_edition=edition, fct_match=fact)

@@ -164,3 +164,21 @@ def test_csv_round_trip_keeps_values_exactly(spark, scratch):
     write_csv(df, f"{scratch}/csv")
     back = read_delimited(spark, f"{scratch}/csv", schema="a string, b string, t timestamp_ntz")
     assert rows(back) == rows(df)
+
+
+def test_jdbc_star_writer_appends_parents_first(spark, sf001, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from matchmart.sources.publish import write_star_jdbc
+
+    calls = []
+
+    def record(self, url, table, mode=None, properties=None):
+        calls.append((url, table, properties))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    star = jobs.etl_star(spark, sf001)
+    # made-up connection settings; nothing is contacted
+    write_star_jdbc(star.tables(), "jdbc:example://warehouse", ("team", "city", "stadium", "edition", "match"), {"user": "etl"}, 500)
+    assert [c[1] for c in calls] == ["team", "city", "stadium", "edition", "match"]
+    assert all(c[2]["batchsize"] == "500" and c[2]["user"] == "etl" for c in calls)

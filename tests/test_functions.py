@@ -154,3 +154,18 @@ def test_number_rows_is_gap_free_with_a_huge_tie(spark):
     assert ids == list(range(1, len(rows) + 1))
     firsts = out.where(F.col("k") == 1).agg(F.max("id")).first()[0]
     assert firsts == 3000
+
+
+def test_a_tie_group_of_a_third_of_the_rows_is_split_over_partitions(spark):
+    hot = spark.range(20_000).select(F.lit(1).alias("k"))
+    rest = spark.range(40_000).select((F.col("id") + 2).cast("int").alias("k"))
+    df = hot.unionByName(rest.select(F.col("k").cast("int"))).repartition(8)
+    # Small test data would otherwise be coalesced into one partition after the shuffle.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = number_rows(df, ["k"], "id", split_ties=True)
+        sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 20_000

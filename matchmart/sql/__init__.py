@@ -71,6 +71,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "duplicate_row_count": (),
     "profile_columns": (),
     "encoding_issues": (),
+    "flatten_bracket_to_seed": (),
+    "flatten_fixture_to_seed": (),
 }
 
 # Steps that are building blocks rather than queries of their own.

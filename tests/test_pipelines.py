@@ -182,3 +182,12 @@ def test_jdbc_star_writer_appends_parents_first(spark, sf001, monkeypatch):
     write_star_jdbc(star.tables(), "jdbc:example://warehouse", ("team", "city", "stadium", "edition", "match"), {"user": "etl"}, 500)
     assert [c[1] for c in calls] == ["team", "city", "stadium", "edition", "match"]
     assert all(c[2]["batchsize"] == "500" and c[2]["user"] == "etl" for c in calls)
+
+
+def test_strict_run_blocks_publishing_when_a_check_fails(spark, sf001, scratch):
+    from matchmart.plans.quality import QualityError
+
+    # the sf0.01 merged file holds matches whose stored result contradicts the scores
+    with pytest.raises(QualityError, match="check_outcomes"):
+        runs.run_etl(spark, sf001, f"{scratch}/star", strict=True)
+    assert not os.path.exists(f"{scratch}/star")

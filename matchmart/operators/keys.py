@@ -2,10 +2,10 @@
 
 ``number_rows`` range-partitions and sorts the rows on the sort key, then writes them to the
 reliable checkpoint folder so that every later pass sees the same partitions in the same
-order. Each partition's row count (one number per partition) gives its offset, and the
-position of a row inside its partition comes from ``monotonically_increasing_id``. Work and
-memory per task stay bounded by one range partition; the only values collected are the
-partition counts.
+order. The row counts per partition (and per group, when numbering restarts per group) give
+each partition its offset, and the position of a row inside its partition comes from
+``monotonically_increasing_id``. Work and memory per task stay bounded by one range partition;
+the only values collected are those counts, and no join is needed.
 
 ``number_by_unique_key`` serves a unique integer key such as a line number without any
 checkpoint: buckets of the key range are deterministic, so the plan can stay lazy.
@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from matchmart.session import checkpoint_dir
 
-# Groups are joined back by broadcast up to this many rows (the row count is known by then).
-GROUP_BROADCAST_ROWS = 1_000_000
-
-
 def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,9 +34,14 @@ def number_rows_counted(
     """Add ``name`` = 1..n in ``order_by`` order, restarting at 1 in each ``group_by`` group,
     and return the row count with it (known from the partition counts).
 
-    ``order_by`` holds column names (ascending, NULLs first) or sort Columns. With
-    ``split_ties``, rows that tie on the whole sort key may be numbered in any order, so a
-    very large tie group is still spread over several range partitions.
+    ``order_by`` holds column names (ascending, NULLs first) or sort Columns; ``group_by``
+    names text columns. With ``split_ties``, rows that tie on the whole sort key may be
+    numbered in any order, so a very large tie group is still spread over several range
+    partitions.
+
+    The rows are sorted by group, then by the sort key, so each group occupies a contiguous run
+    of every partition. One count per (partition, group) is collected; from those, each row's
+    number is a base looked up by (partition, group) plus its position in the partition.
     """
     checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_last() for g in group_by] + [_as_column(c) for c in order_by]
@@ -52,33 +53,42 @@ def number_rows_counted(
         ordered = ordered.drop("_tie")
 
     pid = F.spark_partition_id()
-    sizes = dict(ordered.groupBy(pid.alias("pid")).count().collect())
-    n_partitions = max(sizes, default=-1) + 1
-    offsets, total = [], 0
-    for p in range(n_partitions):
-        offsets.append(total)
-        total += sizes.get(p, 0)
+    counted = ordered.groupBy(pid.alias("_pid"), *group_by).count().collect()
+    total = sum(r["count"] for r in counted)
     if total == 0:
         return ordered.withColumn(name, F.lit(None).cast("bigint")), 0
 
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
+    def group_of(row) -> tuple:
+        return tuple(row[g] for g in group_by)
+
+    def sort_key(group: tuple) -> tuple:
+        return tuple((v is None, v or "") for v in group)
+
+    by_partition: dict[int, list] = {}
+    for r in counted:
+        by_partition.setdefault(r["_pid"], []).append((group_of(r), r["count"]))
+    seen: dict[tuple, int] = {}
+    bases: dict[str, int] = {}
+    for p in sorted(by_partition):
+        start = 0
+        for group, n in sorted(by_partition[p], key=lambda item: sort_key(item[0])):
+            bases[_lookup_key(p, group)] = seen.get(group, 0) - start
+            seen[group] = seen.get(group, 0) + n
+            start += n
+
+    # One entry per (partition, group): bounded by the partition count times the groups.
+    table = F.create_map(*[x for k, v in bases.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
+    key = F.concat_ws(_SEP, pid.cast("string"), *[F.coalesce(F.col(g).cast("string"), F.lit(_NULL)) for g in group_by])
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    numbered = ordered.withColumn(name, offset + position + 1)
-    if not group_by:
-        return numbered, total
-
-    starts = numbered.groupBy(*[F.col(g).alias(f"_start_{g}") for g in group_by]).agg(
-        F.min(name).alias("_group_start")
-    )
-    # One row per group, so never more rows than were just counted.
-    if total <= GROUP_BROADCAST_ROWS:
-        starts = F.broadcast(starts)
-    joined = numbered.join(starts, [F.col(g).eqNullSafe(F.col(f"_start_{g}")) for g in group_by])
-    out = joined.select(
-        *[c for c in numbered.columns if c != name],
-        (F.col(name) - F.col("_group_start") + 1).alias(name),
-    )
-    return out, total
+    return ordered.withColumn(name, F.element_at(table, key) + position + 1), total
+
+
+_SEP = "\u0000"
+_NULL = "\u0001"
+
+
+def _lookup_key(partition: int, group: tuple) -> str:
+    return _SEP.join([str(partition), *[_NULL if v is None else str(v) for v in group]])
 
 
 def number_rows(

@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from matchmart import vocab
 
-# White space as Python's str.strip sees it: Unicode white space plus the four separators.
-_ETL_SPACE = r"[\s\x{1C}-\x{1F}]"
-# White space of the mart profile: Unicode space separators (no tabs or line breaks).
-_MART_SPACE = r"\p{Zs}"
+# The Unicode space separators (category Zs): space, no-break space, the U+2000 block and others.
+_SPACE_SEPARATORS = " \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
+# White space as Python's str.strip sees it: the separators plus control and line characters.
+_ETL_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\u2028\u2029" + _SPACE_SEPARATORS
 
 
 def trim_space(c: Column, profile: str = "etl") -> Column:
     """Strip leading and trailing white space; ``etl`` strips all Unicode white space,
-    ``mart`` strips space separators only (so tabs stay)."""
-    space = _ETL_SPACE if profile == "etl" else _MART_SPACE
-    return F.regexp_replace(c, f"(?U)^{space}+|{space}+$", "")
+    ``mart`` strips space separators only (so tabs stay). A character-set trim, no regex."""
+    return F.btrim(c, F.lit(_ETL_SPACE if profile == "etl" else _SPACE_SEPARATORS))
 
 
 def repair_encoding(c: Column) -> Column:

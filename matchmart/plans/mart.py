@@ -304,14 +304,15 @@ def number_matches(keyed: DataFrame) -> DataFrame:
 
 def build_mart_star(feeds: MartFeeds) -> MartStar:
     """Build the five mart tables from the four typed feeds."""
-    # Every later pass reads the feeds several times (dimension sampling and numbering, the
-    # fact); one reliable checkpoint of each, after its row filter, scans each source once.
+    # The historical feed, the largest, is read by several passes (dimension sampling and
+    # numbering, the fact); one reliable checkpoint of its finals scans and filters it once.
+    # The other feeds are plain column-pruned scans, cheaper to repeat than to copy.
     checkpoint_dir(feeds.history.sparkSession)
     feeds = MartFeeds(
         history=_historical_finals(feeds.history).checkpoint(eager=True),
-        detail=feeds.detail.checkpoint(eager=True),
-        bracket_flat=feeds.bracket_flat.checkpoint(eager=True),
-        fixture_flat=feeds.fixture_flat.checkpoint(eager=True),
+        detail=feeds.detail,
+        bracket_flat=feeds.bracket_flat,
+        fixture_flat=feeds.fixture_flat,
     )
     team, city, stadium, edition = mart_dimensions(feeds)
     fact = number_matches(keyed_matches(staged_matches(feeds), team, stadium, edition))

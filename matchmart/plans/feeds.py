@@ -184,6 +184,21 @@ def fixture_seed(docs: DataFrame) -> DataFrame:
     )
 
 
+def name_repairs(raw: DataFrame, aliases: DataFrame, feed: str, cols: Sequence[str], drop_parentheticals: bool) -> DataFrame:
+    """Raw team spellings of one feed whose cleaned, aliased form differs, with the cleaned
+    form and the number of appearances: the list a data team reviews to extend the alias list.
+
+    The historical feed's text is repaired first, as its cleaning does."""
+    names = raw.select(F.explode(F.array(*cols)).alias("raw_name")).where(F.col("raw_name").isNotNull())
+    counted = names.groupBy("raw_name").agg(F.count(F.lit(1)).alias("occurrences"))
+    source = repair_encoding(F.col("raw_name")) if drop_parentheticals else F.col("raw_name")
+    cleaned = counted.withColumn("cleaned_name", clean_team_name(source, drop_parentheticals=drop_parentheticals))
+    aliased = apply_aliases(cleaned, aliases, "team", ["cleaned_name"])
+    return aliased.where(F.col("cleaned_name") != F.col("raw_name")).select(
+        F.lit(feed).alias("feed"), "raw_name", "cleaned_name", "occurrences"
+    )
+
+
 def feed_cleaning_report(raw_counts: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
     """Per feed: raw rows (match elements for documents), cleaned rows, and cleaned rows
     without a score or date. One aggregate per feed, unioned."""
@@ -217,4 +232,5 @@ __all__ = [
     "feed_cleaning_report",
     "fixture_seed",
     "merge_feeds",
+    "name_repairs",
 ]

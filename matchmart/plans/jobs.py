@@ -16,7 +16,9 @@ from matchmart.plans.feeds import (
     feed_cleaning_report,
     fixture_seed,
     merge_feeds,
+    name_repairs,
 )
+from matchmart.functions import trim_space
 from matchmart.sources.documents import bracket_matches, fixture_matches
 from matchmart.sources.tables import read_merged_matches, read_table, table_path
 
@@ -336,6 +338,18 @@ def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
     return feed_cleaning_report(raw, cleaned)
 
 
+def team_name_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Raw team spellings of the historical and detailed feeds that cleaning changes, with
+    their cleaned form and number of appearances."""
+    aliases = read_table(spark, root, "name_aliases")
+    historical = name_repairs(read_table(spark, root, "history_rows"), aliases, "historical", ["team1", "team2"], True)
+    detailed_raw = read_table(spark, root, "detail_rows").select(
+        trim_space(F.col("home_team_name")).alias("home_team_name"), trim_space(F.col("away_team_name")).alias("away_team_name")
+    )
+    detailed = name_repairs(detailed_raw, aliases, "detailed", ["home_team_name", "away_team_name"], False)
+    return historical.unionByName(detailed)
+
+
 def team_name_domain(spark: SparkSession, root: str) -> DataFrame:
     """Every raw team name pooled over all feeds with its number of appearances."""
     names = [

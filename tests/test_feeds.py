@@ -252,3 +252,20 @@ def test_cleaning_report_counts(spark, sf001):
     fixture = py_fixture("sf0.01")
     assert report["fixture"]["null_scores"] == sum(1 for r in fixture if r[2] is None or r[3] is None)
     assert report["fixture"]["null_dates"] == sum(1 for r in fixture if r[5] is None)
+
+
+def test_team_name_repairs_match_row_by_row_cleaning(spark, sf001):
+    got = {(r.feed, r.raw_name): (r.cleaned_name, r.occurrences) for r in jobs.team_name_repairs(spark, sf001).collect()}
+    aliases = aliases_of("sf0.01", "team")
+    expected = {}
+    hist = read("sf0.01", "history_rows").to_pandas()
+    for name, n in Counter(v for c in ("team1", "team2") for v in hist[c] if isinstance(v, str)).items():
+        cleaned = clean_team(repair(name), aliases, parentheticals=True)
+        if cleaned != name:
+            expected[("historical", name)] = (cleaned, n)
+    detail = read("sf0.01", "detail_rows").to_pandas()
+    for name, n in Counter(v.strip() for c in ("home_team_name", "away_team_name") for v in detail[c] if isinstance(v, str)).items():
+        cleaned = clean_team(name, aliases)
+        if cleaned != name:
+            expected[("detailed", name)] = (cleaned, n)
+    assert got == expected

@@ -7,7 +7,7 @@ Every top-k has a total tiebreak, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.values import ratio_half_up, round_scaled_half_even, winner
@@ -207,6 +207,43 @@ def goal_difference(wide: DataFrame, year: int = 2022, k: int = 10) -> DataFrame
     return top_k(diff, [F.col("goal_diff").desc(), F.col("team").asc_nulls_last()], k)
 
 
+def group_standings(wide: DataFrame, year: int = 2022) -> DataFrame:
+    """Group tables of the group stage of one year: per edition, group and team, played,
+    wins, draws, losses, goals for and against, goal difference, points (3 a win, 1 a draw) and
+    position (points, then goal difference, then goals for, then team name). The ranking
+    window runs per group, so each task ranks one group's teams."""
+    stage = _group_stage(wide, year).select(
+        "edition_name", "round", "home_team", "away_team", "home_result", "away_result", "result"
+    )
+    with_group = stage.select(
+        "edition_name",
+        "round",
+        F.inline(
+            F.array(
+                F.struct(F.col("home_team").alias("team"), F.col("home_result").alias("gf"), F.col("away_result").alias("ga"),
+                         F.when(F.col("result") == "home", "W").when(F.col("result") == "away", "L").otherwise("D").alias("o")),
+                F.struct(F.col("away_team").alias("team"), F.col("away_result").alias("gf"), F.col("home_result").alias("ga"),
+                         F.when(F.col("result") == "away", "W").when(F.col("result") == "home", "L").otherwise("D").alias("o")),
+            )
+        ),
+    )
+    table = with_group.groupBy("edition_name", F.col("round").alias("group_name"), "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("o") == "W").alias("W"),
+        F.count_if(F.col("o") == "D").alias("D"),
+        F.count_if(F.col("o") == "L").alias("L"),
+        F.coalesce(F.sum("gf"), F.lit(0)).cast("bigint").alias("goals_for"),
+        F.coalesce(F.sum("ga"), F.lit(0)).cast("bigint").alias("goals_against"),
+    )
+    table = table.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
+        "points", F.col("W") * 3 + F.col("D")
+    )
+    rank = Window.partitionBy("edition_name", "group_name").orderBy(
+        F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(), F.col("team").asc_nulls_last()
+    )
+    return table.withColumn("position", F.row_number().over(rank))
+
+
 def mart_view_summary(wide: DataFrame) -> DataFrame:
     """Matches, distinct edition years and distinct teams (either role) of the mart view."""
     teams = wide.select(F.explode(F.array("home_team", "away_team")).alias("team")).agg(

@@ -73,6 +73,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "encoding_issues": (),
     "flatten_bracket_to_seed": (),
     "flatten_fixture_to_seed": (),
+    "group_standings": ("mart_match_wide",),
 }
 
 # Steps that are building blocks rather than queries of their own.

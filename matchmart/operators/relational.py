@@ -99,4 +99,4 @@ def pivot_counts(df: DataFrame, key: str | Column, col: str, values: Sequence[st
 
 def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key has no row in ``right``; a NULL key never matches."""
-    return left.join(right.select(*on).distinct(), list(on), "left_anti")
+    return left.join(right.select(*on), list(on), "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchmart import vocab
+from matchmart.operators.relational import unmatched_rows
 from matchmart.plans.kpi import expected_results
 
 
@@ -168,17 +169,17 @@ def unused_members(team: DataFrame, city: DataFrame, stadium: DataFrame, edition
     match, cities without a stadium. The two team roles are exploded into one key column, so
     the check is an equi anti-join."""
     used_teams = fact.select(F.explode(F.array("id_home_team", "id_away_team")).alias("id_team"))
+
+    def unused(kind: str, members: DataFrame, users: DataFrame, key: str, name: str) -> DataFrame:
+        return unmatched_rows(members, users, [key]).select(
+            F.lit(kind).alias("kind"), F.col(key).alias("id"), F.col(name).alias("name")
+        )
+
     parts = [
-        team.join(used_teams, "id_team", "left_anti").select(F.lit("team").alias("kind"), F.col("id_team").alias("id"), F.col("team_name").alias("name")),
-        stadium.join(fact.select("id_stadium"), "id_stadium", "left_anti").select(
-            F.lit("stadium").alias("kind"), F.col("id_stadium").alias("id"), F.col("stadium_name").alias("name")
-        ),
-        edition.join(fact.select("id_edition"), "id_edition", "left_anti").select(
-            F.lit("edition").alias("kind"), F.col("id_edition").alias("id"), F.col("edition_name").alias("name")
-        ),
-        city.join(stadium.select("id_city"), "id_city", "left_anti").select(
-            F.lit("city").alias("kind"), F.col("id_city").alias("id"), F.col("city_name").alias("name")
-        ),
+        unused("team", team, used_teams, "id_team", "team_name"),
+        unused("stadium", stadium, fact, "id_stadium", "stadium_name"),
+        unused("edition", edition, fact, "id_edition", "edition_name"),
+        unused("city", city, stadium, "id_city", "city_name"),
     ]
     return _union_all(parts)
 

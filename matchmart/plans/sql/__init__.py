@@ -74,6 +74,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "flatten_bracket_to_seed": (),
     "flatten_fixture_to_seed": (),
     "group_standings": ("mart_match_wide",),
+    "clean_fixture_docs": (),
+    "clean_bracket_docs": (),
 }
 
 # Steps that are building blocks rather than queries of their own.

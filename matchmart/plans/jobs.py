@@ -467,24 +467,10 @@ def run_checks(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     """The whole quality suite over freshly built etl and mart stars: one failure count per
     check. With ``strict``, any failure raises, which blocks publishing."""
     etl_built = etl_star(spark, root)
-    view = etl.match_final(etl_built)
     mart_built = mart_star(spark, root)
-    checks = {
-        "etl.check_outcomes": quality.check_outcomes(view),
-        "etl.check_self_matches": quality.check_self_matches(etl_built.match),
-        "etl.check_range": quality.check_range(etl_built.match),
-        "etl.check_unique": quality.check_unique(etl_built.team),
-        "mart.check_not_null": quality.check_not_null(mart_built.fct_match),
-        "mart.check_accepted_values": quality.check_accepted_values(mart_built.fct_match),
-        "mart.check_references": quality.check_references(
-            mart_built.fct_match, mart_built.dim_stadium, mart_built.dim_city
-        ),
-        "mart.unused_members": quality.unused_members(
-            mart_built.dim_team, mart_built.dim_city, mart_built.dim_stadium, mart_built.dim_edition, mart_built.fct_match
-        ).where(F.col("kind") != "city"),
-        "mart.check_group_size": quality.check_group_size(mart_built.fct_match, mart_built.dim_edition),
-        "mart.check_expected_members": quality.check_expected_members(spark, mart_built.dim_edition),
-    }
+    etl_part = quality.etl_checks(etl_built.team, etl_built.match, etl.match_final(etl_built))
+    mart_part = quality.mart_checks(spark, mart_built.tables())
+    checks = {**{f"etl.{k}": v for k, v in etl_part.items()}, **{f"mart.{k}": v for k, v in mart_part.items()}}
     report = quality.count_failures(checks)
     tests = quality.mart_data_tests(mart_built.tables()).select(
         F.concat(F.lit("mart."), F.col("test_name")).alias("check_name"), "failures", "passes"

@@ -270,3 +270,30 @@ def enforce(report: DataFrame, strict: bool) -> DataFrame:
         if failing:
             raise QualityError(f"failing checks: {', '.join(failing)}")
     return report
+
+
+def etl_checks(team: DataFrame, fact: DataFrame, view: DataFrame) -> dict[str, DataFrame]:
+    """The etl star's checks by name: contradicting results, self matches, scores and dates
+    out of range, and team names that collide ignoring case and accents."""
+    return {
+        "check_outcomes": check_outcomes(view),
+        "check_self_matches": check_self_matches(fact),
+        "check_range": check_range(fact),
+        "check_unique": check_unique(team),
+    }
+
+
+def mart_checks(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The mart star's checks by name: missing keys, outcomes outside the accepted values,
+    broken stadium-city chains, unused teams, stadiums and editions, edition sizes and the
+    required edition years. ``tables`` holds the five mart tables by name."""
+    fact, stadium, city = tables["fct_match"], tables["dim_stadium"], tables["dim_city"]
+    team, edition = tables["dim_team"], tables["dim_edition"]
+    return {
+        "check_not_null": check_not_null(fact),
+        "check_accepted_values": check_accepted_values(fact),
+        "check_references": check_references(fact, stadium, city),
+        "unused_members": unused_members(team, city, stadium, edition, fact).where(F.col("kind") != "city"),
+        "check_group_size": check_group_size(fact, edition),
+        "check_expected_members": check_expected_members(spark, edition),
+    }

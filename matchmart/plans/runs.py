@@ -103,19 +103,6 @@ def load_seeds(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     return report
 
 
-def etl_star_checks(star: etl.EtlStar) -> DataFrame:
-    """Failure counts of the etl star's checks: contradicting results, self matches, scores
-    and dates out of range, and team names that collide ignoring case and accents."""
-    return quality.count_failures(
-        {
-            "check_outcomes": quality.check_outcomes(etl.match_final(star)),
-            "check_self_matches": quality.check_self_matches(star.match),
-            "check_range": quality.check_range(star.match),
-            "check_unique": quality.check_unique(star.team),
-        }
-    )
-
-
 def run_etl(spark: SparkSession, root: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Read the merged file, validate it, build the etl star and publish its five tables as one
     version. A missing input or column fails before anything is written; with ``strict``, so
@@ -123,7 +110,8 @@ def run_etl(spark: SparkSession, root: str, out_dir: str | None = None, strict:
     matches = jobs.merged_matches(spark, root)
     star = etl.build_etl_star(etl.etl_rows(matches))
     if strict:
-        quality.enforce(etl_star_checks(star), strict=True)
+        checks = quality.etl_checks(star.team, star.match, etl.match_final(star))
+        quality.enforce(quality.count_failures(checks), strict=True)
     target = out_dir or fresh_dir(spark, "etl-star")
     version = publish_tables(star.tables(), target)
     return published_counts(spark, target, version)

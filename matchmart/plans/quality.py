@@ -78,8 +78,12 @@ def encoding_issues(tables: Mapping[str, DataFrame], markers: Sequence[str] = vo
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         if not text_cols:
             continue
+        # Keep only rows with a marker somewhere before fanning out one row per column.
+        any_marker = F.lit(False)
+        for c in text_cols:
+            any_marker = any_marker | F.coalesce(F.col(f"`{c}`").rlike(pattern), F.lit(False))
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in text_cols])
-        rows = df.select(F.inline(pairs)).where(F.col("value").rlike(pattern))
+        rows = df.where(any_marker).select(F.inline(pairs)).where(F.col("value").rlike(pattern))
         parts.append(rows.select(F.lit(name).alias("table_name"), "column_name", "value"))
     return _union_all(parts).distinct()
 

@@ -102,7 +102,7 @@ def number_rows(
     return number_rows_counted(df, order_by, name, group_by, split_ties)[0]
 
 
-def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: int = 4_000_000) -> DataFrame:
+def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``name`` = 1..n in ascending order of ``key``, a non-NULL integer that no two rows
     share (such as a line number).
 
@@ -116,7 +116,10 @@ def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: in
     lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     if not n:
         return df.withColumn(name, F.lit(None).cast("bigint"))
-    buckets = max(1, -(-n // rows_per_bucket))
+    # Enough buckets to bound each one's rows, and at least one per core so the numbering
+    # window runs on every core.
+    buckets = max(1, -(-n // rows_per_bucket), df.sparkSession.sparkContext.defaultParallelism)
+    buckets = min(buckets, n)
     span = hi - lo + 1
     bucket = F.floor((F.col(key) - F.lit(lo)).cast("decimal(38,0)") * F.lit(buckets) / F.lit(span)).cast("long")
     keyed = df.withColumn("_bucket", bucket)

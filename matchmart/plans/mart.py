@@ -7,6 +7,7 @@ takes the city from the ground's last comma field and keys stadiums by (name, ci
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,31 +126,33 @@ def stage_flat(flat: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MartFeeds:
+    """The four typed feeds of the mart. The staged forms are built once per instance, so the
+    dimensions and the fact share one plan of each."""
+
     history: DataFrame
     detail: DataFrame
     bracket_flat: DataFrame
     fixture_flat: DataFrame
 
+    @cached_property
+    def staged_others(self) -> DataFrame:
+        """The detailed feed and the two flat seeds, staged."""
+        return (
+            stage_detailed(self.detail)
+            .unionByName(stage_flat(self.bracket_flat))
+            .unionByName(stage_flat(self.fixture_flat))
+        )
+
 
 def staged_matches(feeds: MartFeeds) -> DataFrame:
     """Union of the four staged feeds, as the fact receives them."""
-    return (
-        stage_historical(feeds.history)
-        .unionByName(stage_detailed(feeds.detail))
-        .unionByName(stage_flat(feeds.bracket_flat))
-        .unionByName(stage_flat(feeds.fixture_flat))
-    )
+    return stage_historical(feeds.history).unionByName(feeds.staged_others)
 
 
 def staged_for_dimensions(feeds: MartFeeds) -> DataFrame:
     """Staged rows that feed the dimensions: historical rows before the score filter and the
     deduplication, the other feeds as staged."""
-    return (
-        stage_historical(feeds.history, for_dimensions=True)
-        .unionByName(stage_detailed(feeds.detail))
-        .unionByName(stage_flat(feeds.bracket_flat))
-        .unionByName(stage_flat(feeds.fixture_flat))
-    )
+    return stage_historical(feeds.history, for_dimensions=True).unionByName(feeds.staged_others)
 
 
 def _present(c: str) -> F.Column:

@@ -248,6 +248,10 @@ def goal_difference(spark: SparkSession, root: str) -> DataFrame:
     return kpi.goal_difference(mart_names_view(spark, root))
 
 
+def edition_finals(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.edition_finals(mart_names_view(spark, root))
+
+
 def group_standings(spark: SparkSession, root: str) -> DataFrame:
     return kpi.group_standings(mart_names_view(spark, root))
 

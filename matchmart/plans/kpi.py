@@ -244,6 +244,23 @@ def group_standings(wide: DataFrame, year: int = 2022) -> DataFrame:
     return table.withColumn("position", F.row_number().over(rank))
 
 
+def edition_finals(wide: DataFrame, final_round: str = "Final") -> DataFrame:
+    """The final of each edition: both teams, the score and the winner (NULL after a draw,
+    since shoot-outs are not recorded). Several rows for an edition show a data problem."""
+    finals = wide.where(F.col("round") == final_round)
+    winner_name = F.when(F.col("result") == "home", F.col("home_team")).when(F.col("result") == "away", F.col("away_team"))
+    return finals.select(
+        "edition_year",
+        "edition_name",
+        "date",
+        "home_team",
+        "away_team",
+        "home_result",
+        "away_result",
+        winner_name.alias("winner"),
+    )
+
+
 def mart_view_summary(wide: DataFrame) -> DataFrame:
     """Matches, distinct edition years and distinct teams (either role) of the mart view."""
     teams = wide.select(F.explode(F.array("home_team", "away_team")).alias("team")).agg(

@@ -76,6 +76,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "group_standings": ("mart_match_wide",),
     "clean_fixture_docs": (),
     "clean_bracket_docs": (),
+    "edition_finals": ("mart_match_wide",),
 }
 
 # Steps that are building blocks rather than queries of their own.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +41,12 @@ def read_delimited(
     sep: str = ",",
     encoding: str = "UTF-8",
     schema: str | None = None,
-    null_values: Sequence[str] = (),
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read a headed delimited file; doubled quotes inside a quoted field are escapes.
 
-    Values are read as given: surrounding spaces kept and no text taken as NULL unless it is
-    listed in ``null_values``.
+    Values are read as given: surrounding spaces kept, an empty field is NULL, and so is the
+    text ``null_value`` when one is named.
     """
     reader = (
         spark.read.option("header", True)
@@ -59,8 +59,8 @@ def read_delimited(
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
     )
-    if null_values:
-        reader = reader.option("nullValue", null_values[0])
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

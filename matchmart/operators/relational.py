@@ -3,7 +3,7 @@ deduplication, first value per key, top-k, counts and shares."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df
 
 
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by an explicit map after checking that every mapped column exists."""
+    require_columns(df, mapping)
+    return df.withColumnsRenamed(dict(mapping))
+
+
 def union_feeds(frames: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
     """Bag union of feeds that share one ordered column list; raises if any list differs."""
     if not frames:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmart import schemas, vocab
 from matchmart.functions import date_with_fallback, int_from_text
-from matchmart.operators.relational import require_columns
+from matchmart.operators.relational import rename_columns, require_columns
 
 
 def table_path(root: str, name: str) -> str:
@@ -138,3 +138,23 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     df.write.mode("append").jdbc(url, table, properties=props)
+
+
+def read_detailed_feed_csv(
+    spark: SparkSession, path: str, edition: str, sep: str = ";", encoding: str = "ISO-8859-1"
+) -> DataFrame:
+    """Read the detailed feed's delimited file (headed, ``;``-separated, Latin-1 by default)
+    into the layout of ``detail_rows``: headers checked and renamed, goals, years and ids read
+    as integers, attendance as a double, and the file's ``edition`` added. Text is kept as
+    written, spaces included; an empty field is NULL."""
+    raw = read_delimited(spark, path, sep=sep, encoding=encoding)
+    renamed = rename_columns(raw, vocab.DETAILED_FEED_HEADERS)
+    types = dict(
+        (f.split(" ")[0], f.split(" ")[1]) for f in (part.strip() for part in schemas.DETAIL_ROWS.split(","))
+    )
+    return renamed.select(
+        *[
+            (F.lit(edition) if name == "edition" else F.col(name)).cast(types[name]).alias(name)
+            for name in types
+        ]
+    )

@@ -191,3 +191,31 @@ def test_strict_run_blocks_publishing_when_a_check_fails(spark, sf001, scratch):
     with pytest.raises(QualityError, match="check_outcomes"):
         runs.run_etl(spark, sf001, f"{scratch}/star", strict=True)
     assert not os.path.exists(f"{scratch}/star")
+
+
+def test_detailed_feed_csv_is_read_into_the_feed_layout(spark, scratch):
+    from matchmart.plans.feeds import clean_detailed
+    from matchmart.sources.tables import read_detailed_feed_csv
+
+    header = ";".join(
+        ["Year", "Datetime", "Stage", "Stadium", "City", "Home Team Name", "Home Team Goals", "Away Team Goals",
+         "Away Team Name", "Win conditions", "Attendance", "Half-time Home Goals", "Half-time Away Goals", "Referee",
+         "Assistant 1", "Assistant 2", "RoundID", "MatchID", "Home Team Initials", "Away Team Initials"]
+    )
+    # made-up matches: a padded city, a doubled quote inside a quoted name, an accented name,
+    # and the first row repeated at the end of the file
+    rows = [
+        '2014;12 Jun 2014 - 17:00 ;Group A;Arena One;Portavel ;Ostrel;3;1;"rn"">Valmont";;62103;2;1;REF A;AS B;AS C;1;11;OST;VAL',
+        "2014;13 Jun 2014 - 13:00 ;Final;Arena Two;São Mar ;Brélan;0;0;Ostrel; ;;0;0;REF D;AS E;AS F;2;12;BRE;OST",
+    ]
+    text = "\r\n".join([header, *rows, rows[0]]) + "\r\n"
+    os.makedirs(f"{scratch}/feed", exist_ok=True)
+    with open(f"{scratch}/feed/matches.csv", "w", encoding="latin-1", newline="") as out:
+        out.write(text)
+    feed = read_detailed_feed_csv(spark, f"{scratch}/feed/matches.csv", "2014-HOST")
+    assert dict(feed.dtypes)["home_team_goals"] == "int" and dict(feed.dtypes)["attendance"] == "double"
+    first = feed.where(F.col("match_id") == 11).first()
+    assert first["city"] == "Portavel " and first["away_team_name"] == 'rn">Valmont' and first["edition"] == "2014-HOST"
+    aliases = spark.createDataFrame([], "alias string, kind string, name string")
+    cleaned = sorted(tuple(r) for r in clean_detailed(feed, aliases).select("home_team", "away_team", "round", "city").collect())
+    assert cleaned == [("Brelan", "Ostrel", "final", "Sao Mar"), ("Ostrel", "Valmont", "group_stage", "Portavel")]

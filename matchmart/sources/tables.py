@@ -158,3 +158,17 @@ def read_detailed_feed_csv(
             for name in types
         ]
     )
+
+
+def read_historical_feed_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read the historical feed's comma-separated file with its declared columns. The file's
+    UTF-8 bytes are decoded as Latin-1 by default, as the feed has always been read; the
+    cleaning job repairs the resulting text."""
+    return read_delimited(spark, path, sep=",", encoding=encoding, schema=schemas.HISTORY_ROWS)
+
+
+def read_documents_json(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+    """Read match documents from JSON files with a declared nested schema: one document per
+    file (``multi_line``) or one per line. Maps keep their keys; absent keys are NULL. A
+    whole-file document is read by one task, so parallelism comes from many files."""
+    return spark.read.schema(schema).option("multiLine", multi_line).option("mode", "PERMISSIVE").json(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -219,3 +220,46 @@ def test_detailed_feed_csv_is_read_into_the_feed_layout(spark, scratch):
     aliases = spark.createDataFrame([], "alias string, kind string, name string")
     cleaned = sorted(tuple(r) for r in clean_detailed(feed, aliases).select("home_team", "away_team", "round", "city").collect())
     assert cleaned == [("Brelan", "Ostrel", "final", "Sao Mar"), ("Ostrel", "Valmont", "group_stage", "Portavel")]
+
+
+def test_historical_csv_and_json_documents_round_trip(spark, scratch):
+    import json
+
+    from matchmart import schemas
+    from matchmart.plans.feeds import clean_fixture, clean_historical
+    from matchmart.sources.tables import read_documents_json, read_historical_feed_csv
+
+    # made-up historical rows, written as UTF-8 and read back as Latin-1 text
+    lines = [
+        "edition,round,score,team1,team2,url,venue,year",
+        '1938-KÖLNLAND,GROUP_STAGE,2-1 (1-0),Köln (Old),"Wen, Pel",u1,Köln.,1938',
+    ]
+    os.makedirs(f"{scratch}/hist", exist_ok=True)
+    with open(f"{scratch}/hist/feed.csv", "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    raw = read_historical_feed_csv(spark, f"{scratch}/hist/feed.csv")
+    assert raw.first()["team1"] == "KÃ¶ln (Old)"
+    aliases = spark.createDataFrame([], "alias string, kind string, name string")
+    row = clean_historical(raw, aliases).first()
+    assert (row.home_team, row.away_team, row.city, row.edition, row.result) == ("Koln", "Wen, Pel", "Koln", "1938-KÖLNLAND", "Koln")
+
+    # made-up match-list document, one per file
+    doc = {
+        "source_file": "docs/a.json", "edition": "2022-HOST", "received_at": "2022-12-01T00:00:00", "name": "Cup",
+        "matches": [
+            {"round": "Matchday 1", "date": "2022-11-20", "time": "16:00", "team1": "Ostrel", "team2": "Valmont",
+             "score": {"ft": [2, 0]}, "group": "Group A", "ground": "Arena, Portavel"},
+            {"round": "Final", "date": "2022-12-18", "team1": "Ostrel", "team2": "Brelan", "score": {}, "ground": "Arena"},
+        ],
+    }
+    os.makedirs(f"{scratch}/docs", exist_ok=True)
+    with open(f"{scratch}/docs/a.json", "w", encoding="utf-8") as out:
+        json.dump(doc, out, indent=2)
+    docs = read_documents_json(spark, f"{scratch}/docs", schemas.FIXTURE_DOCS)
+    got = rows(clean_fixture(docs).select("home_team", "home_result", "result", "city", "stadium", "date"))
+    assert got == as_bag(
+        [
+            ("Ostrel", 2, "Ostrel", "Portavel", "Arena", dt.datetime(2022, 11, 20, 16, 0)),
+            ("Ostrel", None, "draw", None, "Arena", None),
+        ]
+    )

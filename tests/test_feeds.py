@@ -269,3 +269,33 @@ def test_team_name_repairs_match_row_by_row_cleaning(spark, sf001):
         if cleaned != name:
             expected[("detailed", name)] = (cleaned, n)
     assert got == expected
+
+
+def py_int(text):
+    m = re.match(r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$", text) if text is not None else None
+    return int(m.group(1)) if m else None
+
+
+def py_date(text, edition):
+    try:
+        return dt.datetime.fromisoformat(text.strip())
+    except (AttributeError, ValueError):
+        pass
+    try:
+        return dt.datetime(int(edition[:4]), 1, 1)
+    except (TypeError, ValueError):
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_harmonized_merged_file_matches_row_by_row_version(spark, folder):
+    aliases = aliases_of(folder, "team")
+    expected = []
+    for r in read(folder, "merged_matches").to_pylist():
+        home, away = clean_team(r["home_team"], aliases), clean_team(r["away_team"], aliases)
+        h, a = py_int(r["home_result"]), py_int(r["away_result"])
+        date = py_date(r["date"], r["edition"])
+        expected.append((r["line_no"], home, away, h, a, win(h, a, home, away), date, norm_round(r["round"]), r["city"], r["stadium"], r["edition"]))
+    got = as_bag(tuple(r) for r in jobs.harmonize_merged_matches(spark, f"{data_root()}/{folder}").collect())
+    exp = as_bag(expected)
+    assert got == exp, (list((got - exp).elements())[:3], list((exp - got).elements())[:3])

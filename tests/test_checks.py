@@ -166,3 +166,13 @@ def test_one_stadium_name_in_two_cities_gives_two_stadiums(spark):
     assert star.dim_stadium.count() == 2
     wide = mart.match_wide(star)
     assert sorted((r.home_team, r.city_name) for r in wide.collect()) == [("A", "North"), ("C", "South")]
+
+
+def test_stadium_scope_rules(spark):
+    stadium = spark.createDataFrame(
+        [(1, "UNKNOWN_1930-X", 1), (2, "UNKNOWN_1930-X", 1), (3, "Centenario 1930", 1), (4, "Pocitos", 1), (5, "Elsewhere", 2)],
+        "id_stadium bigint, stadium_name string, id_city bigint",
+    )
+    city = spark.createDataFrame([(1, "Montevideo"), (2, "Other")], "id_city bigint, city_name string")
+    out = sorted(tuple(r) for r in quality.check_stadium_scope(stadium, city, "Montevideo", "1930").collect())
+    assert out == [("duplicate_unknown", "UNKNOWN_1930-X"), ("missing_token", "Pocitos")]

@@ -263,3 +263,17 @@ def test_historical_csv_and_json_documents_round_trip(spark, scratch):
             ("Ostrel", None, "draw", None, "Arena", None),
         ]
     )
+
+
+def test_warehouse_sql_reads_the_published_star(spark, sf001, scratch):
+    got = rows(runs.warehouse_query(spark, sf001, out_dir=f"{scratch}/wh"))
+    assert got == rows(jobs.matches_per_edition(spark, sf001))
+
+
+def test_check_suite_counts_equal_the_checks(spark, sf001):
+    report = {r.check_name: r.failures for r in jobs.run_checks(spark, sf001).collect()}
+    assert report["etl.check_outcomes"] == jobs.check_outcomes(spark, sf001).count()
+    assert report["etl.check_self_matches"] == jobs.check_self_matches(spark, sf001).count()
+    assert report["mart.check_not_null"] == jobs.check_not_null(spark, sf001).count()
+    tests = {r.test_name: r.failures for r in jobs.mart_data_tests(spark, sf001).collect()}
+    assert all(report[f"mart.{name}"] == n for name, n in tests.items())

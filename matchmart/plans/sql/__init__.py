@@ -77,6 +77,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "clean_fixture_docs": (),
     "clean_bracket_docs": (),
     "edition_finals": ("mart_match_wide",),
+    "clean_detailed_feed": (),
 }
 
 # Steps that are building blocks rather than queries of their own.

@@ -78,6 +78,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "clean_bracket_docs": (),
     "edition_finals": ("mart_match_wide",),
     "clean_detailed_feed": (),
+    "harmonize_merged_matches": ("read_merged_matches",),
 }
 
 # Steps that are building blocks rather than queries of their own.

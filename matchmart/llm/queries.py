@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm import decontaminate, language, packing, secret_scan, simhash
+from matchmart.llm import archive, decontaminate, language, language_model, neighbours, packing, secret_scan, simhash, toxicity
 from matchmart.llm.common import read_columns, remainder
 
 
@@ -41,3 +41,35 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Keys, tokens and passwords in all documents."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text", F.col("source").alias("path"))
     return secret_scan.find_secrets(spark, docs, secret_scan.train_scanner(docs))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_columns(spark, folder, "embeddings", "vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    pages, bundles = read_columns(spark, folder, "pages", "page_id", "url", "html"), archive.archive_folder(spark)
+    index = archive.write_bundles(spark, pages, bundles, date="2024-01-01T00:00:00Z")
+    records = archive.read_records(index, bundles)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    labels = read_columns(spark, folder, "labels", "doc_id", F.col("toxic").alias("label")).where(remainder("doc_id", 4) != 2)
+    found = toxicity.score_toxicity(spark, docs, docs.join(labels, "doc_id"))
+    held_out = (remainder("doc_id", 4) == 2).alias("held_out")
+    return found.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a language model of four fifths of them."""
+    docs = read_columns(spark, folder, "documents", "doc_id", "text")
+    found = language_model.score_documents(spark, docs, docs.where(remainder("doc_id", 5) != 1))
+    return found.withColumn("held_out", remainder("doc_id", 5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

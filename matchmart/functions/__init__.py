@@ -13,7 +13,6 @@ from matchmart.functions.text import (
     remove_parentheticals,
     remove_trailing_dots,
     repair_encoding,
-    replace_whole,
     trim_space,
 )
 from matchmart.functions.values import (
@@ -54,7 +53,6 @@ __all__ = [
     "remove_parentheticals",
     "remove_trailing_dots",
     "repair_encoding",
-    "replace_whole",
     "score_parts",
     "timestamp_from_text",
     "trim_space",

@@ -6,7 +6,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +47,8 @@ def remove_parentheticals(c: Column, profile: str = "etl") -> Column:
     """``etl`` deletes every parenthesised part; ``mart`` deletes the first one together with
     the white space before it. Neither trims."""
     if profile == "etl":
-        return F.regexp_replace(c, r"\(.*?\)", "")
-    return F.regexp_replace(c, r"\s*\(.*?\)((?s:.*))", "$1")
+        return F.regexp_replace(c, r"(?s)\(.*?\)", "")
+    return F.regexp_replace(c, r"(?s)\s*\(.*?\)(.*)", "$1")
 
 
 def remove_all_dots(c: Column) -> Column:
@@ -59,14 +59,6 @@ def remove_trailing_dots(c: Column) -> Column:
     return F.regexp_replace(c, r"\.+$", "")
 
 
-def replace_whole(c: Column, mapping: Mapping[str, str]) -> Column:
-    """Replace values equal to a key of ``mapping``; other values pass."""
-    if not mapping:
-        return c
-    lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
-    return F.when(c.isNull(), c).otherwise(F.coalesce(F.try_element_at(lookup, c), c))
-
-
 def fold_to_ascii(c: Column) -> Column:
     """Spell Latin letters in plain ASCII: accents dropped, ``ß`` to ``ss``, ``ø`` to ``o``,
     ``ł`` to ``l``. Other scripts and symbols are left unchanged."""
@@ -76,24 +68,18 @@ def fold_to_ascii(c: Column) -> Column:
     return F.regexp_replace(c, r"[\x{0300}-\x{036F}]", "")
 
 
-def clean_team_name(
-    c: Column, repairs: Mapping[str, str] = vocab.TEAM_REPAIRS, drop_parentheticals: bool = False
-) -> Column:
+def clean_team_name(c: Column, drop_parentheticals: bool = False) -> Column:
     """Team name cleaning before aliasing: markup removed, (optionally every parenthesised
-    part removed), known broken spellings repaired, folded to ASCII and trimmed."""
+    part removed), folded to ASCII and trimmed."""
     c = remove_fragments(c)
     if drop_parentheticals:
         c = remove_parentheticals(c, "etl")
-    c = trim_space(c)
-    c = replace_whole(c, repairs)
-    return trim_space(fold_to_ascii(c))
+    return trim_space(fold_to_ascii(trim_space(c)))
 
 
-def clean_city_name(c: Column, repairs: Mapping[str, str] = vocab.CITY_REPAIRS) -> Column:
-    """City name cleaning before aliasing: trimmed, known broken spellings repaired, folded
-    to ASCII and trimmed again."""
-    c = replace_whole(trim_space(c), repairs)
-    return trim_space(fold_to_ascii(c))
+def clean_city_name(c: Column) -> Column:
+    """City name cleaning before aliasing: trimmed, folded to ASCII and trimmed again."""
+    return trim_space(fold_to_ascii(trim_space(c)))
 
 
 def edition_host(c: Column) -> Column:

@@ -21,13 +21,15 @@ def score_parts(c: Column, profile: str = "etl") -> tuple[Column, Column]:
     """Home and away goals of a score text such as ``4-1 (3-0)``.
 
     ``etl`` reads a score only at the start of the text; ``mart`` takes the first
-    digits-dash-digits anywhere. Without one, both are NULL.
+    digits-dash-digits anywhere. Without one, or when a number is too
+    large for an integer, both are NULL.
     """
     anchor = "^" if profile == "etl" else ""
     pattern = anchor + r"([0-9]+)-([0-9]+)"
     home = F.regexp_extract(c, pattern, 1).try_cast("int")
     away = F.regexp_extract(c, pattern, 2).try_cast("int")
-    return home, away
+    both = home.isNotNull() & away.isNotNull()
+    return F.when(both, home), F.when(both, away)
 
 
 def winner(home_goals: Column, away_goals: Column, home: Column, away: Column, draw: str = "draw") -> Column:

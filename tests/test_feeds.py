@@ -58,17 +58,15 @@ def clean_team(s, aliases, parentheticals=False):
     for frag in vocab.MARKUP_FRAGMENTS:
         s = s.replace(frag, "")
     if parentheticals:
-        s = re.sub(r"\(.*?\)", "", s)
-    s = vocab.TEAM_REPAIRS.get(s.strip(), s.strip())
-    s = fold(s).strip()
+        s = re.sub(r"(?s)\(.*?\)", "", s)
+    s = fold(s.strip()).strip()
     return aliases.get(s, s)
 
 
 def clean_city(s, aliases):
     if s is None:
         return None
-    s = vocab.CITY_REPAIRS.get(s.strip(), s.strip())
-    s = fold(s).strip()
+    s = fold(s.strip()).strip()
     return aliases.get(s, s)
 
 

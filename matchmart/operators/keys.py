@@ -5,7 +5,7 @@ reliable checkpoint folder so that every later pass sees the same partitions in
 order. The row counts per partition (and per group, when numbering restarts per group) give
 each partition its offset, and the position of a row inside its partition comes from
 ``monotonically_increasing_id``. Work and memory per task stay bounded by one range partition;
-the only values collected are those counts, and no join is needed.
+the only values collected are those counts, joined back as a small table.
 
 ``number_by_unique_key`` serves a unique integer key such as a line number without any
 checkpoint: buckets of the key range are deterministic, so the plan can stay lazy.
@@ -30,6 +30,7 @@ def number_rows_counted(
     name: str,
     group_by: Sequence[str] = (),
     split_ties: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> tuple[DataFrame, int]:
     """Add ``name`` = 1..n in ``order_by`` order, restarting at 1 in each ``group_by`` group,
     and return the row count with it (known from the partition counts).
@@ -37,7 +38,8 @@ def number_rows_counted(
     ``order_by`` holds column names (ascending, NULLs first) or sort Columns; ``group_by``
     names text columns. With ``split_ties``, rows that tie on the whole sort key may be
     numbered in any order, so a very large tie group is still spread over several range
-    partitions.
+    partitions. With ``keep``, only those columns are stored and returned; it must hold the
+    groups.
 
     The rows are sorted by group, then by the sort key, so each group occupies a contiguous run
     of every partition. One count per (partition, group) is collected; from those, each row's
@@ -45,12 +47,11 @@ def number_rows_counted(
     """
     checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_last() for g in group_by] + [_as_column(c) for c in order_by]
+    keep = list(keep or df.columns)
     if split_ties:
         df = df.withColumn("_tie", F.monotonically_increasing_id())
         keys.append(F.col("_tie"))
-    ordered = df.orderBy(*keys).checkpoint(eager=True)
-    if split_ties:
-        ordered = ordered.drop("_tie")
+    ordered = df.orderBy(*keys).select(*keep).checkpoint(eager=True)
 
     pid = F.spark_partition_id()
     counted = ordered.groupBy(pid.alias("_pid"), *group_by).count().collect()
@@ -68,27 +69,24 @@ def number_rows_counted(
     for r in counted:
         by_partition.setdefault(r["_pid"], []).append((group_of(r), r["count"]))
     seen: dict[tuple, int] = {}
-    bases: dict[str, int] = {}
+    bases: dict[tuple, int] = {}
     for p in sorted(by_partition):
         start = 0
         for group, n in sorted(by_partition[p], key=lambda item: sort_key(item[0])):
-            bases[_lookup_key(p, group)] = seen.get(group, 0) - start
+            bases[p, group] = seen.get(group, 0) - start
             seen[group] = seen.get(group, 0) + n
             start += n
 
-    # One entry per (partition, group): bounded by the partition count times the groups.
-    table = F.create_map(*[x for k, v in bases.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
-    key = F.concat_ws(_SEP, pid.cast("string"), *[F.coalesce(F.col(g).cast("string"), F.lit(_NULL)) for g in group_by])
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    return ordered.withColumn(name, F.element_at(table, key) + position + 1), total
-
-
-_SEP = "\u0000"
-_NULL = "\u0001"
-
-
-def _lookup_key(partition: int, group: tuple) -> str:
-    return _SEP.join([str(partition), *[_NULL if v is None else str(v) for v in group]])
+    # One row per (partition, group), joined rather than spelled out in the plan.
+    keys = [f"_key{i}" for i in range(len(group_by))]
+    fields = ", ".join(["_pid int", "_base long", *[f"{k} string" for k in keys]])
+    offsets = df.sparkSession.createDataFrame([(p, base, *group) for (p, group), base in bases.items()], fields)
+    placed = ordered.withColumns({"_pid": pid, "_place": F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)})
+    same = placed["_pid"] == offsets["_pid"]
+    for group, key in zip(group_by, keys):
+        same = same & placed[group].eqNullSafe(offsets[key])
+    numbered = placed.join(F.broadcast(offsets), same)
+    return numbered.select(*[placed[c] for c in ordered.columns], (F.col("_base") + F.col("_place") + 1).alias(name)), total
 
 
 def number_rows(
@@ -97,9 +95,10 @@ def number_rows(
     name: str,
     group_by: Sequence[str] = (),
     split_ties: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """``number_rows_counted`` without the count."""
-    return number_rows_counted(df, order_by, name, group_by, split_ties)[0]
+    return number_rows_counted(df, order_by, name, group_by, split_ties, keep)[0]
 
 
 def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: int = 1_000_000) -> DataFrame:

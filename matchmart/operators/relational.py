@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 from matchmart.functions.values import ratio_half_up
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+BROADCAST_BYTES = 64 << 20
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large the table
-    is; a larger table keeps the shuffle join that Spark plans for it.
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the values of ``df`` take at most ``max_bytes`` bytes, 16 more for each counted.
+
+    One aggregate, combined in the tasks that read the rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it fits in ``max_bytes``; a larger table keeps the
+    shuffle join that Spark plans for it."""
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -104,5 +111,8 @@ def pivot_counts(df: DataFrame, key: str | Column, col: str, values: Sequence[st
 
 
 def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key has no row in ``right``; a NULL key never matches."""
-    return left.join(right.select(*on), list(on), "left_anti")
+    """Rows of ``left`` whose key has no row in ``right``; a NULL key never matches.
+
+    The keys of ``right`` are made distinct first, so a key that most rows share is reduced
+    in the tasks that read it."""
+    return left.join(right.select(*on).distinct(), list(on), "left_anti")

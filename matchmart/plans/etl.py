@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from matchmart import vocab
 from matchmart.functions import clean_team_name, normalize_round, winner
 from matchmart.operators.keys import number_by_unique_key, number_rows_counted
-from matchmart.operators.relational import first_per_key
+from matchmart.operators.relational import first_per_key, fits_broadcast
 from matchmart.plans.feeds import apply_aliases
 from matchmart.session import checkpoint_dir
 
-# Dimension tables are broadcast only up to this many rows; larger ones are shuffle-joined.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 ETL_TABLES = ("team", "city", "stadium", "edition", "match")
 
 
@@ -94,34 +91,23 @@ def dimension_members(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(members)).distinct()
 
 
-def build_etl_star(rows: DataFrame) -> EtlStar:
-    """Build the etl star from ``etl_rows``.
+def build_dimensions(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Team, city, stadium and edition tables of ``etl_rows``.
 
-    All four dimensions are numbered in one pass (1..n per kind, by code point order of the
-    name). The stadium's city is the city of its row with the smallest ``line_no``. The fact is
-    numbered 1..n in ``line_no`` order (``line_no`` is unique), lazily, so queries that do not
-    read ``id_match`` never pay for it. Dimensions are broadcast into the fact's joins only when
-    their size is within ``DIMENSION_BROADCAST_ROWS``.
+    All four are numbered in one pass (1..n per kind, by code point order of the name). The
+    stadium's city is the city of its row with the smallest ``line_no``. Only the columns
+    that name members are read, and only the members are stored. The tables are marked for
+    broadcast when they are small enough.
     """
-    # The filtered rows are read by six passes below; one reliable checkpoint means the source
-    # is scanned and filtered once, and a lost executor recomputes nothing upstream of it.
-    checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    numbered = number_by_unique_key(rows, "line_no", "id_match")
-    members, n_members = number_rows_counted(dimension_members(rows), ["name"], "id", group_by=["kind"])
-    # Every dimension, the stadium one included, has at most ``n_members`` rows.
-    small = n_members <= DIMENSION_BROADCAST_ROWS
+    members, _ = number_rows_counted(dimension_members(rows), ["name"], "id", group_by=["kind"])
+    small = fits_broadcast(members)
     if small:
         members = F.broadcast(members)
 
     def dim(kind: str, key: str, name: str) -> DataFrame:
         return members.where(F.col("kind") == kind).select(F.col("id").alias(key), F.col("name").alias(name))
 
-    team = dim("team", "id_team", "team_name")
-    city = dim("city", "id_city", "city_name")
-    edition = dim("edition", "id_edition", "edition_name")
-    stadium_ids = dim("stadium", "id_stadium", "stadium_name")
-
+    city, stadium_ids = dim("city", "id_city", "city_name"), dim("stadium", "id_stadium", "stadium_name")
     first_city = first_per_key(rows, "stadium", "city", "line_no")
     stadium = (
         stadium_ids.join(first_city, stadium_ids["stadium_name"] == first_city["stadium"], "left")
@@ -130,13 +116,28 @@ def build_etl_star(rows: DataFrame) -> EtlStar:
     )
     if small:
         stadium = F.broadcast(stadium)
+    return dim("team", "id_team", "team_name"), city, stadium, dim("edition", "id_edition", "edition_name")
+
+
+def build_etl_star(rows: DataFrame) -> EtlStar:
+    """Build the etl star from ``etl_rows``.
+
+    The fact is numbered 1..n in ``line_no`` order (``line_no`` is unique), lazily, so queries
+    that do not read ``id_match`` never pay for it.
+    """
+    # The filtered rows are read by several passes below; one reliable checkpoint means the
+    # source is scanned and filtered once, and a lost executor recomputes nothing upstream.
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    numbered = number_by_unique_key(rows, "line_no", "id_match")
+    team, city, stadium, edition = build_dimensions(rows)
 
     home = team.select(F.col("id_team").alias("id_home_team"), F.col("team_name").alias("home_team"))
     away = team.select(F.col("id_team").alias("id_away_team"), F.col("team_name").alias("away_team"))
     fact = (
         numbered.join(home, "home_team", "left")
         .join(away, "away_team", "left")
-        .join(stadium_ids.withColumnRenamed("stadium_name", "stadium"), "stadium", "left")
+        .join(stadium.select("id_stadium", F.col("stadium_name").alias("stadium")), "stadium", "left")
         .join(edition.withColumnRenamed("edition_name", "edition"), "edition", "left")
         .select(
             "id_match",
@@ -188,6 +189,19 @@ def match_final(star: EtlStar) -> DataFrame:
 VIEW_COLUMNS = ("home_team", "away_team", "home_result", "away_result", "result", "date", "round", "city", "edition")
 
 
+def stadium_matches(rows: DataFrame, *keys: str) -> DataFrame:
+    """Matches per stadium (and ``keys``) with the stadium's first city, as ``nb_matches``.
+
+    The matches are counted in the tasks that read them; only one row per group is shuffled.
+    """
+    first = F.min(F.struct("line_no", "city"))
+    counts = rows.groupBy("stadium", *keys).agg(F.count(F.lit(1)).alias("nb_matches"), first.alias("first"))
+    if keys:
+        cities = counts.groupBy("stadium").agg(F.min("first").alias("first"))
+        counts = counts.drop("first").join(cities, "stadium")
+    return counts.select("stadium", *keys, F.col("first.city").alias("city"), "nb_matches")
+
+
 def rows_with_stadium_city(rows: DataFrame) -> DataFrame:
     """Etl rows with ``stadium_city``: the city of the stadium's row with the smallest
     ``line_no``, from one aggregate per stadium joined back by stadium name."""

@@ -29,8 +29,6 @@ from matchmart.functions import (
 from matchmart.operators.relational import bounded_broadcast, union_feeds
 from matchmart.sources.documents import bracket_matches, fixture_matches
 
-# Alias lists are broadcast only up to this many rows.
-ALIAS_BROADCAST_ROWS = 1_000_000
 
 CANONICAL = list(vocab.CANONICAL_COLUMNS)
 
@@ -38,7 +36,7 @@ CANONICAL = list(vocab.CANONICAL_COLUMNS)
 def alias_table(aliases: DataFrame, kind: str) -> DataFrame:
     """``alias -> name`` pairs of one kind; repeated copies of a pair count once."""
     pairs = aliases.where(F.col("kind") == kind).select("alias", "name").dropDuplicates(["alias"])
-    return bounded_broadcast(pairs, ALIAS_BROADCAST_ROWS)
+    return bounded_broadcast(pairs)
 
 
 def apply_aliases(df: DataFrame, aliases: DataFrame, kind: str, cols: Sequence[str]) -> DataFrame:
@@ -57,33 +55,19 @@ def clean_historical(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     cities cleaned and aliased, leading score read, winner named, rounds normalised, date set to
     1 January. Qualifiers and unplayed games are kept; stadium is NULL.
 
-    The cleaned values are computed in the scan tasks, next to the raw columns they come from,
-    and repeats are dropped on both together: the cleaned values follow from the raw ones, so
-    this drops exactly the raw repeats, and the string work is spread over every input split
-    rather than over the post-shuffle partitions."""
+    Repeats are dropped on the raw columns, so no cleaned text is shuffled or cleaned twice."""
     repaired = {c: repair_encoding(F.col(c)) for c in ("team1", "team2", "venue", "edition")}
     home_goals, away_goals = score_parts(F.col("score"), "etl")
-    staged = raw.select(
-        *raw.columns,
-        clean_team_name(repaired["team1"], drop_parentheticals=True).alias("_home_team"),
-        clean_team_name(repaired["team2"], drop_parentheticals=True).alias("_away_team"),
-        home_goals.alias("_home_result"),
-        away_goals.alias("_away_result"),
-        january_first(F.col("year")).alias("_date"),
-        normalize_round(F.col("round")).alias("_round"),
-        clean_city_name(trim_space(remove_all_dots(repaired["venue"]))).alias("_city"),
-        repaired["edition"].alias("_edition"),
-    )
-    cleaned = staged.dropDuplicates().select(
-        F.col("_home_team").alias("home_team"),
-        F.col("_away_team").alias("away_team"),
-        F.col("_home_result").alias("home_result"),
-        F.col("_away_result").alias("away_result"),
-        F.col("_date").alias("date"),
-        F.col("_round").alias("round"),
-        F.col("_city").alias("city"),
+    cleaned = raw.dropDuplicates().select(
+        clean_team_name(repaired["team1"], drop_parentheticals=True).alias("home_team"),
+        clean_team_name(repaired["team2"], drop_parentheticals=True).alias("away_team"),
+        home_goals.alias("home_result"),
+        away_goals.alias("away_result"),
+        january_first(F.col("year")).alias("date"),
+        normalize_round(F.col("round")).alias("round"),
+        clean_city_name(trim_space(remove_all_dots(repaired["venue"]))).alias("city"),
         F.lit(None).cast("string").alias("stadium"),
-        F.col("_edition").alias("edition"),
+        repaired["edition"].alias("edition"),
     )
     aliased = apply_aliases(cleaned, aliases, "team", ["home_team", "away_team"])
     aliased = apply_aliases(aliased, aliases, "city", ["city"])
@@ -96,25 +80,16 @@ def clean_historical(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 def clean_detailed(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Detailed feed to canonical rows: city and team names trimmed, whole-row repeats over all
     columns dropped, teams and city cleaned and aliased, stages mapped to rounds, kick-off text
-    parsed. As for the historical feed, cleaned values are computed before the repeats are
-    dropped, on the trimmed columns they follow from."""
+    parsed."""
     trimmed = raw.withColumns({c: trim_space(F.col(c)) for c in ("city", "home_team_name", "away_team_name")})
-    staged = trimmed.select(
-        *trimmed.columns,
-        clean_team_name(F.col("home_team_name")).alias("_home_team"),
-        clean_team_name(F.col("away_team_name")).alias("_away_team"),
-        kickoff(F.col("datetime"), "etl").alias("_date"),
-        normalize_round(F.col("stage")).alias("_round"),
-        clean_city_name(F.col("city")).alias("_city"),
-    )
-    cleaned = staged.dropDuplicates().select(
-        F.col("_home_team").alias("home_team"),
-        F.col("_away_team").alias("away_team"),
+    cleaned = trimmed.dropDuplicates().select(
+        clean_team_name(F.col("home_team_name")).alias("home_team"),
+        clean_team_name(F.col("away_team_name")).alias("away_team"),
         F.col("home_team_goals").alias("home_result"),
         F.col("away_team_goals").alias("away_result"),
-        F.col("_date").alias("date"),
-        F.col("_round").alias("round"),
-        F.col("_city").alias("city"),
+        kickoff(F.col("datetime"), "etl").alias("date"),
+        normalize_round(F.col("stage")).alias("round"),
+        clean_city_name(F.col("city")).alias("city"),
         F.col("stadium"),
         F.col("edition"),
     )
@@ -170,7 +145,7 @@ def merge_feeds(historical: DataFrame, detailed: DataFrame, bracket: DataFrame,
     (one ``edition`` column) are dropped; NULL editions stay. Raises if a feed's columns differ
     from the canonical list."""
     editions = superseded.select("edition").where(F.col("edition").isNotNull()).distinct()
-    kept = historical.join(bounded_broadcast(editions, 1_000_000), "edition", "left_anti").select(*historical.columns)
+    kept = historical.join(bounded_broadcast(editions), "edition", "left_anti").select(*historical.columns)
     return union_feeds([kept, detailed, bracket, fixture], CANONICAL)
 
 

@@ -20,7 +20,7 @@ from matchmart.plans.feeds import (
 )
 from matchmart.functions import trim_space
 from matchmart.sources.documents import bracket_matches, fixture_matches
-from matchmart.sources.tables import read_merged_matches, read_table, table_path
+from matchmart.sources.tables import read_merged_matches, read_parquet, read_table, table_path
 
 FLAT_FEEDS = ("merged_matches", "history_rows", "detail_rows", "bracket_flat", "fixture_flat")
 
@@ -59,8 +59,8 @@ def mart_feeds(spark: SparkSession, root: str) -> mart.MartFeeds:
     )
 
 
-def mart_star(spark: SparkSession, root: str) -> mart.MartStar:
-    return mart.build_mart_star(mart_feeds(spark, root))
+def mart_star(spark: SparkSession, root: str, with_ids: bool = True) -> mart.MartStar:
+    return mart.build_mart_star(mart_feeds(spark, root), with_ids)
 
 
 def mart_view(spark: SparkSession, root: str) -> DataFrame:
@@ -84,19 +84,19 @@ def etl_match_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def etl_team_dim(spark: SparkSession, root: str) -> DataFrame:
-    return etl_star(spark, root).team
+    return etl.build_dimensions(etl_rows(spark, root))[0]
 
 
 def etl_city_dim(spark: SparkSession, root: str) -> DataFrame:
-    return etl_star(spark, root).city
+    return etl.build_dimensions(etl_rows(spark, root))[1]
 
 
 def etl_stadium_dim(spark: SparkSession, root: str) -> DataFrame:
-    return etl_star(spark, root).stadium
+    return etl.build_dimensions(etl_rows(spark, root))[2]
 
 
 def etl_edition_dim(spark: SparkSession, root: str) -> DataFrame:
-    return etl_star(spark, root).edition
+    return etl.build_dimensions(etl_rows(spark, root))[3]
 
 
 def etl_match_final(spark: SparkSession, root: str) -> DataFrame:
@@ -135,14 +135,18 @@ def top_winners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.matches_per_city(etl_names_view(spark, root))
+    """Matches per city, each match in the first city of its stadium."""
+    counts = etl.stadium_matches(etl_rows(spark, root)).groupBy("city").agg(F.sum("nb_matches").alias("nb_matches"))
+    return counts.orderBy(F.col("nb_matches").desc(), F.col("city").asc_nulls_last())
 
 
 def matches_per_stadium(spark: SparkSession, root: str) -> DataFrame:
     """Matches per stadium and the stadium's first city; the stadium dimension holds exactly
     these (name, first city) pairs, so the count runs on the etl rows."""
-    rows = etl.rows_with_stadium_city(etl_rows(spark, root))
-    return kpi.matches_per_stadium_named(rows.select(F.col("stadium").alias("stadium_name"), F.col("stadium_city").alias("city_name")))
+    counts = etl.stadium_matches(etl_rows(spark, root)).select(
+        F.col("stadium").alias("stadium_name"), F.col("city").alias("city_name"), "nb_matches"
+    )
+    return kpi.largest_stadiums(counts)
 
 
 def frequent_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +154,7 @@ def frequent_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def highest_scoring_matches(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.highest_scoring_matches(etl_names_view(spark, root, with_ids=True))
+    return kpi.top_scoring_rows(etl_rows(spark, root))
 
 
 def matches_per_round(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +167,8 @@ def city_by_edition(spark: SparkSession, root: str, city: str | None = None) ->
     rows = etl_rows(spark, root)
     if city is None:
         city = rows.agg(F.min("city")).first()[0] or ""
-    return kpi.city_by_edition(etl.view_from_rows(rows), city)
+    counts = etl.stadium_matches(rows, "edition").where(F.col("city") == F.lit(city))
+    return counts.groupBy("edition", "city").agg(F.sum("nb_matches").alias("nb_matches"))
 
 
 def overall_avg_goals(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +387,8 @@ def team_name_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in FLAT_FEEDS}
+    """The flat feeds with the columns and types that their files have."""
+    return {name: read_parquet(spark, table_path(root, name)) for name in FLAT_FEEDS}
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -416,24 +422,25 @@ def check_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(etl_star(spark, root).team)
+    return quality.check_unique(etl_team_dim(spark, root))
 
 
 def check_stadium_scope(spark: SparkSession, root: str, city: str | None = None, token: str | None = None) -> DataFrame:
     """Stadium scoping rule; by default the city and edition year of stadium id 1."""
-    star = etl_star(spark, root)
-    if city is None or token is None:
-        first = (
-            star.rows.join(star.stadium.where(F.col("id_stadium") == 1), F.col("stadium") == F.col("stadium_name"))
-            .join(star.city, "id_city", "left")
-            .orderBy("line_no")
-            .select("city_name", F.substring("edition", 1, 4))
-            .limit(1)
-            .collect()
-        )
-        city = first[0][0] if first and city is None else city or ""
-        token = first[0][1] if first and token is None else token or ""
-    return quality.check_stadium_scope(star.stadium, star.city, city, token)
+    rows = etl_rows(spark, root)
+    _, cities, stadiums, _ = etl.build_dimensions(rows)
+    first = _first_stadium_of(rows, stadiums, cities)
+    return quality.check_stadium_scope(
+        stadiums, cities, first[0] if city is None else city, first[1] if token is None else token
+    )
+
+
+def _first_stadium_of(rows: DataFrame, stadiums: DataFrame, cities: DataFrame) -> tuple[str, str]:
+    """City and edition year of the first row of stadium id 1; empty texts when there is none."""
+    named = stadiums.where(F.col("id_stadium") == 1).join(cities, "id_city", "left")
+    own = rows.join(named, F.col("stadium") == F.col("stadium_name"))
+    first = own.agg(F.min(F.struct("line_no", "city_name", F.substring("edition", 1, 4).alias("year")))).first()[0]
+    return (first["city_name"] or "", first["year"] or "") if first else ("", "")
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -450,12 +457,12 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unused_members(spark: SparkSession, root: str) -> DataFrame:
-    star = mart_star(spark, root)
+    star = mart_star(spark, root, with_ids=False)
     return quality.unused_members(star.dim_team, star.dim_city, star.dim_stadium, star.dim_edition, star.fct_match)
 
 
 def check_group_size(spark: SparkSession, root: str) -> DataFrame:
-    star = mart_star(spark, root)
+    star = mart_star(spark, root, with_ids=False)
     return quality.check_group_size(star.fct_match, star.dim_edition)
 
 
@@ -475,6 +482,10 @@ def run_checks(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     etl_part = quality.etl_checks(etl_built.team, etl_built.match, etl.match_final(etl_built))
     mart_part = quality.mart_checks(spark, mart_built.tables())
     checks = {**{f"etl.{k}": v for k, v in etl_part.items()}, **{f"mart.{k}": v for k, v in mart_part.items()}}
+    city, token = _first_stadium_of(etl_built.rows, etl_built.stadium, etl_built.city)
+    checks["etl.check_stadium_scope"] = quality.check_stadium_scope(etl_built.stadium, etl_built.city, city, token)
+    built = {**etl_built.tables(), **mart_built.tables()}
+    checks["table_row_counts"] = quality.table_row_counts(built).where(~F.col("passes"))
     report = quality.count_failures(checks)
     tests = quality.mart_data_tests(mart_built.tables()).select(
         F.concat(F.lit("mart."), F.col("test_name")).alias("check_name"), "failures", "passes"

@@ -72,7 +72,11 @@ def matches_per_stadium(fact: DataFrame, stadium: DataFrame, city: DataFrame, k:
 
 def matches_per_stadium_named(pairs: DataFrame, k: int = 10) -> DataFrame:
     """``matches_per_stadium`` over rows that already carry ``stadium_name, city_name``."""
-    counts = value_counts(pairs, ["stadium_name", "city_name"], "nb_matches")
+    return largest_stadiums(value_counts(pairs, ["stadium_name", "city_name"], "nb_matches"), k)
+
+
+def largest_stadiums(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` rows of ``stadium_name, city_name, nb_matches`` with the most matches."""
     return top_k(
         counts,
         [F.col("nb_matches").desc(), F.col("stadium_name").asc_nulls_last(), F.col("city_name").asc_nulls_last()],
@@ -96,12 +100,27 @@ def highest_scoring_matches(view: DataFrame, k: int = 10) -> DataFrame:
 def matches_per_round(view: DataFrame) -> DataFrame:
     """Matches per round, rounds equal ignoring case and accents counted together under their
     greatest spelling by code point."""
-    grouped = view.groupBy(F.collate(F.col("round"), "UNICODE_CI_AI").alias("_round_key")).agg(
-        F.max(F.collate(F.col("round"), "UTF8_BINARY")).alias("round"), F.count(F.lit(1)).alias("nb_matches")
+    # Exact spellings are counted first, so only those few are compared by collation.
+    spellings = value_counts(view, ["round"], "spelled")
+    grouped = spellings.groupBy(F.collate(F.col("round"), "UNICODE_CI_AI").alias("_round_key")).agg(
+        F.max(F.collate(F.col("round"), "UTF8_BINARY")).alias("round"), F.sum("spelled").alias("nb_matches")
     )
     return grouped.select("round", "nb_matches").orderBy(F.col("nb_matches").desc(), F.col("round").asc_nulls_last())
 
 
+def top_scoring_rows(rows: DataFrame, k: int = 10) -> DataFrame:
+    """``highest_scoring_matches`` over etl rows: the ``k`` rows are taken by ``line_no``, whose
+    order is that of ``id_match``, and then only those are numbered, by counting the rows up to
+    each in one aggregate."""
+    best = top_k(rows.withColumn("total_goals", _goals()), [F.col("total_goals").desc_nulls_last(), F.col("line_no").asc()], k)
+    lines = [r["line_no"] for r in best.select("line_no").collect()]
+    if not lines:
+        return highest_scoring_matches(rows.withColumn("id_match", F.lit(None).cast("bigint")), k)
+    places = rows.agg(*[F.count_if(F.col("line_no") <= line).alias(str(line)) for line in lines]).first()
+    ids = rows.sparkSession.createDataFrame([(line, places[str(line)]) for line in lines], "line_no bigint, id_match bigint")
+    return highest_scoring_matches(rows.join(F.broadcast(ids), "line_no"), k)
+
+
 def city_by_edition(view: DataFrame, city: str) -> DataFrame:
     rows = view.where(F.col("city") == F.lit(city))
     return value_counts(rows, ["edition", "city"], "nb_matches").select("edition", "city", "nb_matches")

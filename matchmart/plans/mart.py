@@ -6,6 +6,7 @@ takes the city from the ground's last comma field and keys stadiums by (name, ci
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,13 +26,10 @@ from matchmart.functions import (
     score_parts,
     trim_space,
 )
-from matchmart.operators.keys import number_rows, number_rows_counted
-from matchmart.operators.relational import keep_first_per_key
+from matchmart.operators.keys import number_rows
+from matchmart.operators.relational import bounded_broadcast, fits_broadcast, keep_first_per_key
 from matchmart.session import checkpoint_dir
 
-# Dimension tables are broadcast only up to this many rows; larger ones are shuffle-joined.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 MART_TABLES = ("dim_team", "dim_city", "dim_stadium", "dim_edition", "fct_match")
 
 STAGED_COLUMNS = (
@@ -211,11 +209,10 @@ def mart_dimensions(feeds: MartFeeds) -> tuple[DataFrame, DataFrame, DataFrame,
         )
     ).where(_present("k1"))
     members = named.unionByName(_edition_members(feeds)).distinct()
-    numbered, n = number_rows_counted(
+    numbered = number_rows(
         members, [F.col("k1").asc_nulls_last(), F.col("k2").asc_nulls_last()], "id", group_by=["kind"]
     )
-    # Every dimension has at most ``n`` rows.
-    small = n <= DIMENSION_BROADCAST_ROWS
+    small = fits_broadcast(numbered)
     if small:
         numbered = F.broadcast(numbered)
 
@@ -290,23 +287,30 @@ def number_matches(keyed: DataFrame) -> DataFrame:
             "id_edition",
         )
     ]
-    numbered = number_rows(keyed, order, "id_match", split_ties=True)
-    return numbered.select(
-        "id_match",
-        F.col("match_date").alias("date"),
-        "round",
-        "home_result",
-        "away_result",
-        "result",
-        "id_home_team",
-        "id_away_team",
-        "id_stadium",
-        "id_edition",
-    )
+    return _fact(number_rows(keyed, order, "id_match", split_ties=True, keep=_FACT), ["id_match"])
+
+
+_FACT = (
+    "match_date",
+    "round",
+    "home_result",
+    "away_result",
+    "result",
+    "id_home_team",
+    "id_away_team",
+    "id_stadium",
+    "id_edition",
+)
+
+
+def _fact(keyed: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    return keyed.select(*first, *_FACT).withColumnRenamed("match_date", "date")
+
 
+def build_mart_star(feeds: MartFeeds, with_ids: bool = True) -> MartStar:
+    """Build the five mart tables from the four typed feeds.
 
-def build_mart_star(feeds: MartFeeds) -> MartStar:
-    """Build the five mart tables from the four typed feeds."""
+    Without ``with_ids`` the fact has no ``id_match`` and is neither sorted nor stored."""
     # The historical feed, the largest, is read by several passes (dimension sampling and
     # numbering, the fact); one reliable checkpoint of its finals scans and filters it once.
     # The other feeds are plain column-pruned scans, cheaper to repeat than to copy.
@@ -318,7 +322,8 @@ def build_mart_star(feeds: MartFeeds) -> MartStar:
         fixture_flat=feeds.fixture_flat,
     )
     team, city, stadium, edition = mart_dimensions(feeds)
-    fact = number_matches(keyed_matches(staged_matches(feeds), team, stadium, edition))
+    keyed = keyed_matches(staged_matches(feeds), team, stadium, edition)
+    fact = number_matches(keyed) if with_ids else _fact(keyed)
     return MartStar(dim_team=team, dim_city=city, dim_stadium=stadium, dim_edition=edition, fct_match=fact)
 
 
@@ -370,6 +375,7 @@ def wide_from_staged(feeds: MartFeeds) -> DataFrame:
     staged = staged_matches(feeds).where(
         _present("home_team") & _present("away_team") & _present("stadium_name") & _present("city_name")
     )
+    editions = bounded_broadcast(editions)
     kept = staged.join(
         editions,
         (F.col("edition_year") == F.col("year")) & (staged["edition_name"] == editions["edition_name"]),

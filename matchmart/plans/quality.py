@@ -239,18 +239,23 @@ def mart_data_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("fct_match", "id_away_team", "not_null"),
         ("fct_match", "id_edition", "not_null"),
     ]
+    # One pass per table for all its row-wise tests; only uniqueness needs a pass of its own.
     parts = []
-    for table, col, test in tests:
+    for table in dict.fromkeys(t for t, _, _ in tests):
         df = tables[table]
-        if test == "unique":
-            counted = _count_unique_failures(df, col)
-        elif test == "not_null":
-            counted = df.agg(F.count_if(F.col(col).isNull()).cast("bigint").alias("failures"))
-        else:
-            counted = df.agg(
-                F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*vocab.OUTCOMES)).cast("bigint").alias("failures")
-            )
-        parts.append(counted.select(F.lit(f"{table}.{col}.{test}").alias("test_name"), "failures"))
+        failing = {
+            f"{table}.{col}.{test}": F.col(col).isNull() if test == "not_null" else F.col(col).isNotNull() & ~F.col(col).isin(*vocab.OUTCOMES)
+            for t, col, test in tests
+            if t == table and test != "unique"
+        }
+        counts = df.agg(*[F.count_if(rows).alias(str(i)) for i, rows in enumerate(failing.values())])
+        named = [F.struct(F.lit(name).alias("test_name"), F.col(str(i)).cast("bigint").alias("failures")) for i, name in enumerate(failing)]
+        parts.append(counts.select(F.inline(F.array(*named))))
+        parts += [
+            _count_unique_failures(df, col).select(F.lit(f"{table}.{col}.unique").alias("test_name"), "failures")
+            for t, col, test in tests
+            if t == table and test == "unique"
+        ]
     return _union_all(parts).withColumn("passes", F.col("failures") == 0)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchmart import schemas, vocab
 from matchmart.functions import date_with_fallback, int_from_text
@@ -31,8 +32,12 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the raw feeds by name with its declared schema."""
-    return read_parquet(spark, table_path(root, name), schemas.RAW_TABLES.get(name))
+    """Read one of the raw feeds by name with its declared schema; a column that the file lacks
+    raises ``ValueError``."""
+    path, schema = table_path(root, name), schemas.RAW_TABLES.get(name)
+    if schema is not None:
+        require_columns(read_parquet(spark, path), StructType.fromDDL(schema).fieldNames())
+    return read_parquet(spark, path, schema)
 
 
 def read_delimited(

@@ -18,7 +18,8 @@ from matchmart.sources.publish import (
     publish_tables,
     published_counts,
     query_warehouse,
-    register_version,
+    read_published,
+    register_newest,
 )
 from matchmart.sources.tables import load_seed, read_table, write_csv, write_parquet
 from matchmart.session import fresh_dir
@@ -29,10 +30,11 @@ DEFAULT_WAREHOUSE_SQL = "SELECT edition, COUNT(*) AS nb_matches FROM match_final
 
 
 def _write_both(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``df`` as CSV with a header and as Parquet; return the Parquet copy."""
-    write_csv(df, f"{out_dir}/csv")
+    """Write ``df`` as Parquet, then as CSV with a header from that copy; return the copy."""
     write_parquet(df, f"{out_dir}/parquet")
-    return df.sparkSession.read.parquet(f"{out_dir}/parquet")
+    written = df.sparkSession.read.parquet(f"{out_dir}/parquet")
+    write_csv(written, f"{out_dir}/csv")
+    return written
 
 
 def clean_historical_feed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -118,11 +120,11 @@ def run_etl(spark: SparkSession, root: str, out_dir: str | None = None, strict:
 
 
 def publish_mart_tables(spark: SparkSession, root: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
-    """Build the mart star and replace the five catalog tables with the new version."""
+    """Build the mart star and publish it; the five catalog names then show the new version."""
     star = jobs.mart_star(spark, root)
     target = out_dir or fresh_dir(spark, "mart-star")
     version = publish_tables(star.tables(), target)
-    register_version(spark, target, version, database)
+    register_newest(spark, target, star.tables(), database)
     return published_counts(spark, target, version)
 
 
@@ -135,10 +137,11 @@ def run_mart(spark: SparkSession, root: str, out_dir: str | None = None, databas
     feeds = mart.MartFeeds(*(spark.table(name) for name in MART_FEEDS))
     star = mart.build_mart_star(feeds)
     version = publish_tables(star.tables(), f"{target}/star")
-    register_version(spark, f"{target}/star", version, database)
-    tests = quality.mart_data_tests({k: spark.table(k) for k in star.tables()})
-    tests.write.mode("errorifexists").parquet(f"{target}/tests/version={version}")
-    failing = tests.where(~F.col("passes")).collect()
+    register_newest(spark, f"{target}/star", star.tables(), database)
+    tests = quality.mart_data_tests(read_published(spark, f"{target}/star", version))
+    stored = f"{target}/tests/version={version}"
+    tests.write.mode("errorifexists").parquet(stored)
+    failing = spark.read.parquet(stored).where(~F.col("passes")).collect()
     for row in failing:
         log.warning("mart data test %s failed on %d rows", row["test_name"], row["failures"])
     return published_counts(spark, f"{target}/star", version)

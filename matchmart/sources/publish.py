@@ -1,16 +1,17 @@
 """All-or-nothing publishing of a set of tables as one version.
 
-Each run writes its tables under ``<root>/versions/<version>/<table>`` and, only after every
+Each run writes its tables under ``<root>/tables/<table>/version=<version>`` and, only after every
 table is written, a one-row commit record under ``<root>/commits/version=<version>``. Readers
 take the newest committed version, so a run that stops midway is never seen and the previous
-version stays readable and complete. Earlier versions are left in place.
+version stays readable and complete. Earlier versions are left in place. In the catalog, each
+table is a view of the newest committed version, so that one record moves all of them together.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,19 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _location(root: str, table: str, version: str) -> str:
+    return f"{root.rstrip('/')}/tables/{table}/version={version}"
+
+
 def publish_tables(tables: Mapping[str, DataFrame], root: str, version: str | None = None) -> str:
     """Write every table of one version, then its commit record; returns the version id."""
     version = version or new_version()
-    base = f"{root.rstrip('/')}/versions/{version}"
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
+        path = _location(root, name, version)
+        df.write.mode("errorifexists").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
     record = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
         "published_at", F.current_timestamp()
     )
@@ -64,8 +69,7 @@ def read_published(spark: SparkSession, root: str, version: str | None = None) -
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
     names = [r[0] for r in committed_versions(spark, root).where(F.col("version") == version).select("table_name").collect()]
-    base = f"{root.rstrip('/')}/versions/{version}"
-    return {name: spark.read.parquet(f"{base}/{name}") for name in names}
+    return {name: spark.read.parquet(_location(root, name, version)) for name in names}
 
 
 def published_counts(spark: SparkSession, root: str, version: str) -> DataFrame:
@@ -73,20 +77,28 @@ def published_counts(spark: SparkSession, root: str, version: str) -> DataFrame:
     return committed_versions(spark, root).where(F.col("version") == version).select("table_name", "row_count")
 
 
-def register_tables(spark: SparkSession, tables: Mapping[str, str], database: str | None = None) -> None:
-    """Point catalog tables at the given locations, dropping and recreating each one. Dropping
-    an external table removes only its catalog entry, never its files."""
-    for name, location in tables.items():
-        qualified = f"{database}.{name}" if database else name
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(qualified, path=location, source="parquet")
+def register_newest(spark: SparkSession, root: str, names: Iterable[str], database: str | None = None) -> None:
+    """Make each table of ``root`` visible in the catalog under its own name.
 
-
-def register_version(spark: SparkSession, root: str, version: str, database: str | None = None) -> None:
-    """Register the tables of a committed version as catalog tables of the same names."""
-    names = [r[0] for r in published_counts(spark, root, version).collect()]
-    base = f"{root.rstrip('/')}/versions/{version}"
-    register_tables(spark, {name: f"{base}/{name}" for name in names}, database)
+    Every name becomes a view of the newest committed version, looked up when a query runs.
+    Publishing another version therefore changes all of them at once, without touching the
+    catalog. Only names that do not yet lead to ``root`` are replaced.
+    """
+    base = root.rstrip("/")
+    for name in names:
+        qualified = f"{database}.{name}" if database else name
+        columns = ", ".join(f"`{c}`" for c in spark.read.parquet(f"{base}/tables/{name}").columns if c != "version")
+        text = (
+            f"SELECT {columns} FROM parquet.`{base}/tables/{name}` "
+            f"WHERE version = (SELECT max(version) FROM json.`{base}/commits`)"
+        )
+        if spark.catalog.tableExists(qualified):
+            found = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+            if found.get("View Text") == text:
+                continue
+            if found.get("Type") != "VIEW":
+                spark.sql(f"DROP TABLE {qualified}")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {text}")
 
 
 def query_warehouse(spark: SparkSession, sql: str, root: str, version: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm import archive, decontaminate, language, language_model, neighbours, packing, secret_scan, simhash, toxicity
+from matchmart.llm import archive, decontaminate, language, language_model, neighbours, packing, repeats, secret_scan, simhash, toxicity
 from matchmart.llm.common import read_columns, remainder
 
 
@@ -61,7 +61,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs = read_columns(spark, folder, "documents", "doc_id", "text")
     labels = read_columns(spark, folder, "labels", "doc_id", F.col("toxic").alias("label")).where(remainder("doc_id", 4) != 2)
-    found = toxicity.score_toxicity(spark, docs, docs.join(labels, "doc_id"))
+    found = toxicity.score_toxicity(spark, docs, labels)
     held_out = (remainder("doc_id", 4) == 2).alias("held_out")
     return found.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -73,3 +73,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("held_out", remainder("doc_id", 5) == 1).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeats.remove_repeats(spark, read_columns(spark, folder, "documents", "doc_id", "text"))

@@ -32,6 +32,12 @@ def remainder(column: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % divisor
 
 
+def hashed_sample(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by a hash of all their columns."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1_000_003)) < share * 1_000_003)
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """A text column of a batch as UTF-8 bytes, NULL as empty."""
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
@@ -49,5 +55,7 @@ def map_slices(
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 yield function(batch.slice(start, rows))
+        # Workers stay for later tasks; their free memory should not.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

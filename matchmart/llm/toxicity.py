@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import gru
-from matchmart.llm.common import map_slices, utf8
+from matchmart.llm.common import hashed_sample, map_slices, utf8
 from matchmart.llm.decontaminate import words_of
 
 WINDOW, STRIDE = 32, 24
@@ -174,7 +174,8 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 5, batch: int =
     chosen anew in every epoch. Words start from how much more often they
     occur in toxic texts.
     """
-    split = [words_of(text) for text in texts]
+    same: dict[bytes, bytes] = {}
+    split = [[same.setdefault(word, word) for word in words_of(text)] for text in texts]
     seen = [Counter(), Counter()]
     for words, label in zip(split, labels):
         seen[int(label)].update(set(words))
@@ -212,30 +213,32 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 5, batch: int =
     return model
 
 
-def sample_labelled(labelled: DataFrame, max_texts: int, max_characters: int) -> tuple[list[bytes], np.ndarray]:
-    """At most ``max_texts`` texts of each label, chosen by a hash, cut after ``max_characters``."""
-    rows = labelled.where("label in (0, 1) and text is not null").select(
-        F.substring("text", 1, max_characters).alias("text"), F.col("label").cast("int"), F.xxhash64("text").alias("hash")
-    )
-    texts, labels = [], []
+def sample_labelled(docs: DataFrame, labels: DataFrame, max_texts: int, max_characters: int) -> tuple[list[bytes], np.ndarray]:
+    """At most ``max_texts`` texts of each label, cut after ``max_characters``.
+
+    The labels are sampled first, so only a bounded table is joined to the documents.
+    """
+    texts, found = [], []
     for label in (0, 1):
-        for row in rows.where(F.col("label") == label).orderBy("hash", "text").limit(max_texts).collect():
-            texts.append(row["text"].encode())
-            labels.append(label)
-    return texts, np.array(labels, np.float32)
+        chosen = hashed_sample(labels.where(F.col("label") == label).select("doc_id"), max_texts).limit(max_texts).distinct()
+        own = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select(F.substring("text", 1, max_characters))
+        rows = own.limit(max_texts).collect()
+        texts += [row[0].encode() for row in rows]
+        found += [label] * len(rows)
+    return texts, np.array(found, np.float32)
 
 
 def score_toxicity(
-    spark: SparkSession, docs: DataFrame, labelled: DataFrame, max_texts: int = 4000, max_characters: int = 10_000
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, max_texts: int = 4000, max_characters: int = 6000
 ) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``docs`` (``doc_id``, ``text``).
 
-    Learns from at most ``max_texts`` rows of each label of ``labelled`` (``text``, ``label``
-    0 or 1) and the first ``max_characters`` characters of each; whole texts are scored.
-    NULL and wordless texts get the score of an empty window. Without examples of both
-    labels, every text gets the same score, near the label that there is (0 without any).
+    Learns from at most ``max_texts`` documents of each label in ``labels`` (``doc_id``,
+    ``label`` 0 or 1) and the first ``max_characters`` characters of each; whole texts are
+    scored. NULL and wordless texts get the score of an empty window. Without examples of
+    both labels, every text gets the same score, near the label that there is (0 without any).
     """
-    model = spark.sparkContext.broadcast(train(*sample_labelled(labelled, max_texts, max_characters)))
+    model = spark.sparkContext.broadcast(train(*sample_labelled(docs, labels, max_texts, max_characters)))
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = model.value.score(utf8(batch, "text")).astype(float)

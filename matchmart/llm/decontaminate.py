@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -128,13 +129,21 @@ def find_passages(
     ``max_bytes`` is searched in blocks of that size, one pass over the documents for each,
     so a task never holds more.
     """
-    nothing = F.from_json(F.lit('{"n_words":0,"spans":[],"items":[]}'), "n_words long, spans array<struct<start:int,end:int>>, items array<long>")
-    found = docs.withColumn(name, nothing)
+    found = docs.withColumn(name, _nothing())
+    for search in _searchers(spark, benchmark, window, name, max_bytes):
+        found = map_slices(found, search, found.schema)
+    return found
+
+
+def _nothing() -> Column:
+    return F.from_json(F.lit('{"n_words":0,"spans":[],"items":[]}'), "n_words long, spans array<struct<start:int,end:int>>, items array<long>")
+
+
+def _searchers(spark: SparkSession, benchmark: DataFrame, window: int, name: str, max_bytes: int) -> Iterator[Callable]:
+    """For each block of the benchmark, a function that adds its passages to column ``name``."""
     for block in benchmark_blocks(benchmark, max_bytes):
         rows = block.where("text is not null").select(F.col("item_id").cast("long"), F.encode("text", "UTF-8")).collect()
-        index = spark.sparkContext.broadcast(PassageIndex([(r[0], bytes(r[1])) for r in rows], window))
-        found = map_slices(found, _searcher(index, name), found.schema)
-    return found
+        yield _searcher(spark.sparkContext.broadcast(PassageIndex([(r[0], bytes(r[1])) for r in rows], window)), name)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -189,7 +198,12 @@ def contamination_report(found: DataFrame, name: str = "passages") -> DataFrame:
 
 
 def remove_passages(
-    spark: SparkSession, docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5
+    spark: SparkSession,
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_coverage: float = 0.5,
+    max_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``.
 
@@ -197,13 +211,23 @@ def remove_passages(
     All other documents and columns stay as they are; repeated rows are treated alike.
     """
     name = "_" * (1 + max(len(column) for column in docs.columns))
-    found = find_passages(spark, docs, benchmark, window, name)
+    found = docs.withColumn(name, _nothing())
+    *others, last = _searchers(spark, benchmark, window, name, max_bytes)
+    for search in others:
+        found = map_slices(found, search, found.schema)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        place, spans = batch.schema.get_field_index("text"), map(_ranges, batch.column(name).to_pylist())
-        texts = batch.column("text").to_pylist()
-        kept = [cut_words(text.encode(), ranges).decode() if ranges else text for text, ranges in zip(texts, spans)]
-        return batch.set_column(place, "text", pa.array(kept, pa.string())).drop_columns([name])
-
-    clean = found.where(_covered(F.col(name)) <= max_coverage * F.col(name)["n_words"])
-    return map_slices(clean, cut, docs.schema)
+        """Search the last block and cut in one pass, so each task needs one Python worker."""
+        batch = last(batch)
+        passages, texts = batch.column(name).to_pylist(), batch.column("text").to_pylist()
+        kept = []
+        for row, own in enumerate(passages):
+            spans = _ranges(own)
+            if sum(end - start for start, end in spans) <= max_coverage * own["n_words"]:
+                kept.append(row)
+            if spans:
+                texts[row] = cut_words(texts[row].encode(), spans).decode()
+        place = batch.schema.get_field_index("text")
+        return batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns([name]).take(pa.array(kept, pa.int64()))
+
+    return map_slices(found, cut, docs.schema)

@@ -22,7 +22,7 @@ from matchmart.llm.common import map_slices
 UNDETERMINED = "und"
 #: Symbols: 0 for runs of anything but letters, 1 for letters outside the samples' alphabet.
 SPACE, FOREIGN, FIRST = 0, 1, 2
-SYMBOLS = 128
+SYMBOLS = 64
 #: A long text is parsed in stretches of this many symbols, all at once.
 STRETCH = 512
 _BROKEN = np.int32(1 << 30)
@@ -100,7 +100,8 @@ class Parser:
             moves = np.zeros((states, SYMBOLS), np.int32)
             moves[edges[:, 0], edges[:, 1]] = edges[:, 2]
             # A symbol that ends a phrase starts the next one.
-            self.moves.append(np.where(moves == 0, moves[0] | _BROKEN, moves).ravel())
+            np.copyto(moves, moves[0] | _BROKEN, where=moves == 0)
+            self.moves.append(moves.ravel())
 
     def phrases(self, stretches: list[np.ndarray]) -> np.ndarray:
         """Phrases of each stretch (columns) in each language (rows)."""
@@ -143,7 +144,7 @@ class Parser:
         return [self.model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)], scores.tolist()
 
 
-def sample_texts(labelled: DataFrame, characters: int = 60_000, excerpt: int = 600) -> dict[str, str]:
+def sample_texts(labelled: DataFrame, characters: int = 40_000, excerpt: int = 600) -> dict[str, str]:
     """A sample of about ``characters`` characters for each language of ``labelled`` (``text``, ``lang``).
 
     Rows are chosen by a hash of their text, at a rate set from each language's row count,
@@ -173,7 +174,7 @@ def _predicting(spark: SparkSession, labelled: DataFrame, characters: int):
     return lambda batch: model.value.parser.identify([t or "" for t in batch.column("text").to_pylist()])
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame, characters: int = 60_000) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame, characters: int = 40_000) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Learns from at most ``characters`` characters per language of ``labelled`` (``text``,
@@ -192,10 +193,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame
         )
 
     schema = "doc_id long, lang_pred string, score double"
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), identified, schema, 1000)
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), identified, schema, 500)
 
 
-def relabel(spark: SparkSession, docs: DataFrame, characters: int = 60_000) -> DataFrame:
+def relabel(spark: SparkSession, docs: DataFrame, characters: int = 40_000) -> DataFrame:
     """``docs`` with the language found in ``lang``, without the documents that have none.
 
     Learns from the labels that ``docs`` has; if it has none, every document goes. All other
@@ -207,4 +208,4 @@ def relabel(spark: SparkSession, docs: DataFrame, characters: int = 60_000) -> D
         langs, _ = predict(batch)
         return batch.set_column(batch.schema.get_field_index("lang"), "lang", pa.array(langs, pa.string()))
 
-    return map_slices(docs, relabelled, docs.schema, 1000).where(F.col("lang") != UNDETERMINED)
+    return map_slices(docs, relabelled, docs.schema, 500).where(F.col("lang") != UNDETERMINED)

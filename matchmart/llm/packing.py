@@ -22,22 +22,50 @@ from tokenizers import Tokenizer
 from matchmart.llm.common import map_slices, stored, utf8
 
 #: Words kept with their ids in each worker; when full, the cache starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Longer words are tokenized each time.
 CACHED_BYTES = 48
 
 
+#: What a byte-level model calls each byte: itself if it prints in Latin-1, else from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_NAMES = dict(zip(_PRINTED, _PRINTED)) | {b: 256 + n for n, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
+_MARKS = ".,;:!?"
+
+
 class WordIds:
     """Token ids of texts, tokenizing each distinct word once.
 
     Valid for tokenizers that never join characters over white space and ignore the case of
-    ASCII letters.
+    ASCII letters. Words of Latin letters, with or without punctuation behind them, go straight
+    to the tokenizer's model if that gives the same ids for a few of them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        trial = ["a", "unbelievable", "straße", "ñandú,", "déjà", "ǆor!?", "end."]
+        self.direct = self._words(trial) == self._whole(trial)
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        ids, others = {}, []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            if letters.isalpha() and max(letters) < "\u0250" and letters.lower() == letters:
+                marks = word[len(letters) :]
+                if marks not in self.marks:
+                    (self.marks[marks],) = self._whole([marks])
+                pieces = self.tokenizer.model.tokenize(letters.encode().decode("latin-1").translate(_BYTE_NAMES))
+                ids[word] = b"".join([p.id.to_bytes(4, "little") for p in pieces]) + self.marks[marks]
+            else:
+                others.append(word)
+        ids.update(zip(others, self._whole(others)))
+        return [ids[word] for word in words]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
@@ -49,8 +77,8 @@ class WordIds:
         known = self.known
         for start in range(0, len(new), 5000):
             part = new[start : start + 5000]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, encoded))
+            words = [word.decode() for word in part]
+            known.update(zip(part, self._words(words) if self.direct else self._whole(words)))
         ids = [b"".join([known[word] for word in words]) for words in split]
         for word in new:
             if len(word) > CACHED_BYTES:
@@ -82,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
         )
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema, 1000)
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema, 500)
 
 
 @dataclass

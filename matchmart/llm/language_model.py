@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from matchmart.llm import gru
-from matchmart.llm.common import stored, utf8
+from matchmart.llm.common import hashed_sample, stored, utf8
 
 END = b""
 #: Word classes of ``CLASS`` words each, and classes for all other words.
@@ -79,9 +80,17 @@ class CorpusCounts:
 
     @classmethod
     def collect(cls, counted: DataFrame, size: int) -> CorpusCounts:
-        """Only the ``size`` most frequent tokens and one row per class reach the driver."""
-        rows = counted.orderBy(F.desc("count"), "token").limit(size).collect()
-        frequent = {bytes(row["token"]): place for place, row in enumerate(rows)}
+        """Only the most frequent tokens, at most ``size``, and one row per class reach the driver.
+
+        Equal counts stay together: the lowest count that fits is found from the number of
+        tokens with each count.
+        """
+        equal = counted.groupBy("count").agg(F.count("*").alias("tokens"))
+        above = F.sum("tokens").over(Window.orderBy(F.desc("count")))
+        least = equal.withColumn("above", above).where(F.col("above") <= size).agg(F.min("count")).first()[0]
+        frequent = counted.where(F.col("count") >= least if least else F.lit(False)).toArrow()
+        rows = sorted(frequent.to_pylist(), key=lambda row: (-row["count"], row["token"]))
+        frequent = {row["token"]: place for place, row in enumerate(rows)}
         counts = np.array([row["count"] for row in rows], np.int64)
         classes = counted.groupBy("rare_class").agg(F.sum("count").alias("total"), F.count("*").alias("distinct")).collect()
         shares = np.full(RARE, 0.5)
@@ -237,8 +246,8 @@ def train(corpus: CorpusCounts, texts: list[bytes], epochs: int = 2, batch: int
 
 def sample_texts(docs: DataFrame, max_texts: int, max_characters: int) -> list[bytes]:
     """At most ``max_texts`` texts chosen by a hash, each cut after ``max_characters``."""
-    rows = docs.where("text is not null").select(F.substring("text", 1, max_characters).alias("text"), F.xxhash64("text").alias("hash"))
-    return [row["text"].encode() for row in rows.orderBy("hash", "text").limit(max_texts).collect()]
+    rows = hashed_sample(docs.where("text is not null"), max_texts).select(F.substring("text", 1, max_characters))
+    return [row[0].encode() for row in rows.limit(max_texts).collect()]
 
 
 def score_documents(
@@ -256,8 +265,8 @@ def score_documents(
     model. Counts cover all of ``training``; the network's weights are fitted on a sample of
     at most ``max_texts`` texts. The counts of the ``frequent`` most frequent tokens go to
     every task; all others are joined, so the vocabulary may grow without bound. NULL and
-    empty texts are an end alone. Without training texts nothing is known, and every token
-    gets an equal share.
+    empty texts are an end alone. Without training texts nothing is known and ``base_score``
+    is 0.
     """
     counted = count_tokens(spark, training)
     model = train(CorpusCounts.collect(counted, frequent), sample_texts(training, max_texts, max_characters))

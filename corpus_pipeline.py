@@ -37,7 +37,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace keys, tokens and passwords by a placeholder."""
-    scanner = secret_scan.train_scanner(docs.select("text", F.col("source").alias("path")))
+    scanner = secret_scan.train_scanner(docs.select("doc_id", "text", F.col("source").alias("path")))
     return _recounted(secret_scan.redact_secrets(spark, docs, scanner, path="source"))
 
 

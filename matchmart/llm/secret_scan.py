@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm.common import map_slices
+from matchmart.llm.common import hashed_sample, map_slices
 
 #: Anything that could be a key, a token or a password: long runs without white space.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}")
@@ -174,9 +174,7 @@ class Scanner:
 
 
 def labelled_findings(docs: DataFrame, max_docs: int) -> DataFrame:
-    """Findings with rule labels from about ``max_docs`` documents chosen by a hash of their text."""
-    share = min(1.0, max_docs / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    """Findings with rule labels from about ``max_docs`` documents chosen by a hash."""
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [
@@ -188,7 +186,7 @@ def labelled_findings(docs: DataFrame, max_docs: int) -> DataFrame:
         columns = zip(*rows) if rows else [[]] * 6
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*Finding._fields, "secret"])
 
-    return map_slices(chosen, label, "start long, value string, before string, after string, path string, secret boolean")
+    return map_slices(hashed_sample(docs, max_docs), label, "start long, value string, before string, after string, path string, secret boolean")
 
 
 def train_scanner(docs: DataFrame, max_docs: int = 20_000, max_findings: int = 20_000) -> Scanner:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from matchmart.llm.common import map_slices, stored, utf8
 
@@ -141,8 +142,11 @@ def _cut_segments(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = []
     for row, doc_id, text, runs in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id")), utf8(batch, "text"), batch.column("runs").to_pylist()):
         for run in runs:
-            rows.append((run["key"], row, doc_id, run["start"], text[run["start"] : run["start"] + run["windows"] + LENGTH - 1]))
-    return _batch(rows, ["key", "row", "doc_id", "start", "segment"], [*[pa.int64()] * 4, pa.binary()])
+            segment = text[run["start"] : run["start"] + run["windows"] + LENGTH - 1]
+            digest = hashlib.blake2b(segment, digest_size=16).digest()
+            rows.append((run["key"], row, doc_id, run["start"], len(segment), digest, segment))
+    names = ["key", "row", "doc_id", "start", "size", "digest", "segment"]
+    return _batch(rows, names, [*[pa.int64()] * 5, pa.binary(), pa.binary()])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,22 +201,31 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest. NULL texts are empty. Equal rows are one document and are treated alike.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    runs = stored(spark, map_slices(docs.select("row", "text"), _find_runs, "row long, key long, start long, windows long", 500), "window-runs")
-    again = runs.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
-    wanted = runs.join(again, "key").groupBy("row").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
-    cut = "key long, row long, doc_id long, start long, segment binary"
-    segments = map_slices(docs.join(wanted, "row"), _cut_segments, cut, 500).withColumn("digest", F.unhex(F.md5("segment")))
-    segments = stored(spark, segments, "repeated-segments")
-    place = F.struct("doc_id", "start", "row")
-    distinct = segments.groupBy("key", "digest").agg(F.min(place).alias("first"), F.any_value("segment").alias("segment"))
-    distinct = stored(spark, distinct, "distinct-segments")
+    runs = map_slices(docs.select("row", "text"), _find_runs, "row long, key long, start long, windows long", 500)
+    # A key occurs again if the row before or after it has the same one; no rows are gathered.
+    same = Window.partitionBy("key").orderBy("row", "start")
+    again = runs.withColumns({"before": F.lag("row").over(same), "after": F.lead("row").over(same)}).where("before is not null or after is not null")
+    wanted = again.groupBy("row").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
+    cut = "key long, row long, doc_id long, start long, size long, digest binary, segment binary"
+    segments = stored(spark, map_slices(docs.join(wanted, "row"), _cut_segments, cut, 500), "repeated-segments")
+    places = segments.select("key", "digest", "size", F.struct("doc_id", "start", "row").alias("place"))
+    firsts = places.groupBy("key", "digest").agg(F.min("place").alias("first"))
     copies = (
-        segments.select("key", "digest", "doc_id", "start", "row", F.octet_length("segment").cast("long").alias("size"))
-        .join(distinct.select("key", "digest", "first"), ["key", "digest"])
-        .where(~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.start") == F.col("start"))))
-        .select("row", "start", "size")
+        places.join(firsts, ["key", "digest"])
+        .where(~(F.col("first.doc_id").eqNullSafe(F.col("place.doc_id")) & (F.col("first.start") == F.col("place.start"))))
+        .select("place.row", "place.start", "size")
+    )
+    # Text is compared only where a key has different segments, one of each.
+    unlike = firsts.groupBy("key").agg(F.count("*").alias("segments")).where("segments > 1").select("key")
+    compared = firsts.join(unlike, "key").select("key", "first.row", "first.start")
+    by_key = (
+        segments.select("key", "row", "doc_id", "start", "segment")
+        .join(compared, ["key", "row", "start"])
+        .dropDuplicates(["key", "row", "start"])
+        .select("key", F.struct("doc_id", "start", "row").alias("first"), "segment")
+        .repartition("key")
+        .sortWithinPartitions("key")
     )
-    by_key = distinct.select("key", "first", "segment").repartition("key").sortWithinPartitions("key")
     spans = copies.unionByName(by_key.mapInArrow(_compare, _SPAN))
     removed = spans.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

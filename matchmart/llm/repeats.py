@@ -1,8 +1,10 @@
 """Removal of byte passages that occur earlier in the corpus.
 
 Each window of ``LENGTH`` bytes is filed under the smallest hash among the short grams inside
-it, so equal windows meet under one key, and only keys that occur again need their text. The
-windows of one key are compared by merging Burrows-Wheeler transforms: the interleaving of two
+it, so equal windows meet under one key. Neighbouring windows with one key form a segment.
+Segments with the same key and the same hash are copies, known without their text; only where
+a key has different segments is one of each fetched. Those are compared by merging
+Burrows-Wheeler transforms: the interleaving of two
 sorted shards is refined one character at a time until rows that still share a class have
 ``LENGTH`` characters in common, without sorting the shards' suffixes together.
 """
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchmart.llm.common import map_slices, stored, utf8
+from matchmart.llm.common import map_slices, utf8
 
 LENGTH = 100
 GRAM = 24
 #: Window starts handled at once; a place within them fits the hashes' low bits.
-_STRETCH = 1 << 22
+_STRETCH = 1 << 20
 _PLACE = np.uint64((1 << 23) - 1)
+#: Base of the segments' polynomial hash, modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
 #: Text of whole keys compared at once.
 _CHUNK = 1 << 21
 
@@ -32,16 +37,31 @@ _CHUNK = 1 << 21
 def _hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of every gram of the text."""
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    count, hashes = len(text) - GRAM + 1, np.uint64(0)
+    count, hashes = len(text) - GRAM + 1, np.uint64(1)
     for start in range(0, GRAM, 8):
-        hashes = (hashes ^ words[start : start + count]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ words[start : start + count]) * np.uint64(_BASE)
         hashes ^= hashes >> np.uint64(32)
     return hashes
 
 
-def window_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all windows, as runs of neighbours with one key: (key, first start, windows)."""
-    found = [(np.zeros(0, np.int64),) * 3]
+@cache
+def _powers(base: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64 for every place of a stretch."""
+    powers = np.full(_STRETCH + LENGTH, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def _segment_hashes(grams: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Hash of each segment of ``windows`` windows, from the hashes of the grams inside it."""
+    sums = np.zeros(len(grams) + 1, np.uint64)
+    np.cumsum(grams * _powers(_BASE)[: len(grams)], out=sums[1:])
+    return (sums[starts + windows + LENGTH - GRAM] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64))[starts]
+
+
+def window_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows as runs of neighbours with one key: (key, segment's hash, first start, windows)."""
+    found = [(np.zeros(0, np.int64),) * 4]
     for start in range(0, len(text) - LENGTH + 1, _STRETCH):
         part = text[start : start + _STRETCH + LENGTH - 1]
         hashes = _hashes(part)
@@ -54,7 +74,9 @@ def window_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:windows], least[grams - span :][:windows])
         places = (least & _PLACE).astype(np.int64)
         first = np.flatnonzero(np.diff(places, prepend=-1))
-        found.append((hashes[places[first]].view(np.int64), first + start, np.diff(first, append=windows)))
+        sizes = np.diff(first, append=windows)
+        segments = _segment_hashes(hashes, first, sizes)
+        found.append((hashes[places[first]].view(np.int64), segments.view(np.int64), first + start, sizes))
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
@@ -132,49 +154,45 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 def _find_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     found = [window_runs(text) for text in utf8(batch, "text")]
-    keys, starts, windows = (np.concatenate(parts) for parts in zip(*found))
-    owners = np.repeat(np.arange(len(found)), [len(own[0]) for own in found])
-    columns = [batch.column("row").take(pa.array(owners)), pa.array(keys), pa.array(starts), pa.array(windows)]
-    return pa.RecordBatch.from_arrays(columns, ["row", "key", "start", "windows"])
+    owners = pa.array(np.repeat(np.arange(len(found)), [len(own[0]) for own in found]))
+    columns = [batch.column(name).take(owners) for name in ("doc_id", "row")]
+    columns += [pa.array(np.concatenate(parts)) for parts in zip(*found)]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "key", "hash", "start", "windows"])
 
 
 def _cut_segments(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows = []
-    for row, doc_id, text, runs in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id")), utf8(batch, "text"), batch.column("runs").to_pylist()):
-        for run in runs:
-            segment = text[run["start"] : run["start"] + run["windows"] + LENGTH - 1]
-            digest = hashlib.blake2b(segment, digest_size=16).digest()
-            rows.append((run["key"], row, doc_id, run["start"], len(segment), digest, segment))
-    names = ["key", "row", "doc_id", "start", "size", "digest", "segment"]
-    return _batch(rows, names, [*[pa.int64()] * 5, pa.binary(), pa.binary()])
+    rows = [
+        (run["key"], doc_id, run["start"], row, text[run["start"] : run["start"] + run["windows"] + LENGTH - 1])
+        for doc_id, row, runs, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "runs")), utf8(batch, "text"))
+        for run in runs
+    ]
+    return _batch(rows, ["key", "doc_id", "start", "row", "segment"], [*[pa.int64()] * 4, pa.binary()])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the distinct segments of each key, a chunk of whole keys at a time."""
-
-    def compared(rows: list[dict]) -> pa.RecordBatch:
-        first = [row["first"] for row in rows]
-        docs = np.array([-(2**63) if place["doc_id"] is None else place["doc_id"] for place in first])
-        starts = np.array([place["start"] for place in first])
-        found = repeated_windows([row["segment"] for row in rows], docs, starts)
-        spans = [(first[own]["row"], first[own]["start"] + a, b - a + LENGTH - 1) for own, a, b in found]
+    """Compare the segments of each key, a chunk of whole keys at a time."""
+
+    def compared(places: list[tuple], segments: list[bytes]) -> pa.RecordBatch:
+        docs = np.array([-(2**63) if doc_id is None else doc_id for _, doc_id, _, _ in places])
+        starts = np.array([start for _, _, start, _ in places])
+        found = repeated_windows(segments, docs, starts)
+        spans = [(places[own][3], places[own][2] + a, b - a + LENGTH - 1) for own, a, b in found]
         return _batch(spans, ["row", "start", "size"], [pa.int64()] * 3)
 
-    chunk, group, size = [], [], 0
+    places, segments, size = [], [], 0
     for batch in batches:
-        for row in batch.to_pylist():
-            if group and group[0]["key"] != row["key"]:
-                if len(group) > 1:
-                    chunk += group
-                    size += sum(len(own["segment"]) for own in group)
-                group = []
-                if size > _CHUNK:
-                    yield compared(chunk)
-                    chunk, size = [], 0
-            group.append(row)
-    chunk += group if len(group) > 1 else []
-    if chunk:
-        yield compared(chunk)
+        columns = [batch.column(name).to_pylist() for name in ("key", "doc_id", "start", "row", "segment")]
+        for *place, segment in zip(*columns):
+            if places and place == places[-1]:
+                continue  # the same document in two equal rows
+            if size > _CHUNK and place[0] != places[-1][0]:
+                yield compared(places, segments)
+                places, segments, size = [], [], 0
+            places.append(place)
+            segments.append(segment)
+            size += len(segment)
+    if places:
+        yield compared(places, segments)
 
 
 def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -201,31 +219,26 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest. NULL texts are empty. Equal rows are one document and are treated alike.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    runs = map_slices(docs.select("row", "text"), _find_runs, "row long, key long, start long, windows long", 500)
-    # A key occurs again if the row before or after it has the same one; no rows are gathered.
-    same = Window.partitionBy("key").orderBy("row", "start")
-    again = runs.withColumns({"before": F.lag("row").over(same), "after": F.lead("row").over(same)}).where("before is not null or after is not null")
-    wanted = again.groupBy("row").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
-    cut = "key long, row long, doc_id long, start long, size long, digest binary, segment binary"
-    segments = stored(spark, map_slices(docs.join(wanted, "row"), _cut_segments, cut, 500), "repeated-segments")
-    places = segments.select("key", "digest", "size", F.struct("doc_id", "start", "row").alias("place"))
-    firsts = places.groupBy("key", "digest").agg(F.min("place").alias("first"))
-    copies = (
-        places.join(firsts, ["key", "digest"])
-        .where(~(F.col("first.doc_id").eqNullSafe(F.col("place.doc_id")) & (F.col("first.start") == F.col("place.start"))))
-        .select("place.row", "place.start", "size")
-    )
-    # Text is compared only where a key has different segments, one of each.
-    unlike = firsts.groupBy("key").agg(F.count("*").alias("segments")).where("segments > 1").select("key")
-    compared = firsts.join(unlike, "key").select("key", "first.row", "first.start")
-    by_key = (
-        segments.select("key", "row", "doc_id", "start", "segment")
-        .join(compared, ["key", "row", "start"])
-        .dropDuplicates(["key", "row", "start"])
-        .select("key", F.struct("doc_id", "start", "row").alias("first"), "segment")
+    schema = "doc_id long, row long, key long, hash long, start long, windows long"
+    alike = Window.partitionBy("key", "hash").orderBy("doc_id", "start")
+    place = F.struct("doc_id", "start")
+    # Partitioned by key alone, so that the second window needs no shuffle of its own.
+    runs = (
+        map_slices(docs, _find_runs, schema, 500)
         .repartition("key")
-        .sortWithinPartitions("key")
+        .withColumns({"number": F.row_number().over(alike), "first": F.first(place).over(alike)})
+    )
+    copies = runs.where(~F.col("first").eqNullSafe(place)).select("row", "start", (F.col("windows") + LENGTH - 1).alias("size"))
+    other = Window.partitionBy("key").orderBy("hash")
+    unlike = (
+        runs.where("number = 1")
+        .withColumns({"before": F.lag("hash").over(other), "after": F.lead("hash").over(other)})
+        .where("before is not null or after is not null")
     )
+    wanted = unlike.groupBy("row").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
+    cut = "key long, doc_id long, start long, row long, segment binary"
+    segments = map_slices(docs.join(wanted, "row"), _cut_segments, cut, 500)
+    by_key = segments.repartition("key").sortWithinPartitions("key", "doc_id", "start", "row")
     spans = copies.unionByName(by_key.mapInArrow(_compare, _SPAN))
     removed = spans.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

@@ -66,7 +66,7 @@ def test_many_random_near_copies(spark):
 
 def test_runs_cover_each_window_once():
     text = words(11, 300).encode()
-    _, starts, sizes = window_runs(text)
+    _, _, starts, sizes = window_runs(text)
     assert starts[0] == 0 and list(starts[1:]) == list((starts + sizes)[:-1])
     assert starts[-1] + sizes[-1] == len(text) - LENGTH + 1
 

@@ -30,8 +30,8 @@ _STRETCH = 1 << 20
 _PLACE = np.uint64((1 << 23) - 1)
 #: Base of the segments' polynomial hash, modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-#: Text of whole keys compared at once.
-_CHUNK = 1 << 21
+#: Text of whole keys compared at once; small enough for the processor's caches.
+_CHUNK = 1 << 16
 
 
 def _hashes(text: bytes) -> np.ndarray:

@@ -12,8 +12,9 @@ sorted shards is refined one character at a time until rows that still share a c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ _PLACE = np.uint64((1 << 23) - 1)
 _BASE = 0x9E3779B97F4A7C15
 #: Text of whole keys compared at once; small enough for the processor's caches.
 _CHUNK = 1 << 16
+#: Text of whole keys searched at once for segments worth comparing.
+_READ = 1 << 20
+#: What a window holds at least on one side of a gram inside it.
+_REACH = (LENGTH - GRAM) // 2
 
 
 def _hashes(text: bytes) -> np.ndarray:
@@ -169,30 +174,55 @@ def _cut_segments(batch: pa.RecordBatch) -> pa.RecordBatch:
     return _batch(rows, ["key", "doc_id", "start", "row", "segment"], [*[pa.int64()] * 4, pa.binary()])
 
 
+def _may_repeat(keys: np.ndarray, segments: list[bytes]) -> np.ndarray:
+    """Which segments could hold a window of another one with the same key.
+
+    All windows of a segment hold the gram that gave the key, and reach at least ``_REACH``
+    bytes beyond it on one side. Segments that share neither side with another are out.
+    """
+    sizes = np.array([len(segment) for segment in segments])
+    ends, hashes = np.cumsum(sizes), _hashes(b"".join(segments))
+    places = np.flatnonzero(hashes == np.repeat(keys, sizes)[: len(hashes)])
+    grams = places[np.searchsorted(places, ends - LENGTH)]
+    shared = np.zeros(len(segments), bool)
+    for reach, fits in ((-_REACH, grams - _REACH >= ends - sizes), (_REACH, grams + GRAM + _REACH <= ends)):
+        rows = np.flatnonzero(fits)
+        sides = (hashes[grams[rows] + reach // 2] * np.uint64(_BASE) + hashes[grams[rows] + reach]) ^ keys[rows]
+        _, groups, counts = np.unique(sides, return_inverse=True, return_counts=True)
+        shared[rows] |= counts[groups] > 1
+    return shared
+
+
+def _whole_keys(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """Group rows sorted by key into lists of whole keys with about ``size`` bytes of segments."""
+    part, held = [], 0
+    for row in rows:
+        if held > size and row[0] != part[-1][0]:
+            yield part
+            part, held = [], 0
+        part.append(row)
+        held += len(row[-1])
+    if part:
+        yield part
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the segments of each key, a chunk of whole keys at a time."""
-
-    def compared(places: list[tuple], segments: list[bytes]) -> pa.RecordBatch:
-        docs = np.array([-(2**63) if doc_id is None else doc_id for _, doc_id, _, _ in places])
-        starts = np.array([start for _, _, start, _ in places])
-        found = repeated_windows(segments, docs, starts)
-        spans = [(places[own][3], places[own][2] + a, b - a + LENGTH - 1) for own, a, b in found]
-        return _batch(spans, ["row", "start", "size"], [pa.int64()] * 3)
-
-    places, segments, size = [], [], 0
-    for batch in batches:
-        columns = [batch.column(name).to_pylist() for name in ("key", "doc_id", "start", "row", "segment")]
-        for *place, segment in zip(*columns):
-            if places and place == places[-1]:
-                continue  # the same document in two equal rows
-            if size > _CHUNK and place[0] != places[-1][0]:
-                yield compared(places, segments)
-                places, segments, size = [], [], 0
-            places.append(place)
-            segments.append(segment)
-            size += len(segment)
-    if places:
-        yield compared(places, segments)
+    names = ["key", "doc_id", "start", "row", "segment"]
+    rows = (row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in names)))
+    once = (row for row, _ in groupby(rows))  # the same document in two equal rows
+
+    def likely() -> Iterator[tuple]:
+        for part in _whole_keys(once, _READ):
+            keys = np.array([row[0] for row in part]).view(np.uint64)
+            yield from compress(part, _may_repeat(keys, [row[-1] for row in part]))
+
+    for part in _whole_keys(likely(), _CHUNK):
+        _, docs, starts, owners, segments = zip(*part)
+        ordered = np.array([-(2**63) if doc_id is None else doc_id for doc_id in docs])
+        found = repeated_windows(list(segments), ordered, np.array(starts))
+        spans = [(owners[own], starts[own] + a, b - a + LENGTH - 1) for own, a, b in found]
+        yield _batch(spans, ["row", "start", "size"], [pa.int64()] * 3)
 
 
 def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -18,6 +18,7 @@ from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -158,11 +159,25 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 
 def _find_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs of all texts; those that already start earlier in the same batch are marked ``known``.
+
+    A passage that very many documents share so leaves one run a batch under its key. Known
+    runs get keys of their own, which spread them over the tasks.
+    """
+    batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending")], null_placement="at_start"))
     found = [window_runs(text) for text in utf8(batch, "text")]
-    owners = pa.array(np.repeat(np.arange(len(found)), [len(own[0]) for own in found]))
-    columns = [batch.column(name).take(owners) for name in ("doc_id", "row")]
-    columns += [pa.array(np.concatenate(parts)) for parts in zip(*found)]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "key", "hash", "start", "windows"])
+    owners = np.repeat(np.arange(len(found)), [len(own[0]) for own in found])
+    docs, rows = (batch.column(name).take(pa.array(owners)) for name in ("doc_id", "row"))
+    keys, hashes, starts, windows = (np.concatenate(parts) for parts in zip(*found))
+    order = np.argsort(hashes, kind="stable")
+    leads = (np.diff(hashes[order], prepend=0) != 0) | (np.diff(keys[order], prepend=0) != 0)
+    lead = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    ids = docs.fill_null(-(2**63)).to_numpy()
+    known = np.zeros(len(order), bool)
+    known[order] = (ids[order] != ids[lead]) | (starts[order] != starts[lead])
+    keys = np.where(known, rows.to_numpy() + starts, keys)
+    columns = [docs, rows, *map(pa.array, (keys, hashes, starts, windows, known))]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "key", "hash", "start", "windows", "known"])
 
 
 def _cut_segments(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -249,7 +264,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest. NULL texts are empty. Equal rows are one document and are treated alike.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    schema = "doc_id long, row long, key long, hash long, start long, windows long"
+    schema = "doc_id long, row long, key long, hash long, start long, windows long, known boolean"
     alike = Window.partitionBy("key", "hash").orderBy("doc_id", "start")
     place = F.struct("doc_id", "start")
     # Partitioned by key alone, so that the second window needs no shuffle of its own.
@@ -258,10 +273,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .repartition("key")
         .withColumns({"number": F.row_number().over(alike), "first": F.first(place).over(alike)})
     )
-    copies = runs.where(~F.col("first").eqNullSafe(place)).select("row", "start", (F.col("windows") + LENGTH - 1).alias("size"))
+    copies = runs.where(F.col("known") | ~F.col("first").eqNullSafe(place)).select("row", "start", (F.col("windows") + LENGTH - 1).alias("size"))
     other = Window.partitionBy("key").orderBy("hash")
     unlike = (
-        runs.where("number = 1")
+        runs.where("number = 1 and not known")
         .withColumns({"before": F.lag("hash").over(other), "after": F.lead("hash").over(other)})
         .where("before is not null or after is not null")
     )

@@ -7,6 +7,7 @@ longest first. Documents then take the planned slots by their rank within their
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from dataclasses import dataclass
 from functools import cache
@@ -54,16 +55,23 @@ class WordIds:
 
     def _words(self, words: list[str]) -> list[bytes]:
         ids, others = {}, []
+        tokenize = self.tokenizer.model.tokenize
         for word in words:
             letters = word.rstrip(_MARKS)
-            if letters.isalpha() and max(letters) < "\u0250" and letters.lower() == letters:
-                marks = word[len(letters) :]
-                if marks not in self.marks:
-                    (self.marks[marks],) = self._whole([marks])
-                pieces = self.tokenizer.model.tokenize(letters.encode().decode("latin-1").translate(_BYTE_NAMES))
-                ids[word] = b"".join([p.id.to_bytes(4, "little") for p in pieces]) + self.marks[marks]
+            if not letters.isalpha():
+                others.append(word)
+                continue
+            if letters.isascii():
+                named = letters
+            elif max(letters) < "\u0250" and letters.lower() == letters:
+                named = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
             else:
                 others.append(word)
+                continue
+            marks = word[len(letters) :]
+            if marks not in self.marks:
+                (self.marks[marks],) = self._whole([marks])
+            ids[word] = array("I", [piece.id for piece in tokenize(named)]).tobytes() + self.marks[marks]
         ids.update(zip(others, self._whole(others)))
         return [ids[word] for word in words]
 

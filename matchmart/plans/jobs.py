@@ -409,6 +409,10 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_row_counts({**etl_tables, **mart_tables})
 
 
+def check_row_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_row_bounds({**etl_star(spark, root).tables(), **mart_star(spark, root).tables()})
+
+
 def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_outcomes(etl_names_view(spark, root, with_ids=True))
 

@@ -97,6 +97,20 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts).withColumn("passes", F.col("row_count") > 0)
 
 
+#: Least and greatest row count expected of a star table; None where there is no greatest.
+ROW_BOUNDS = {"match": (964, 964), "fct_match": (900, None), "dim_edition": (22, 22)}
+
+
+def check_row_bounds(tables: Mapping[str, DataFrame], bounds: Mapping[str, tuple[int, int | None]] = ROW_BOUNDS) -> DataFrame:
+    """Tables whose row count lies outside its bounds; a table without bounds needs one row."""
+    parts = []
+    for name, df in tables.items():
+        least, most = bounds.get(name, (1, None))
+        limits = F.lit(least).cast("bigint").alias("min_rows"), F.lit(most).cast("bigint").alias("max_rows")
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count", *limits))
+    return _union_all(parts).where("row_count < min_rows or row_count > max_rows")
+
+
 # --- checks on the etl star --------------------------------------------------------------
 
 

@@ -176,3 +176,9 @@ def test_stadium_scope_rules(spark):
     city = spark.createDataFrame([(1, "Montevideo"), (2, "Other")], "id_city bigint, city_name string")
     out = sorted(tuple(r) for r in quality.check_stadium_scope(stadium, city, "Montevideo", "1930").collect())
     assert out == [("duplicate_unknown", "UNKNOWN_1930-X"), ("missing_token", "Pocitos")]
+
+
+def test_row_bounds_report_tables_outside_them(spark):
+    tables = {"few": spark.range(2), "many": spark.range(5), "exact": spark.range(3), "empty": spark.range(0), "free": spark.range(1)}
+    found = quality.check_row_bounds(tables, {"few": (3, None), "many": (1, 4), "exact": (3, 3)})
+    assert {tuple(row) for row in found.collect()} == {("few", 2, 3, None), ("many", 5, 1, 4), ("empty", 0, 1, None)}

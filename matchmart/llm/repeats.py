@@ -7,6 +7,8 @@ a key has different segments is one of each fetched. Those are compared by mergi
 Burrows-Wheeler transforms: the interleaving of two
 sorted shards is refined one character at a time until rows that still share a class have
 ``LENGTH`` characters in common, without sorting the shards' suffixes together.
+Keys with more text than a task should hold are cut into single windows, which meet under
+their own hashes in any number of tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import compress, groupby
+from itertools import batched, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ _CHUNK = 1 << 16
 _READ = 1 << 20
 #: What a window holds at least on one side of a gram inside it.
 _REACH = (LENGTH - GRAM) // 2
+#: Key of windows already known to start earlier; their hashes only spread them over the tasks.
+_KNOWN = -(2**63)
 
 
 def _hashes(text: bytes) -> np.ndarray:
@@ -158,6 +162,16 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
+def _known(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which places, ordered by document and start, hold a copy of an earlier one: same key and hash."""
+    order = np.argsort(hashes, kind="stable")
+    leads = (np.diff(hashes[order], prepend=0) != 0) | (np.diff(keys[order], prepend=0) != 0)
+    lead = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    known = np.zeros(len(order), bool)
+    known[order] = (docs[order] != docs[lead]) | (starts[order] != starts[lead])
+    return known
+
+
 def _find_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Runs of all texts; those that already start earlier in the same batch are marked ``known``.
 
@@ -169,24 +183,49 @@ def _find_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(found)), [len(own[0]) for own in found])
     docs, rows = (batch.column(name).take(pa.array(owners)) for name in ("doc_id", "row"))
     keys, hashes, starts, windows = (np.concatenate(parts) for parts in zip(*found))
-    order = np.argsort(hashes, kind="stable")
-    leads = (np.diff(hashes[order], prepend=0) != 0) | (np.diff(keys[order], prepend=0) != 0)
-    lead = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
-    ids = docs.fill_null(-(2**63)).to_numpy()
-    known = np.zeros(len(order), bool)
-    known[order] = (ids[order] != ids[lead]) | (starts[order] != starts[lead])
+    known = _known(docs.fill_null(-(2**63)).to_numpy(), starts, keys, hashes)
     keys = np.where(known, rows.to_numpy() + starts, keys)
     columns = [docs, rows, *map(pa.array, (keys, hashes, starts, windows, known))]
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "key", "hash", "start", "windows", "known"])
 
 
+def _cut_windows(runs: list[tuple]) -> Iterator[tuple]:
+    """Single windows of (key, document, start, row, segment); copies within ``runs`` as known ranges."""
+    runs = sorted(runs, key=lambda run: (run[1] is not None, run[1] or 0, run[2]))
+    keys, docs, starts, rows, segments = zip(*runs)
+    sizes = np.array([len(segment) - LENGTH + 1 for segment in segments])
+    inside = [np.arange(size) for size in sizes]
+    hashes = [_segment_hashes(_hashes(segment), own, np.ones_like(own)) for segment, own in zip(segments, inside)]
+    ordered = [-(2**63) if doc_id is None else doc_id for doc_id in docs]
+    keys, ordered, firsts, rows = (np.repeat(np.array(column, np.int64), sizes) for column in (keys, ordered, starts, rows))
+    owners, starts, hashes = np.repeat(np.arange(len(runs)), sizes), firsts + np.concatenate(inside), np.concatenate(hashes).view(np.int64)
+    known = _known(ordered, starts, keys, hashes)
+    for i in np.flatnonzero(~known).tolist():
+        yield int(keys[i]), int(hashes[i]), docs[owners[i]], int(starts[i]), int(rows[i]), 1, None
+    places = np.flatnonzero(known)
+    breaks = (np.diff(places) != 1) | (np.diff(owners[places]) != 0)
+    for part in np.split(places, np.flatnonzero(breaks) + 1):
+        if len(part):
+            yield _KNOWN, int(hashes[part[0]] ^ rows[part[0]]), docs[owners[part[0]]], int(starts[part[0]]), int(rows[part[0]]), len(part), None
+
+
+_SEGMENT = "key long, hash long, doc_id long, start long, row long, windows long, segment binary"
+
+
 def _cut_segments(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows = [
-        (run["key"], doc_id, run["start"], row, text[run["start"] : run["start"] + run["windows"] + LENGTH - 1])
-        for doc_id, row, runs, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "runs")), utf8(batch, "text"))
-        for run in runs
-    ]
-    return _batch(rows, ["key", "doc_id", "start", "row", "segment"], [*[pa.int64()] * 4, pa.binary()])
+    """The text of each wanted run, or its single windows where the key is large."""
+    rows, large = [], []
+    for doc_id, row, runs, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "runs")), utf8(batch, "text")):
+        for run in runs:
+            key, start, windows = run["key"], run["start"], run["windows"]
+            segment = text[start : start + windows + LENGTH - 1]
+            if run["large"]:
+                large.append((key, doc_id, start, row, segment))
+            else:
+                rows.append((key, None, doc_id, start, row, windows, segment))
+    if large:
+        rows.extend(_cut_windows(large))
+    return _batch(rows, [field.split()[0] for field in _SEGMENT.split(", ")], [*[pa.int64()] * 6, pa.binary()])
 
 
 def _may_repeat(keys: np.ndarray, segments: list[bytes]) -> np.ndarray:
@@ -221,23 +260,38 @@ def _whole_keys(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
         yield part
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the segments of each key, a chunk of whole keys at a time."""
-    names = ["key", "doc_id", "start", "row", "segment"]
-    rows = (row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in names)))
-    once = (row for row, _ in groupby(rows))  # the same document in two equal rows
+def _later_windows(rows: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
+    """Spans of the windows, sorted by key, hash and place, that are known or not their hash's first."""
+    lead = None
+    for key, own, doc_id, start, row, windows, _ in rows:
+        if key != _KNOWN and (lead is None or lead[:2] != (key, own)):
+            lead = key, own, doc_id, start
+        elif key == _KNOWN or lead[2:] != (doc_id, start):
+            yield row, start, windows + LENGTH - 1
+
+
+def _compare_segments(rows: Iterable[tuple]) -> Iterator[list[tuple[int, int, int]]]:
+    """Spans that start earlier in another segment of the key, a chunk of whole keys at a time."""
 
     def likely() -> Iterator[tuple]:
-        for part in _whole_keys(once, _READ):
+        for part in _whole_keys(rows, _READ):
             keys = np.array([row[0] for row in part]).view(np.uint64)
             yield from compress(part, _may_repeat(keys, [row[-1] for row in part]))
 
     for part in _whole_keys(likely(), _CHUNK):
-        _, docs, starts, owners, segments = zip(*part)
+        _, _, docs, starts, owners, _, segments = zip(*part)
         ordered = np.array([-(2**63) if doc_id is None else doc_id for doc_id in docs])
         found = repeated_windows(list(segments), ordered, np.array(starts))
-        spans = [(owners[own], starts[own] + a, b - a + LENGTH - 1) for own, a, b in found]
-        yield _batch(spans, ["row", "start", "size"], [pa.int64()] * 3)
+        yield [(owners[own], starts[own] + a, b - a + LENGTH - 1) for own, a, b in found]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated spans among the segments and single windows of each key."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    once = (row for row, _ in groupby(rows))  # the same document in two equal rows
+    for single, part in groupby(once, lambda row: row[-1] is None):
+        for spans in batched(_later_windows(part), 50_000) if single else _compare_segments(part):
+            yield _batch(spans, ["row", "start", "size"], [pa.int64()] * 3)
 
 
 def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -255,13 +309,15 @@ def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
     return _batch(rows, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"], [*[pa.int64()] * 4, pa.string()])
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, largest: int = _READ) -> DataFrame:
     """Remove from every text each byte covered by a 100-byte string that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id`` (NULL is smallest) or before it in the
     same one; strings are judged on the input, and overlaps count. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` of the
-    rest. NULL texts are empty. Equal rows are one document and are treated alike.
+    rest. NULL texts are empty. Equal rows are one document and are treated alike. Keys with
+    more than ``largest`` bytes of different segments are compared window by window, so no
+    task holds their text.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
     schema = "doc_id long, row long, key long, hash long, start long, windows long, known boolean"
@@ -274,16 +330,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .withColumns({"number": F.row_number().over(alike), "first": F.first(place).over(alike)})
     )
     copies = runs.where(F.col("known") | ~F.col("first").eqNullSafe(place)).select("row", "start", (F.col("windows") + LENGTH - 1).alias("size"))
-    other = Window.partitionBy("key").orderBy("hash")
+    other = Window.partitionBy("key")
     unlike = (
         runs.where("number = 1 and not known")
-        .withColumns({"before": F.lag("hash").over(other), "after": F.lead("hash").over(other)})
-        .where("before is not null or after is not null")
+        .withColumns({"segments": F.count("*").over(other), "bytes": F.sum(F.col("windows") + LENGTH - 1).over(other)})
+        .where("segments > 1")
     )
-    wanted = unlike.groupBy("row").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
-    cut = "key long, doc_id long, start long, row long, segment binary"
-    segments = map_slices(docs.join(wanted, "row"), _cut_segments, cut, 500)
-    by_key = segments.repartition("key").sortWithinPartitions("key", "doc_id", "start", "row")
+    run = F.struct("key", "start", "windows", (F.col("bytes") > largest).alias("large"))
+    wanted = unlike.groupBy("row").agg(F.collect_set(run).alias("runs"))
+    segments = map_slices(docs.join(wanted, "row"), _cut_segments, _SEGMENT, 500)
+    by_key = segments.repartition("key", "hash").sortWithinPartitions("key", "hash", "doc_id", "start", "row")
     spans = copies.unionByName(by_key.mapInArrow(_compare, _SPAN))
     removed = spans.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

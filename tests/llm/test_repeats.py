@@ -5,6 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
+
+from matchmart.llm import repeats
 from matchmart.llm.repeats import LENGTH, remove_repeats, window_runs
 
 
@@ -53,17 +58,35 @@ def test_every_repeated_string_is_removed(spark):
     assert found == expected(docs)
 
 
-def test_many_random_near_copies(spark):
+@pytest.mark.parametrize("bounds", [{}, {"largest": 0}, {"largest": 2000}])
+def test_many_random_near_copies(spark, bounds):
     rng, docs = random.Random(7), []
     for i in range(60):
         text = list(words(rng.randint(0, 5), 60))
         for _ in range(rng.randint(0, 3)):
             text[rng.randrange(len(text))] = rng.choice("xyz")
         docs.append((i, "".join(text[rng.randint(0, 40) :])))
-    found = {r["doc_id"]: tuple(r)[1:] for r in remove_repeats(spark, spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    found = {r["doc_id"]: tuple(r)[1:] for r in remove_repeats(spark, spark.createDataFrame(docs, "doc_id long, text string"), **bounds).collect()}
     assert found == expected(docs)
 
 
+def test_no_task_holds_the_text_around_a_common_phrase(spark, monkeypatch):
+    compare = repeats._compare
+
+    def checked(batches):
+        table = pa.Table.from_batches(list(batches))
+        if table.num_rows:
+            sizes = table.select(["key"]).append_column("size", pc.binary_length(table["segment"])).group_by("key").aggregate([("size", "sum")])
+            assert (pc.max(sizes["size_sum"]).as_py() or 0) <= 1 << 20
+        yield from compare(iter(table.to_batches()))
+
+    monkeypatch.setattr(repeats, "_compare", checked)
+    rng = random.Random(5)
+    docs = [(i, f"{rng.randbytes(50).hex()} a phrase of eighty letters that a great many different documents have in common {rng.randbytes(50).hex()}") for i in range(16_000)]
+    found = remove_repeats(spark, spark.createDataFrame(docs, "doc_id long, text string"))
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_runs_cover_each_window_once():
     text = words(11, 300).encode()
     _, _, starts, sizes = window_runs(text)

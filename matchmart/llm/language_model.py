@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy, deepcopy
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -126,6 +127,18 @@ class LanguageModel:
             "words": draw(CLASSES, SIZE, CLASS),
             "word_bias": np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
         }
+        self.optimizer = gru.Adagrad(self.weights, 0.08)
+
+    def learner(self) -> LanguageModel:
+        """A model with the same counts and weights of its own."""
+        other = copy(self)
+        other.optimizer = deepcopy(self.optimizer)
+        other.weights = other.optimizer.values
+        return other
+
+    def arrays(self) -> list[np.ndarray]:
+        """All that learning changes."""
+        return [*self.weights.values(), *self.optimizer.sums.values()]
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, Counter]:
         """Symbols, places among the frequent tokens (-1 if none), and counts of the other tokens."""
@@ -161,7 +174,7 @@ class LanguageModel:
                     gradients["states"][rows] += error @ self.weights["words"][own].T
         return result
 
-    def learn(self, optimizer: gru.Adagrad, texts: list[np.ndarray]) -> None:
+    def learn(self, texts: list[np.ndarray]) -> None:
         """One pass over texts side by side; gradients stop at the borders of windows."""
         grid = _grid(texts)
         state = np.zeros((len(texts), SIZE), np.float32)
@@ -180,9 +193,9 @@ class LanguageModel:
 
             states, d_inputs, d_recurrent = gru.run_back(self.weights["inputs"][symbols], self.weights["recurrent"], state, wanted)
             state, scale = states[-1], np.float32(1 / len(texts))
-            optimizer.update_rows("inputs", symbols[filled], d_inputs[filled] * scale)
+            self.optimizer.update_rows("inputs", symbols[filled], d_inputs[filled] * scale)
             for name, gradient in {**gradients, "recurrent": d_recurrent}.items():
-                optimizer.update(name, gradient * scale)
+                self.optimizer.update(name, gradient * scale)
 
     def _end(self) -> int:
         place = self.corpus.frequent.get(END, -1)
@@ -233,43 +246,77 @@ def _log_softmax(logits: np.ndarray, wanted: np.ndarray, with_error: bool) -> tu
     return result, shares
 
 
-def train(corpus: CorpusCounts, texts: list[bytes], epochs: int = 2, batch: int = 64, seed: int = 0) -> LanguageModel:
-    """Fit the network on sample texts; the counts cover the whole corpus."""
-    model, rng = LanguageModel(corpus, seed), np.random.default_rng(seed)
-    optimizer = gru.Adagrad(model.weights, 0.08)
-    encoded = sorted((model.encode(tokens(text))[0] for text in texts), key=len)
-    for _ in range(epochs):
-        for start in rng.permutation(range(0, len(encoded), batch)):
-            model.learn(optimizer, encoded[start : start + batch])
-    return model
+def fit(spark: SparkSession, model: LanguageModel, docs: DataFrame, epochs: int = 1, batch: int = 64) -> LanguageModel:
+    """Fit the network on every whole text of ``docs``.
 
-
-def sample_texts(docs: DataFrame, max_texts: int, max_characters: int) -> list[bytes]:
-    """At most ``max_texts`` texts chosen by a hash, each cut after ``max_characters``."""
-    rows = hashed_sample(docs.where("text is not null"), max_texts).select(F.substring("text", 1, max_characters))
-    return [row[0].encode() for row in rows.limit(max_texts).collect()]
+    Each task learns from its own texts, starting with the weights of ``model``; the result
+    is the mean of their weights, by tokens. Sums are formed in a few tasks first, so the
+    driver receives equally much for any number of texts.
+    """
+    shared = spark.sparkContext.broadcast(model)
+    schema, means = "tokens long, weights binary", 16
+
+    def row(tokens: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([tokens], pa.int64()), pa.array([weights.tobytes()], pa.binary())], ["tokens", "weights"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng, seen = shared.value.learner(), np.random.default_rng(0), 0
+        for part in (b.slice(start, 4000) for b in batches for start in range(0, b.num_rows, 4000)):
+            texts = sorted(utf8(part, "text"), key=lambda text: (len(text), text))
+            encoded = sorted((own.encode(tokens(text))[0] for text in texts), key=len)
+            seen += sum(map(len, encoded))
+            for _ in range(epochs):
+                for start in rng.permutation(range(0, len(encoded), batch)):
+                    own.learn(encoded[start : start + batch])
+        if seen:
+            yield row(seen, np.concatenate([array.ravel() for array in own.arrays()]))
+
+    def mean(rows: Iterator[tuple[int, bytes]]) -> tuple[int, np.ndarray]:
+        seen, total = 0, np.zeros(1)
+        for count, weights in rows:
+            seen, total = seen + count, total + np.frombuffer(weights, np.float32) * float(count)
+        return seen, (total / max(1, seen)).astype(np.float32)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        return ((n.as_py(), weights.as_py()) for b in batches for n, weights in zip(b.column("tokens"), b.column("weights")))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, weights = mean(pairs(batches))
+        if seen:
+            yield row(seen, weights)
+
+    learned = docs.where("text is not null").select("text").mapInArrow(learn, schema)
+    seen, weights = mean((r["tokens"], bytes(r["weights"])) for r in learned.repartition(means).mapInArrow(merge, schema).collect())
+    result = model.learner()
+    if seen:
+        arrays = result.arrays()
+        for array, part in zip(arrays, np.split(weights, np.cumsum([array.size for array in arrays])[:-1])):
+            array[...] = part.reshape(array.shape)
+    return result
 
 
 def score_documents(
     spark: SparkSession,
     docs: DataFrame,
     training: DataFrame,
-    max_texts: int = 4000,
-    max_characters: int = 2000,
+    first_texts: int = 4000,
     frequent: int = 200_000,
 ) -> DataFrame:
     """Token counts and log10 likelihoods of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in ``training``),
     ``train_tokens``, ``base_score`` by token counts alone, and ``score`` by the recurrent
-    model. Counts cover all of ``training``; the network's weights are fitted on a sample of
-    at most ``max_texts`` texts. The counts of the ``frequent`` most frequent tokens go to
+    model. Counts and the network's weights come from all of ``training``: one task starts with
+    about ``first_texts`` texts, so that the others, which learn from all texts, set out from
+    useful weights and their mean is one too. The counts of the ``frequent`` most frequent tokens go to
     every task; all others are joined, so the vocabulary may grow without bound. NULL and
     empty texts are an end alone. Without training texts nothing is known and ``base_score``
     is 0.
     """
     counted = count_tokens(spark, training)
-    model = train(CorpusCounts.collect(counted, frequent), sample_texts(training, max_texts, max_characters))
+    start = LanguageModel(CorpusCounts.collect(counted, frequent))
+    start = fit(spark, start, hashed_sample(training.select("text"), first_texts).repartition(1), epochs=2)
+    model = fit(spark, start, training)
     corpus, shared = model.corpus, spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

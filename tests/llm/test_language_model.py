@@ -35,6 +35,14 @@ def test_counts_are_exact_and_the_model_beats_them(spark):
     assert all(r["score"] > r["base_score"] for r in held_out) and all(r["score"] < 0 for r in got)
 
 
+def test_the_model_learns_from_the_ends_of_long_texts(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["red", "green", "blue"], k=600)) + " ping pong" * 300 for _ in range(200)]
+    docs = spark.createDataFrame([(1, "ping pong " * 100)], "doc_id long, text string")
+    row = score_documents(spark, docs, spark.createDataFrame([(t,) for t in texts], "text string")).first()
+    assert row["score"] > 0.5 * row["base_score"]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = score_documents(spark, docs, docs.where(F.lit(False))).collect()

@@ -19,7 +19,12 @@ from matchmart.llm.common import hashed_sample, map_slices
 #: Anything that could be a key, a token or a password: long runs without white space.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}")
 _WORD = re.compile(r"[A-Za-z]+")
-_NAMED = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\W{0,2}\s{0,2}[=:]\s{0,2}[\"']?$")
+#: A telling name, with any prefix such as ``DB_``, and what stands between it and its value.
+_NAMED = re.compile(r"(?i)(?:password|passwd|pwd|secret(?:[_-]?key)?|token|api[_-]?key|access[_-]?key)\W{0,2}\s{0,2}[=:]\s{0,2}[\"']?$")
+_ASSIGNMENT = re.compile(r"[=:]\s{0,2}[\"']?")
+#: An assigned value by the quote before it; without one, closing punctuation is not part of it.
+_VALUES = {'"': re.compile(r"[^\"\s]+"), "'": re.compile(r"[^'\s]+")}
+_BARE_VALUE = re.compile(r"[^\s\"']*[^\s\"'.,;:)\]}]")
 _KEY_FORMAT = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}")
 _CONTEXT = 40
 PLACEHOLDER = "[SECRET]"
@@ -41,12 +46,27 @@ class Finding(NamedTuple):
         return words[-1].lower() if words else ""
 
 
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the values assigned to telling names, of any length and with any punctuation."""
+    done = 0
+    for match in _ASSIGNMENT.finditer(text):
+        start = match.end()
+        if start >= done and _NAMED.search(text[max(0, start - _CONTEXT) : start]):
+            value = _VALUES.get(text[start - 1], _BARE_VALUE).match(text, start)
+            if value:
+                done = value.end()
+                yield value.span()
+
+
 def findings(text: str, path: str) -> Iterator[Finding]:
-    """All candidates of a text."""
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
+    """All candidates of a text, in order: values of telling names, and long runs outside them."""
+    spans = list(_assigned_values(text))
+    borders = [0, *(border for span in spans for border in span), len(text)]
+    for first, last in zip(borders[::2], borders[1::2]):
+        spans.extend(match.span() for match in _CANDIDATE.finditer(text, first, last))
+    for start, end in sorted(spans):
         after = _WORD.search(text, end, end + _CONTEXT)
-        yield Finding(start, match[0], text[max(0, start - _CONTEXT) : start], after[0].lower() if after else "", path)
+        yield Finding(start, text[start:end], text[max(0, start - _CONTEXT) : start], after[0].lower() if after else "", path)
 
 
 def looks_secret(finding: Finding) -> bool:
@@ -146,7 +166,7 @@ class Scanner:
         rows = []
         for finding in found:
             value = finding.value
-            codes = np.frombuffer(value.lower().encode(), np.uint8)
+            codes = np.frombuffer(f" {value.lower()}".encode("ascii", "replace"), np.uint8)
             digits = sum(map(str.isdigit, value))
             rows.append(
                 (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from matchmart.session import fresh_dir
 
@@ -43,6 +45,24 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+class _WordHashes(dict):
+    """Hashes of words, each computed once and forgotten when there are too many."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        value = self[word] = xxh64_intdigest(word)
+        return value
+
+
+_HASHES = _WordHashes()
+
+
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """The 64-bit hash of every word."""
+    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+
+
 def map_slices(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], pa.RecordBatch],

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm import archive, decontaminate, language, language_model, neighbours, packing, repeats, secret_scan, simhash, toxicity
+from matchmart.llm import (
+    archive,
+    centroids,
+    decontaminate,
+    language,
+    language_model,
+    neighbours,
+    packing,
+    repeats,
+    secret_scan,
+    simhash,
+    similar_sets,
+    toxicity,
+)
 from matchmart.llm.common import read_columns, remainder
 
 
@@ -78,3 +91,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeats.remove_repeats(spark, read_columns(spark, folder, "documents", "doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return similar_sets.similar_documents(spark, read_columns(spark, folder, "documents", "doc_id", "text"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 40 clusters."""
+    return centroids.cluster_vectors(spark, read_columns(spark, folder, "embeddings", "vec_id", "embedding"))

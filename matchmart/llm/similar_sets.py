@@ -6,9 +6,9 @@ its lists. Two relations between sets keep the work small:
 
 * Lists are ordered by set size and then by the shingle's position in its set. Positions that leave
   too few shingles behind them are skipped together, a block of equal sizes at a time.
-* A set first meets the one that it shares most of its posted shingles with. If they link, it takes over
-  that set's answers, and only sets outside the group found so far are compared with it. A group of
-  near copies thus costs one comparison each instead of all its pairs.
+* A set is first compared with its leader, the set that it shares most of its posted shingles with. If they
+  link, it takes over the leader's answers, and only sets outside the group found so far are compared
+  with it. Two sets with one leader are compared by their few differences from it, not as a whole.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.common import map_slices, stored, utf8, word_hashes
 from matchmart.llm.components import connected_components
+from matchmart.operators.relational import bounded_broadcast
 
 #: Odd multipliers that make a shingle's hash depend on the order of its words.
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, n, 2**64)) for n in range(1, 65)]
@@ -30,7 +31,7 @@ _DRAWN = 64
 #: At most so many frequent shingles are ordered by their counts, a table of 16 MB.
 _FREQUENT = 1 << 20
 #: Linked sets meet in so many lists at least, if both post enough shingles.
-_MEETINGS = 8
+_MEETINGS = 32
 _POSTING = "shingle long, node long, size int, place int"
 
 
@@ -147,7 +148,7 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.nda
 
 
 def _shared_lists(postings: DataFrame) -> DataFrame:
-    """The postings of shingles that several sets post, with ``lead``, the list's smallest node."""
+    """The postings of shingles that several sets post, each set once in a list."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
@@ -157,11 +158,10 @@ def _shared_lists(postings: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.append(True, lists["shingle"][1:] != lists["shingle"][:-1]))
             lengths = np.diff(np.append(starts, len(lists["shingle"])))
             several = np.repeat(lengths > 1, lengths)
-            columns = [*lists.values(), np.repeat(lists["node"][starts], lengths)]
-            yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in columns], [*lists, "lead"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in lists.values()], list(lists))
 
     dealt = postings.repartition("shingle").sortWithinPartitions("shingle", "node")
-    return dealt.mapInArrow(keep, f"{_POSTING}, lead long")
+    return dealt.mapInArrow(keep, _POSTING)
 
 
 def _meetings(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,10 +177,17 @@ def _meetings(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _closest_leads(lists: DataFrame) -> DataFrame:
-    """For each set, the list leader that it shares most posted shingles with: ``a``, ``b``."""
-    met = lists.where("node != lead").groupBy(F.col("node").alias("a"), F.col("lead").alias("b"), "size").agg(F.count("*").alias("lists"))
-    enough = F.col("lists") >= F.least(F.floor(F.col("size") / 15) + 1, F.lit(_MEETINGS))
-    return met.where(enough).groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
+    """For each set, the list leader that it shares most posted shingles with, at least a quarter of them.
+
+    A list's leader is the set whose posted shingles most often occur in others too: among edited
+    copies that is the text they come from, or the least edited one. Gives ``a`` and ``b``.
+    """
+    posted = F.floor(F.col("size") / 5) + 1
+    known = lists.groupBy("node", "size").agg((F.count("*") / posted).alias("known")).select("node", "known")
+    leads = lists.join(known, "node").groupBy("shingle").agg(F.max(F.struct("known", "node"))["node"].alias("lead"))
+    met = lists.join(leads, "shingle").where("node != lead").groupBy("node", "lead", "size").agg(F.count("*").alias("lists"))
+    met = met.where(4 * F.col("lists") >= posted)
+    return met.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("lists", "lead"))["lead"].alias("b"))
 
 
 def _pairs_between_groups(lists: DataFrame) -> DataFrame:
@@ -217,10 +224,30 @@ def _pairs_between_groups(lists: DataFrame) -> DataFrame:
     return met.groupBy("a", "b", "times").agg(F.count("*").alias("lists")).where("lists >= times").select("a", "b")
 
 
-def _linked(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
+def _differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What only one of two sorted sets holds, sorted."""
+    both = np.concatenate((left, right))
+    both.sort(kind="stable")
+    new = np.concatenate(([True], both[1:] != both[:-1], [True]))
+    return both[new[1:] & new[:-1]]
+
+
+def _similar(sizes: int, differing: int) -> bool:
+    """Whether two sets link, by the sum of their sizes and how many shingles only one holds."""
+    common = (sizes - differing) // 2
+    return 100 * common >= 80 * (sizes - common)
+
+
+_COMPARED = "a long, b long, size_a int, size_b int, linked boolean, difference binary"
+
+
+def _compared(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """Compare the whole sets of every pair (``a``, ``b``).
+
+    Adds their sizes, whether they are ``linked``, and the shingles that only one of them has.
+    """
     pairs = stored(spark, pairs, "set-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
         first = {node: at for at, node in reversed(list(enumerate(batch.column("node").to_pylist())))}
@@ -233,18 +260,64 @@ def _linked(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int)
     sets = stored(spark, sets, "shingle-sets")
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        similar = []
+        rows = []
         for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
             left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            both = np.concatenate((left, right))
-            both.sort(kind="stable")
-            common = np.count_nonzero(both[1:] == both[:-1])
-            similar.append(100 * common >= 80 * (len(both) - common))
-        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            difference = _differing(left, right)
+            linked = _similar(len(left) + len(right), len(difference))
+            rows.append((len(left), len(right), linked, difference.tobytes()))
+        types = [pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)]
+        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size_a", "size_b", "linked", "difference"])
 
     both = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a")
     both = both.join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b")
-    return stored(spark, map_slices(both, compare, "a long, b long", rows=200), "set-links")
+    return stored(spark, map_slices(both, compare, _COMPARED, rows=200), "compared-sets")
+
+
+def _families(spark: SparkSession, known: DataFrame) -> DataFrame:
+    """``node``, ``size``, ``lead`` and the ``difference`` from it, for all leaders and the sets compared with them.
+
+    Where a leader has a leader itself, its followers move up to that one, and the two differences
+    combine to a new one. Leaders are ordered, so they end at one without a leader; each round
+    halves the way there.
+    """
+
+    def combine(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, step = ([np.frombuffer(d, np.uint64) for d in batch.column(name).to_pylist()] for name in ("difference", "step"))
+        combined = pa.array([_differing(*both).tobytes() for both in zip(own, step)], pa.binary())
+        return pa.RecordBatch.from_arrays([batch.column("node"), batch.column("size"), batch.column("lead"), combined], names)
+
+    names = ["node", "size", "lead", "difference"]
+    schema = "node long, size int, lead long, difference binary"
+    leaders = known.groupBy(F.col("b").alias("node")).agg(F.first("size_b").alias("size")).join(known.select(F.col("a").alias("node")), "node", "left_anti")
+    alone = leaders.select("node", "size", F.col("node").alias("lead"), F.lit(b"").alias("difference"))
+    families = known.select(F.col("a").alias("node"), F.col("size_a").alias("size"), F.col("b").alias("lead"), "difference").unionByName(alone)
+    while True:
+        families = stored(spark, families, "set-families")
+        above = families.where("node != lead").select(F.col("node").alias("lead"), F.col("lead").alias("above"), F.col("difference").alias("step"))
+        moving = families.join(above, "lead").select("node", "size", F.col("above").alias("lead"), "difference", "step")
+        if moving.isEmpty():
+            return families
+        families = map_slices(moving, combine, schema).unionByName(families.join(above, "lead", "left_anti").select(*names))
+
+
+def _derived(pairs: DataFrame, families: DataFrame) -> DataFrame:
+    """The linked ones among pairs of sets with the same leader, by how each of them differs from it.
+
+    What only one of the two holds is what only one of their differences from the leader holds,
+    so their whole sets are not needed.
+    """
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        left, right = ([np.frombuffer(d, np.uint64) for d in batch.column(name).to_pylist()] for name in ("left", "right"))
+        linked = [_similar(size, len(_differing(*sides))) for size, *sides in zip(batch.column("sizes").to_pylist(), left, right)]
+        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    left = families.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("difference").alias("left"))
+    right = families.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("difference").alias("right"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "left", "right")
+    return map_slices(both, compare, "a long, b long")
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -261,10 +334,17 @@ def similar_documents(spark: SparkSession, docs: DataFrame, shingle_words: int =
     postings = _postings(spark, docs, shingle_words, _frequent(sizes))
     lists = stored(spark, _shared_lists(postings), "shingle-lists")
 
-    near = _linked(spark, docs, _closest_leads(lists), shingle_words)
+    known = _compared(spark, docs, _closest_leads(lists), shingle_words)
+    near = known.where("linked").select("a", "b")
     groups = connected_components(spark, near)
     grouped = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links = near.unionByName(_linked(spark, docs, _pairs_between_groups(grouped), shingle_words))
+    families = _families(spark, known)
+    leads = families.select(F.col("node").alias("a"), "lead")
+    pairs = _pairs_between_groups(grouped).join(leads, "a", "left").join(leads.withColumnsRenamed({"a": "b", "lead": "other"}), "b", "left")
+    pairs = stored(spark, pairs.select("a", "b", F.coalesce(F.col("lead") == F.col("other"), F.lit(False)).alias("related")), "set-pairs")
+    derived = _derived(pairs.where("related").select("a", "b"), families)
+    compared = _compared(spark, docs, pairs.where("not related").select("a", "b"), shingle_words)
+    links = near.unionByName(derived).unionByName(compared.where("linked").select("a", "b"))
     roots = connected_components(spark, links)
 
     rooted = sizes.select("doc_id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

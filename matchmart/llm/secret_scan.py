@@ -26,18 +26,30 @@ _ASSIGNMENT = re.compile(r"[=:]\s{0,2}[\"']?")
 _VALUES = {'"': re.compile(r"[^\"\s]+"), "'": re.compile(r"[^'\s]+")}
 _BARE_VALUE = re.compile(r"[^\s\"']*[^\s\"'.,;:)\]}]")
 _KEY_FORMAT = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}")
+#: Secrets with a form of their own: private key blocks, signed web tokens, and passwords inside addresses.
+_FORMS = re.compile(
+    r"-----BEGIN (?P<kind>[A-Z ]{0,30}PRIVATE KEY)-----[A-Za-z0-9+/=\s:,\-]{1,20000}?-----END (?P=kind)-----"
+    r"|\beyJ[A-Za-z0-9_\-]{8,}\.eyJ[A-Za-z0-9_\-]{8,}\.[A-Za-z0-9_\-]{16,}"
+    r"|(?<=://)[^\s/:@]{0,100}:(?P<password>[^\s/@]{1,200})@(?=[^\s/])"
+)
+#: What stands for a password in examples: a variable, a mask or the word itself.
+_STAND_IN = re.compile(r"(?i)[$<{%\[].*|[*x.]+|pass|password|passwd|pwd|secret|token")
 _CONTEXT = 40
 PLACEHOLDER = "[SECRET]"
 
 
 class Finding(NamedTuple):
-    """A candidate with its place in the text, the text before it, the next word and its path."""
+    """A candidate with its place in the text, the text before it, the next word and its path.
+
+    ``formed`` marks secrets that their own form gives away.
+    """
 
     start: int
     value: str
     before: str
     after: str
     path: str
+    formed: bool = False
 
     @property
     def name(self) -> str:
@@ -58,21 +70,32 @@ def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
                 yield value.span()
 
 
+def _formed(text: str) -> Iterator[tuple[int, int]]:
+    """Places of private key blocks, signed web tokens, and passwords inside addresses."""
+    if "-----BEGIN" in text or "eyJ" in text or "://" in text:
+        for match in _FORMS.finditer(text):
+            password = match["password"]
+            if not password or not _STAND_IN.fullmatch(password):
+                yield match.span("password" if password else 0)
+
+
 def findings(text: str, path: str) -> Iterator[Finding]:
-    """All candidates of a text, in order: values of telling names, and long runs outside them."""
-    spans = list(_assigned_values(text))
+    """All candidates of a text, in order: secrets with a form of their own, values of telling names,
+    and long runs outside both."""
+    formed = list(_formed(text))
+    spans = sorted(formed + [(a, b) for a, b in _assigned_values(text) if not any(a < end and start < b for start, end in formed)])
     borders = [0, *(border for span in spans for border in span), len(text)]
     for first, last in zip(borders[::2], borders[1::2]):
         spans.extend(match.span() for match in _CANDIDATE.finditer(text, first, last))
     for start, end in sorted(spans):
         after = _WORD.search(text, end, end + _CONTEXT)
-        yield Finding(start, text[start:end], text[max(0, start - _CONTEXT) : start], after[0].lower() if after else "", path)
+        yield Finding(start, text[start:end], text[max(0, start - _CONTEXT) : start], after[0].lower() if after else "", path, (start, end) in formed)
 
 
 def looks_secret(finding: Finding) -> bool:
-    """Label of a finding by rule: a known key format, or a value with a digit assigned to a telling name."""
+    """Label of a finding by rule: a known form or key format, or a value with a digit assigned to a telling name."""
     assigned = _NAMED.search(finding.before) and any(map(str.isdigit, finding.value))
-    return bool(assigned or _KEY_FORMAT.fullmatch(finding.value))
+    return bool(assigned or finding.formed or _KEY_FORMAT.fullmatch(finding.value))
 
 
 class Forest:
@@ -90,13 +113,14 @@ class Forest:
             self._grow(tree, 0, x[rows], y[rows], 0.0, rng)
 
     def _grow(self, tree: int, node: int, x: np.ndarray, y: np.ndarray, share: float, rng: np.random.Generator) -> None:
+        """Split the rows of a node; without rows or a split that parts them, all below it has its share."""
         share = y.mean() if len(y) else share
         self.share[tree, node] = share
         children = 2 * node + 1, 2 * node + 2
         if children[0] >= self.share.shape[1]:
             return
         best = (np.inf, 0, np.inf)
-        if 0 < share < 1:
+        if len(y) and 0 < share < 1:
             for feature in rng.choice(x.shape[1], max(1, int(x.shape[1] ** 0.5)), replace=False):
                 for threshold in np.unique(np.quantile(x[:, feature], np.linspace(0.02, 0.98, 25))):
                     right = x[:, feature] > threshold
@@ -183,11 +207,12 @@ class Scanner:
         return np.array(rows, float).reshape(len(rows), 10)
 
     def scan(self, texts: list[str], paths: list[str], least: float) -> list[list[tuple[Finding, float]]]:
-        """The findings of each text that score at least ``least``."""
+        """The findings of each text that score at least ``least``; those with a form of their own score 1."""
         owned = [(owner, f) for owner, pair in enumerate(zip(texts, paths)) for f in findings(*pair)]
         result: list[list[tuple[Finding, float]]] = [[] for _ in texts]
         if owned:
             for (owner, finding), score in zip(owned, self.forest.predict(self.features([f for _, f in owned]))):
+                score = 1.0 if finding.formed else score
                 if score >= least:
                     result[owner].append((finding, float(score)))
         return result
@@ -202,11 +227,11 @@ def labelled_findings(docs: DataFrame, max_docs: int) -> DataFrame:
             for text, path in zip(batch.column("text").to_pylist(), batch.column("path").to_pylist())
             for finding in findings(text or "", path or "")
         ]
-        types = [pa.int64(), *[pa.string()] * 4, pa.bool_()]
-        columns = zip(*rows) if rows else [[]] * 6
+        types = [pa.int64(), *[pa.string()] * 4, pa.bool_(), pa.bool_()]
+        columns = zip(*rows) if rows else [[]] * 7
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*Finding._fields, "secret"])
 
-    return map_slices(hashed_sample(docs, max_docs), label, "start long, value string, before string, after string, path string, secret boolean")
+    return map_slices(hashed_sample(docs, max_docs), label, "start long, value string, before string, after string, path string, formed boolean, secret boolean")
 
 
 def train_scanner(docs: DataFrame, max_docs: int = 20_000, max_findings: int = 20_000) -> Scanner:
@@ -217,7 +242,7 @@ def train_scanner(docs: DataFrame, max_docs: int = 20_000, max_findings: int = 2
     """
     labelled = labelled_findings(docs, max_docs).persist()
     rows = [
-        (Finding(*row[:5]), row[5])
+        (Finding(*row[:6]), row[6])
         for secret in (True, False)
         for row in labelled.where(F.col("secret") == secret)
         .orderBy(F.xxhash64("value", "before"), "value", "before", "after", "path", "start")

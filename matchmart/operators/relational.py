@@ -82,6 +82,15 @@ def first_per_key(df: DataFrame, key: str, value: str, order_by: str) -> DataFra
     return df.groupBy(key).agg(F.min_by(value, order_by).alias(value))
 
 
+def most_frequent_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The non-NULL ``value`` that each ``key`` has most often; ties go to the smallest.
+
+    Counts per (key, value) are combined in the tasks that read the rows, so a very frequent
+    key is never gathered."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(key).agg(F.min(F.struct(-F.col("_n"), F.col(value).alias("_value")))["_value"].alias(value))
+
+
 def top_k(df: DataFrame, by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``by`` order; callers give a total order so ties at the cut are
     resolved the same way every time. Planned as a per-partition top-k and a final merge."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import etl, kpi, mart, quality
+from matchmart.plans import etl, kpi, mart, match_stories, quality
 from matchmart.plans.feeds import (
     bracket_seed,
     clean_bracket,
@@ -495,3 +495,26 @@ def run_checks(spark: SparkSession, root: str, strict: bool = False) -> DataFram
         F.concat(F.lit("mart."), F.col("test_name")).alias("check_name"), "failures", "passes"
     )
     return quality.enforce(report.unionByName(tests), strict)
+
+
+# --- what documents tell beyond full time ------------------------------------------------
+
+
+def _documents(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "bracket_docs"), read_table(spark, root, "fixture_docs")
+
+
+def knockout_winners(spark: SparkSession, root: str) -> DataFrame:
+    return match_stories.knockout_winners(*_documents(spark, root))
+
+
+def check_documents(spark: SparkSession, root: str) -> DataFrame:
+    return match_stories.check_documents(*_documents(spark, root))
+
+
+def player_goals(spark: SparkSession, root: str) -> DataFrame:
+    return match_stories.player_goals(read_table(spark, root, "fixture_docs"))
+
+
+def match_lead_changes(spark: SparkSession, root: str) -> DataFrame:
+    return match_stories.match_lead_changes(read_table(spark, root, "fixture_docs"))

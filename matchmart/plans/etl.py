@@ -119,22 +119,11 @@ def build_dimensions(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame,
     return dim("team", "id_team", "team_name"), city, stadium, dim("edition", "id_edition", "edition_name")
 
 
-def build_etl_star(rows: DataFrame) -> EtlStar:
-    """Build the etl star from ``etl_rows``.
-
-    The fact is numbered 1..n in ``line_no`` order (``line_no`` is unique), lazily, so queries
-    that do not read ``id_match`` never pay for it.
-    """
-    # The filtered rows are read by several passes below; one reliable checkpoint means the
-    # source is scanned and filtered once, and a lost executor recomputes nothing upstream.
-    checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    numbered = number_by_unique_key(rows, "line_no", "id_match")
-    team, city, stadium, edition = build_dimensions(rows)
-
+def keyed_matches(numbered: DataFrame, team: DataFrame, stadium: DataFrame, edition: DataFrame) -> DataFrame:
+    """The fact: numbered etl rows with the keys of both teams, the stadium and the edition."""
     home = team.select(F.col("id_team").alias("id_home_team"), F.col("team_name").alias("home_team"))
     away = team.select(F.col("id_team").alias("id_away_team"), F.col("team_name").alias("away_team"))
-    fact = (
+    return (
         numbered.join(home, "home_team", "left")
         .join(away, "away_team", "left")
         .join(stadium.select("id_stadium", F.col("stadium_name").alias("stadium")), "stadium", "left")
@@ -152,6 +141,22 @@ def build_etl_star(rows: DataFrame) -> EtlStar:
             "id_edition",
         )
     )
+
+
+def build_etl_star(rows: DataFrame) -> EtlStar:
+    """Build the etl star from ``etl_rows``.
+
+    The fact is numbered 1..n in ``line_no`` order (``line_no`` is unique), lazily, so queries
+    that do not read ``id_match`` never pay for it.
+    """
+    # The filtered rows are read by several passes below; one reliable checkpoint means the
+    # source is scanned and filtered once, and a lost executor recomputes nothing upstream.
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    numbered = number_by_unique_key(rows, "line_no", "id_match")
+    team, city, stadium, edition = build_dimensions(rows)
+
+    fact = keyed_matches(numbered, team, stadium, edition)
     return EtlStar(team=team, city=city, stadium=stadium, edition=edition, match=fact, rows=numbered)
 
 

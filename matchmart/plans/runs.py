@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import etl, jobs, mart, quality
+from matchmart.plans import etl, increments, jobs, mart, quality
 from matchmart.plans.feeds import bracket_seed, fixture_seed
 from matchmart.sources.publish import (
     publish_tables,
@@ -157,13 +157,40 @@ def warehouse_query(spark: SparkSession, root: str, sql: str = DEFAULT_WAREHOUSE
     return query_warehouse(spark, sql, target, version)
 
 
+def load_new_editions(spark: SparkSession, root: str, out_dir: str | None = None, first_year: int = 1998) -> DataFrame:
+    """Publish a star of the editions before ``first_year``, then load the later ones into it.
+
+    Returns the match table afterwards. An edition without a leading four-digit year counts as
+    an early one."""
+    matches = jobs.merged_matches(spark, root)
+    year = F.regexp_extract("edition", "^[0-9]{4}", 0).try_cast("int")
+    late = F.coalesce(year >= first_year, F.lit(False))
+    target = out_dir or fresh_dir(spark, "growing-star")
+    increments.publish_growing_star(etl.build_etl_star(etl.etl_rows(matches.where(~late))), target)
+    version = increments.load_matches(spark, etl.etl_rows(matches.where(late)), target)
+    return read_published(spark, target, version)["match"]
+
+
+def compare_star_versions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the star of the merged file as it is and the one of its harmonised rows side by side,
+    and show the matches in which they differ."""
+    target = out_dir or fresh_dir(spark, "compared-stars")
+    versions = []
+    for matches in (jobs.merged_matches(spark, root), jobs.harmonize_merged_matches(spark, root)):
+        star = etl.build_etl_star(etl.etl_rows(matches))
+        versions.append(read_published(spark, target, publish_tables(star.tables(), target)))
+    return increments.compare_versions(*versions)
+
+
 __all__ = [
     "clean_bracket_docs",
     "clean_detailed_feed",
     "clean_fixture_docs",
     "clean_historical_feed",
+    "compare_star_versions",
     "flatten_bracket_to_seed",
     "flatten_fixture_to_seed",
+    "load_new_editions",
     "load_seeds",
     "merge_feeds",
     "publish_mart_tables",

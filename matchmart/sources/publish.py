@@ -3,8 +3,10 @@
 Each run writes its tables under ``<root>/tables/<table>/version=<version>`` and, only after every
 table is written, a one-row commit record under ``<root>/commits/version=<version>``. Readers
 take the newest committed version, so a run that stops midway is never seen and the previous
-version stays readable and complete. Earlier versions are left in place. In the catalog, each
-table is a view of the newest committed version, so that one record moves all of them together.
+version stays readable and complete. Earlier versions are left in place. A version can extend an
+earlier one: its record then lists the versions whose files make it up, and only new rows are
+written. In the catalog, each table is a view of the newest committed version, so that one record
+moves all of them together.
 """
 
 from __future__ import annotations
@@ -28,16 +30,27 @@ def _location(root: str, table: str, version: str) -> str:
     return f"{root.rstrip('/')}/tables/{table}/version={version}"
 
 
-def publish_tables(tables: Mapping[str, DataFrame], root: str, version: str | None = None) -> str:
-    """Write every table of one version, then its commit record; returns the version id."""
+def publish_tables(tables: Mapping[str, DataFrame], root: str, version: str | None = None, extends: str | None = None) -> str:
+    """Write every table of one version, then its commit record; returns the version id.
+
+    With ``extends``, the tables hold rows to add to that committed version, whose files stay as
+    they are and become part of the new one.
+    """
     version = version or new_version()
     spark = next(iter(tables.values())).sparkSession
+    parts, before = [version], {}
+    if extends is not None:
+        earlier = committed_versions(spark, root).where(F.col("version") == extends).collect()
+        if {row["table_name"] for row in earlier} != set(tables):
+            raise ValueError(f"version {extends} does not hold the tables {', '.join(tables)}")
+        parts = earlier[0]["parts"] + parts
+        before = {row["table_name"]: row["row_count"] for row in earlier}
     counts = []
     for name, df in tables.items():
         path = _location(root, name, version)
         df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    record = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
+        counts.append((name, before.get(name, 0) + spark.read.schema(df.schema).parquet(path).count(), parts))
+    record = spark.createDataFrame(counts, "table_name string, row_count bigint, parts array<string>").withColumn(
         "published_at", F.current_timestamp()
     )
     record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/commits/version={version}")
@@ -45,12 +58,11 @@ def publish_tables(tables: Mapping[str, DataFrame], root: str, version: str | No
 
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """``version, table_name, row_count`` of every committed version."""
-    return (
-        spark.read.schema("table_name string, row_count bigint, published_at timestamp, version string")
-        .json(f"{root.rstrip('/')}/commits")
-        .select("version", "table_name", "row_count")
-    )
+    """``version, table_name, row_count, parts`` of every committed version; ``parts`` are the versions
+    whose files make it up."""
+    schema = "table_name string, row_count bigint, parts array<string>, published_at timestamp, version string"
+    records = spark.read.schema(schema).json(f"{root.rstrip('/')}/commits")
+    return records.select("version", "table_name", "row_count", F.coalesce("parts", F.array("version")).alias("parts"))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -68,8 +80,8 @@ def read_published(spark: SparkSession, root: str, version: str | None = None) -
     version = version or latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    names = [r[0] for r in committed_versions(spark, root).where(F.col("version") == version).select("table_name").collect()]
-    return {name: spark.read.parquet(_location(root, name, version)) for name in names}
+    tables = committed_versions(spark, root).where(F.col("version") == version).collect()
+    return {t["table_name"]: spark.read.parquet(*[_location(root, t["table_name"], part) for part in t["parts"]]) for t in tables}
 
 
 def published_counts(spark: SparkSession, root: str, version: str) -> DataFrame:
@@ -90,7 +102,7 @@ def register_newest(spark: SparkSession, root: str, names: Iterable[str], databa
         columns = ", ".join(f"`{c}`" for c in spark.read.parquet(f"{base}/tables/{name}").columns if c != "version")
         text = (
             f"SELECT {columns} FROM parquet.`{base}/tables/{name}` "
-            f"WHERE version = (SELECT max(version) FROM json.`{base}/commits`)"
+            f"WHERE array_contains((SELECT max_by(parts, version) FROM json.`{base}/commits`), version)"
         )
         if spark.catalog.tableExists(qualified):
             found = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}

@@ -132,14 +132,14 @@ def combine_date_time(date_text: Column, time_text: Column) -> Column:
 
 
 def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
-    """``numerator / denominator`` for non-negative integers, rounded to ``scale`` places with
-    halves away from zero, computed exactly in integer arithmetic; NULL when the denominator
-    is 0 or NULL. Returned as a double."""
+    """``numerator / denominator`` for integers and a positive denominator, rounded to ``scale`` places with
+    halves away from zero, computed exactly in integer arithmetic; NULL when the denominator is
+    0 or NULL. Returned as a double."""
     factor = 10**scale
-    num = numerator.cast("bigint") * F.lit(2 * factor) + denominator.cast("bigint")
+    num = F.abs(numerator.cast("bigint")) * F.lit(2 * factor) + denominator.cast("bigint")
     den = denominator.cast("bigint") * 2
-    steps = (num - F.pmod(num, den)) / den
-    return F.when(den > 0, F.round(steps) / F.lit(float(factor)))
+    steps = F.round((num - F.pmod(num, den)) / den)
+    return F.when(den > 0, F.when(numerator < 0, -steps).otherwise(steps) / F.lit(float(factor)))
 
 
 def round_scaled_half_even(x: Column, scale: int) -> Column:

@@ -101,6 +101,33 @@ def clean_detailed(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return with_result.select(*CANONICAL)
 
 
+#: Columns of the wide detailed layout and the feed's own columns that they keep unchanged.
+_WIDE = {"home_result": "home_team_goals", "away_result": "away_team_goals"}
+WIDE_COLUMNS = (
+    "year", "datetime_raw", "round", "stadium", "city", "home_team", "home_result", "away_result", "away_team",
+    "win_conditions", "attendance", "half_time_home_goals", "half_time_away_goals", "referee", "assistant_1",
+    "assistant_2", "round_id", "match_id", "home_team_initials", "away_team_initials", "date", "edition",
+)
+
+
+def clean_detailed_wide(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Detailed feed with all its columns: teams, city, round and date cleaned as in ``clean_detailed``,
+    the kick-off text trimmed, all others as the feed gives them. Rows that are then equal in every
+    column are kept once."""
+    cleaned = raw.select(
+        clean_team_name(trim_space(F.col("home_team_name"))).alias("home_team"),
+        clean_team_name(trim_space(F.col("away_team_name"))).alias("away_team"),
+        kickoff(F.col("datetime"), "etl").alias("date"),
+        trim_space(F.replace(F.col("datetime"), F.lit("\u00a0"), F.lit(" "))).alias("datetime_raw"),
+        normalize_round(F.col("stage")).alias("round"),
+        clean_city_name(trim_space(F.col("city"))).alias("city"),
+        *[F.col(source).alias(name) for name, source in _WIDE.items()],
+        *[c for c in WIDE_COLUMNS if c in raw.columns and c != "city"],
+    )
+    aliased = apply_aliases(cleaned, aliases, "team", ["home_team", "away_team"])
+    return apply_aliases(aliased, aliases, "city", ["city"]).select(*WIDE_COLUMNS).dropDuplicates()
+
+
 def clean_bracket(docs: DataFrame, keep_source: bool = False) -> DataFrame:
     """Bracket documents to canonical rows: every group and knockout match, ids resolved within
     the document, kick-off converted to UTC. Names are not cleaned."""
@@ -225,6 +252,7 @@ __all__ = [
     "bracket_seed",
     "clean_bracket",
     "clean_detailed",
+    "clean_detailed_wide",
     "clean_fixture",
     "clean_historical",
     "feed_cleaning_report",

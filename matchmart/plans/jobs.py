@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import etl, kpi, mart, match_stories, quality
+from matchmart.plans import etl, kpi, mart, match_stories, quality, ratings, team_names
 from matchmart.plans.feeds import (
     bracket_seed,
     clean_bracket,
     clean_detailed,
+    clean_detailed_wide,
     clean_fixture,
     clean_historical,
     feed_cleaning_report,
@@ -518,3 +519,32 @@ def player_goals(spark: SparkSession, root: str) -> DataFrame:
 
 def match_lead_changes(spark: SparkSession, root: str) -> DataFrame:
     return match_stories.match_lead_changes(read_table(spark, root, "fixture_docs"))
+
+
+# --- teams ---------------------------------------------------------------------------------
+
+
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_strength(mart_names_view(spark, root))
+
+
+def forecast_matches(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    return ratings.forecast_matches(mart_view(spark, root), year)
+
+
+def suggest_name_aliases(spark: SparkSession, root: str) -> DataFrame:
+    return team_names.suggest_aliases(merged_feeds(spark, root))
+
+
+def results_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Results of each region's teams; names in the documents are cleaned like those of the other feeds."""
+    aliases = read_table(spark, root, "name_aliases")
+    documents = [etl.harmonize_matches(clean(spark, root), aliases) for clean in (cleaned_bracket, cleaned_fixture)]
+    matches = merge_feeds(
+        cleaned_historical(spark, root), cleaned_detailed(spark, root), *documents, read_table(spark, root, "detail_rows")
+    )
+    return team_names.results_by_region(matches, team_names.team_regions(read_table(spark, root, "history_rows"), aliases))
+
+
+def cleaned_detailed_wide(spark: SparkSession, root: str) -> DataFrame:
+    return clean_detailed_wide(read_table(spark, root, "detail_rows"), read_table(spark, root, "name_aliases"))

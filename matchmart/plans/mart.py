@@ -63,9 +63,8 @@ def _historical_layout(history: DataFrame) -> DataFrame:
         label_round(F.col("round")).alias("round"),
         venue.alias("stadium_name"),
         venue.alias("city_name"),
-        edition_year(F.col("edition")).alias("edition_year"),
+        F.col("year").alias("edition_year"),
         edition_host(F.col("edition")).alias("edition_name"),
-        F.col("year"),
         F.col("score"),
         F.col("url"),
     )
@@ -82,7 +81,7 @@ def stage_historical(history: DataFrame, for_dimensions: bool = False) -> DataFr
     if for_dimensions:
         return rows.select(*STAGED_COLUMNS)
     played = rows.where(F.col("score") != "xxx")
-    kept = keep_first_per_key(played, ["home_team", "away_team", "year", "score"], [F.col("url")])
+    kept = keep_first_per_key(played, ["home_team", "away_team", "edition_year", "score"], [F.col("url")])
     return kept.select(*STAGED_COLUMNS)
 
 

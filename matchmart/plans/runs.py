@@ -45,6 +45,10 @@ def clean_detailed_feed(spark: SparkSession, root: str, out_dir: str | None = No
     return _write_both(jobs.cleaned_detailed(spark, root), out_dir or fresh_dir(spark, "detailed"))
 
 
+def clean_detailed_wide(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _write_both(jobs.cleaned_detailed_wide(spark, root), out_dir or fresh_dir(spark, "detailed-wide"))
+
+
 def clean_bracket_docs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return _write_both(jobs.cleaned_bracket(spark, root), out_dir or fresh_dir(spark, "bracket"))
 
@@ -185,6 +189,7 @@ def compare_star_versions(spark: SparkSession, root: str, out_dir: str | None =
 __all__ = [
     "clean_bracket_docs",
     "clean_detailed_feed",
+    "clean_detailed_wide",
     "clean_fixture_docs",
     "clean_historical_feed",
     "compare_star_versions",

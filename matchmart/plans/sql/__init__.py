@@ -4,6 +4,9 @@ Each ``.sql`` file holds one SELECT named for what it computes; shared steps (th
 the star tables, the views) are files too, and ``query_sql`` prefixes a query with the steps
 it depends on as common table expressions. The test suite runs these texts with DuckDB and
 compares their results with the Spark jobs of the same name.
+
+Queries of the mart star start from staged rows: the tables ``mart_staged_matches`` and
+``mart_dims_input``, which the tests provide.
 """
 
 from __future__ import annotations
@@ -38,10 +41,6 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "check_range": ("etl_match_fact",),
     "check_unique": ("etl_team_dim",),
     "stadium_city_assignment": ("etl_stadium_dim",),
-    "mart_hist_rows": (),
-    "mart_other_rows": (),
-    "mart_staged_matches": ("mart_hist_rows", "mart_other_rows"),
-    "mart_dims_input": ("mart_hist_rows", "mart_other_rows"),
     "mart_dim_team": ("mart_dims_input",),
     "mart_dim_city": ("mart_dims_input",),
     "mart_stadium_pairs": ("mart_dim_city",),
@@ -82,7 +81,9 @@ DEPENDS: dict[str, tuple[str, ...]] = {
 }
 
 # Steps that are building blocks rather than queries of their own.
-_STEPS_ONLY = {"etl_rows", "mart_hist_rows", "mart_other_rows", "mart_dims_input", "mart_stadium_pairs", "mart_keyed"}
+_STEPS_ONLY = {"etl_rows", "mart_stadium_pairs", "mart_keyed"}
+# Tables of staged rows that queries of the mart star read besides the raw ones.
+STAGED = {"mart_staged_matches", "mart_dims_input"}
 
 
 def load(name: str) -> str:
@@ -103,9 +104,14 @@ def _closure(name: str) -> list[str]:
     return ordered[:-1]
 
 
+def reads_staged(name: str) -> bool:
+    """Whether a query reads staged rows of the mart."""
+    return any(step in STAGED for step in _closure(name))
+
+
 def query_sql(name: str) -> str:
     """A standalone query: ``name`` with every step it depends on as a CTE."""
-    steps = _closure(name)
+    steps = [step for step in _closure(name) if step not in STAGED]
     body = load(name)
     if not steps:
         return body
@@ -113,6 +119,11 @@ def query_sql(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Reference SQL of every query that has one."""
     return {name: query_sql(name) for name in DEPENDS if name not in _STEPS_ONLY}
+
+
+def oracle_queries() -> dict[str, str]:
+    """The reference SQL that reads the raw tables alone."""
+    return {name: sql for name, sql in reference_queries().items() if not reads_staged(name)}

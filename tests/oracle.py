@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 
 TABLES = (
     "merged_matches",
@@ -21,8 +22,11 @@ TABLES = (
 )
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str, given: dict[str, pa.Table] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables of ``folder`` and those ``given``."""
     con = duckdb.connect()
+    for name, table in (given or {}).items():
+        con.register(name, table)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)

@@ -17,6 +17,7 @@ import pytest
 
 from matchmart import vocab
 from matchmart.plans import jobs
+from matchmart.plans.feeds import WIDE_COLUMNS
 from tests.conftest import data_root
 from tests.oracle import as_bag
 
@@ -297,3 +298,25 @@ def test_harmonized_merged_file_matches_row_by_row_version(spark, folder):
     got = as_bag(tuple(r) for r in jobs.harmonize_merged_matches(spark, f"{data_root()}/{folder}").collect())
     exp = as_bag(expected)
     assert got == exp, (list((got - exp).elements())[:3], list((exp - got).elements())[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_detailed_feed(spark, folder):
+    teams, cities = aliases_of(folder, "team"), aliases_of(folder, "city")
+    expected = set()
+    for r in read(folder, "detail_rows").to_pylist():
+        raw = None if r["datetime"] is None else r["datetime"].replace("\xa0", " ").strip()
+        try:
+            date = dt.datetime.strptime(raw, "%d %b %Y - %H:%M")
+        except (TypeError, ValueError):
+            date = None
+        home, away = (clean_team(r[f"{side}_team_name"], teams) for side in ("home", "away"))
+        expected.add((
+            r["year"], raw, norm_round(r["stage"]), r["stadium"], clean_city(r["city"], cities), home, r["home_team_goals"],
+            r["away_team_goals"], away, r["win_conditions"], r["attendance"], r["half_time_home_goals"], r["half_time_away_goals"],
+            r["referee"], r["assistant_1"], r["assistant_2"], r["round_id"], r["match_id"], r["home_team_initials"],
+            r["away_team_initials"], date, r["edition"],
+        ))
+    found = jobs.cleaned_detailed_wide(spark, f"{data_root()}/{folder}")
+    assert found.columns == list(WIDE_COLUMNS)
+    assert as_bag(map(tuple, found.collect())) == as_bag(expected)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from matchmart.llm.common import stored
+
 
 class Projections:
     """The hash functions of all tables: ``hashes`` projections each, cut every ``width``."""
@@ -131,14 +133,18 @@ def nearest_neighbours(
     are searched; more of them, or wider intervals, find more neighbours at more cost. Of
     equal vectors only the ``k + 1`` smallest ids are indexed, since no others can be among
     the nearest, and equal queries are searched once. Buckets of more than ``group_rows``
-    vectors are split over tasks. Repeated ids count as one row.
+    vectors are split over tasks. Queries whose buckets hold fewer than ``k`` others are compared with
+    all vectors, in blocks of ``group_rows``. Repeated ids count as one row, and vectors of another
+    length than most take no part.
     """
     vectors, queries = (
         usable(df.select(F.col("vec_id").cast("long"), "embedding")).where("vec_id is not null").distinct()
         for df in (vectors, queries)
     )
-    some = vectors.select(F.size("embedding").alias("n")).first()
-    projections = Projections(some["n"] if some else 1, tables, hashes, width)
+    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    length = lengths["n"] if lengths else 1
+    vectors, queries = (df.where(F.size("embedding") == length) for df in (vectors, queries))
+    projections = Projections(length, tables, hashes, width)
     same = Window.partitionBy("embedding").orderBy("vec_id")
     indexed = vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     index = _buckets(indexed, projections, 1, "vec_id")
@@ -151,12 +157,19 @@ def nearest_neighbours(
         .select("bucket", "query_key", "embedding", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .toDF("visited", "query_key", "embedding", "visited_part")
     )
-    found = (
-        visits.groupBy("visited", "visited_part")
-        .cogroup(rows.groupBy("bucket", "part"))
-        .applyInArrow(_nearest_in_bucket(k + 1), "query_key long, vec_id long, score double")
-        .distinct()
-    )
+    result = "query_key long, vec_id long, score double"
+    found = visits.groupBy("visited", "visited_part").cogroup(rows.groupBy("bucket", "part")).applyInArrow(_nearest_in_bucket(k + 1), result)
+    found = stored(vectors.sparkSession, found.distinct(), "found-neighbours")
+
+    candidates = indexed.count()
+    counts = found.groupBy("query_key").count()
+    short = asked.join(counts, "query_key", "left").where(F.coalesce("count", F.lit(0)) < min(k + 1, candidates)).select("query_key", "embedding")
+    if not short.isEmpty():
+        blocks = -(-candidates // group_rows)
+        everywhere = short.withColumn("asked_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        blocked = indexed.select("vec_id", F.col("embedding").alias("embedding"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+        rest = everywhere.groupBy("asked_block").cogroup(blocked.groupBy("block")).applyInArrow(_nearest_in_bucket(k + 1), result)
+        found = found.unionByName(rest).distinct()
     best = Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id")
     nearest = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     answered = queries.join(asked, "embedding").select(F.col("vec_id").alias("query_id"), "query_key").join(nearest, "query_key")

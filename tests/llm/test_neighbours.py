@@ -46,6 +46,16 @@ def test_few_rows(spark):
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_alone_in_their_buckets_and_vectors_of_other_lengths(spark):
+    rows = [(0, [1.0, 0.0], 1), (1, [-1.0, 0.01], 1), (2, [-1.0, -0.01], 1), (3, [0.01, 1.0], 1), (50, [0.0, -1.0], 1)]
+    vectors = spark.createDataFrame(rows + [(100, [1.0, 2.0, 3.0], 1), (101, [1.0], 1)], SCHEMA)
+    for group_rows in (2, 50_000):
+        found = {}
+        for r in nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), group_rows=group_rows).orderBy("query_id", "rank").collect():
+            found.setdefault(r["query_id"], []).append(r["vec_id"])
+        assert found == {query: [v for v, _ in own] for query, own in brute_force(rows, 5).items()}
+
+
 def test_probes_come_in_order_of_their_cost():
     place = np.array([0.1, 0.6, 2.45])
     found = [np.frombuffer(b, "<i2") for b in probes(place, 20)]

@@ -39,12 +39,15 @@ class WordIds:
 
     Valid for tokenizers that never join characters over white space and ignore the case of
     ASCII letters. Words of Latin letters, with or without punctuation behind them, go straight
-    to the tokenizer's model if that gives the same ids for a few of them.
+    to the tokenizer's model if that gives the same ids for a few of them. Texts that spell out one of
+    the tokenizer's special tokens are tokenized as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.plain = Tokenizer.from_file(path)
+        self.special = [token.content.lower().encode() for token in self.plain.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
         trial = ["a", "unbelievable", "straße", "ñandú,", "déjà", "ǆor!?", "end."]
@@ -77,7 +80,9 @@ class WordIds:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.lower().split() for text in texts]
+        lowered = [text.lower() for text in texts]
+        whole = {row for row, text in enumerate(lowered) if any(token in text for token in self.special)}
+        split = [[] if row in whole else text.split() for row, text in enumerate(lowered)]
         new = list({word for words in split for word in words if word not in self.known})
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
@@ -88,6 +93,8 @@ class WordIds:
             words = [word.decode() for word in part]
             known.update(zip(part, self._words(words) if self.direct else self._whole(words)))
         ids = [b"".join([known[word] for word in words]) for words in split]
+        for row in whole:
+            ids[row] = np.array(self.plain.encode(texts[row].decode(), add_special_tokens=False).ids, "<u4").tobytes()
         for word in new:
             if len(word) > CACHED_BYTES:
                 del known[word]

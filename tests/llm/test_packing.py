@@ -19,7 +19,7 @@ TEXTS = [
     "Hello, World! It's a small TEST; isn't it?",
     "ÀÉÎ éàü ß ſ İstanbul ΣΑΣ éá",
     "no break space\x1cand\x85controls",
-    "<|endoftext|> is text",
+    "a <|endoftext|> b<|startoftext|>c <|ENDOFTEXT|> <| endoftext|>",
     "word " * 700,
     "x" * 3000,
     "12345 1 2 3",
@@ -38,7 +38,6 @@ def test_pieces_hold_every_id_once(spark, path):
     tokenizer = Tokenizer.from_file(path)
     expected = []
     for doc_id, text, _ in rows:
-        tokenizer.encode_special_tokens = True
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), 50)):
             part = np.array(ids[start : start + 50], "<u4")

@@ -37,27 +37,28 @@ def run_back(inputs: np.ndarray, weights: np.ndarray, state: np.ndarray, wanted)
     ``wanted`` takes the states and returns the loss's gradient for each of them. Returns
     the states and the gradients of ``inputs`` and ``weights``.
     """
-    size, kept = state.shape[1], []
-    states = np.empty((*inputs.shape[:2], size), inputs.dtype)
+    steps, lanes, size = *inputs.shape[:2], state.shape[1]
+    states, gates = np.empty((steps + 1, lanes, size), inputs.dtype), np.empty((steps, lanes, 2 * size), inputs.dtype)
+    candidates, inner = np.empty((2, steps, lanes, size), inputs.dtype)
+    states[0] = state
     for place, row in enumerate(inputs):
-        after, gates, candidate, inner = step(row, state, weights)
-        kept.append((state, gates, candidate, inner))
-        states[place] = state = after
-    outer = wanted(states)
-    d_inputs, d_weights, d_state = np.empty_like(inputs), np.zeros_like(weights), np.zeros_like(state)
-    for place in range(len(inputs) - 1, -1, -1):
-        before, gates, candidate, inner = kept[place]
-        reset, update = gates[:, :size], gates[:, size:]
-        d_after = d_state + outer[place]
-        d_candidate = d_after * (1 - update) * (1 - candidate**2)
-        d_inputs[place, :, :size] = d_candidate * inner * reset * (1 - reset)
-        d_inputs[place, :, size : 2 * size] = d_after * (before - candidate) * update * (1 - update)
-        d_inputs[place, :, 2 * size :] = d_candidate
-        d_recurrent = d_inputs[place].copy()
-        d_recurrent[:, 2 * size :] *= reset
-        d_weights += before.T @ d_recurrent
-        d_state = d_after * update + d_recurrent @ weights.T
-    return states, d_inputs, d_weights
+        states[place + 1], gates[place], candidates[place], inner[place] = step(row, states[place], weights)
+    outer = wanted(states[1:])
+    before, reset, update = states[:-1], gates[..., :size], gates[..., size:]
+    # How the gradient of each state passes to the three inputs, and to what the recurrence adds to them.
+    passed = np.empty((steps, lanes, 3, size), inputs.dtype)
+    passed[:, :, 2] = (1 - update) * (1 - candidates**2)
+    passed[:, :, 0] = passed[:, :, 2] * inner * reset * (1 - reset)
+    passed[:, :, 1] = (before - candidates) * update * (1 - update)
+    recurrent = passed.copy()
+    recurrent[:, :, 2] *= reset
+    back, after, d_state = np.ascontiguousarray(weights.T), np.empty((steps, lanes, 1, size), inputs.dtype), np.zeros_like(state)
+    for place in range(steps - 1, -1, -1):
+        after[place, :, 0] = d_after = d_state + outer[place]
+        recurrent[place] *= after[place]
+        d_state = d_after * update[place] + recurrent[place].reshape(lanes, 3 * size) @ back
+    d_weights = before.reshape(-1, size).T @ recurrent.reshape(-1, 3 * size)
+    return states[1:], (passed * after).reshape(inputs.shape), d_weights
 
 
 class Adagrad:

@@ -160,18 +160,25 @@ class LanguageModel:
             gradients["classes"] += states.T @ error
             gradients["class_bias"] += error.sum(axis=0)
             gradients["states"] = error @ self.weights["classes"].T
-        order = np.argsort(classes, kind="stable")
-        borders = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        # Rows in the order of their classes, so that each class is one stretch.
+        order = np.argsort(classes.astype(np.int8), kind="stable")
+        borders = np.searchsorted(classes[order], np.arange(CLASSES + 1)).tolist()
+        order = order[: borders[-1]]
+        sorted_states, places, inside = states[order], wanted[order] % CLASS, np.empty(len(order), np.float32)
+        back = None if gradients is None else np.empty_like(sorted_states)
         for own, (first, last) in enumerate(zip(borders[:-1], borders[1:])):
-            rows = order[first:last]
-            if len(rows):
-                logits = states[rows] @ self.weights["words"][own] + self.weights["word_bias"][own]
-                inside, error = _log_softmax(logits, wanted[rows] % CLASS, gradients is not None)
-                result[rows] += inside
+            if first < last:
+                part, words = sorted_states[first:last], self.weights["words"][own]
+                logits = part @ words
+                logits += self.weights["word_bias"][own]
+                inside[first:last], error = _log_softmax(logits, places[first:last], gradients is not None)
                 if gradients is not None:
-                    gradients["words"][own] += states[rows].T @ error
+                    gradients["words"][own] += part.T @ error
                     gradients["word_bias"][own] += error.sum(axis=0)
-                    gradients["states"][rows] += error @ self.weights["words"][own].T
+                    back[first:last] = error @ words.T
+        result[order] += inside
+        if gradients is not None:
+            gradients["states"][order] += back
         return result
 
     def learn(self, texts: list[np.ndarray]) -> None:

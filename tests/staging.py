@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import unicodedata
 from functools import cache
 
 import pyarrow as pa
@@ -12,7 +13,8 @@ import pyarrow.parquet as pq
 from matchmart import vocab
 from tests.conftest import data_root
 
-SPACES = "                　"
+#: All Unicode space separators.
+SPACES = "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c) == "Zs")
 LAYOUT = pa.schema(
     [
         *[(name, pa.string()) for name in ("home_team", "away_team")],

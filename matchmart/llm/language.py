@@ -20,25 +20,66 @@ from matchmart.llm.automaton import SuffixAutomaton
 from matchmart.llm.common import map_slices
 
 UNDETERMINED = "und"
-#: Symbols: 0 for runs of anything but letters, 1 for letters outside the samples' alphabet.
+#: Symbols: 0 for runs of anything but letters, 1 for letters that no sample holds.
 SPACE, FOREIGN, FIRST = 0, 1, 2
-SYMBOLS = 64
 #: A long text is parsed in stretches of this many symbols, all at once.
 STRETCH = 512
-_BROKEN = np.int32(1 << 30)
 
 
-@dataclass
-class LanguageModel:
-    """Languages, their samples' sizes, the alphabet, and each automaton's transitions.
+class Transitions:
+    """An automaton's transitions, packed into one array whatever the size of the alphabet.
 
-    ``edges[k]`` holds (state, symbol, next state) of language ``k``.
+    The transition of a state on a symbol lies at ``starts[state] + symbol``, if ``owners``
+    names the state there. Most states have few transitions, so their rows interlock.
     """
 
+    def __init__(self, automaton: SuffixAutomaton, symbols: int):
+        rows = [(state, symbol, to) for state, row in enumerate(automaton.nexts) for symbol, to in row.items()]
+        edges = np.array(rows, np.int32).reshape(-1, 3)
+        states = int(edges[:, [0, 2]].max(initial=0)) + 1
+        self.first = np.zeros(symbols, np.int32)
+        self.first[edges[edges[:, 0] == 0, 1]] = edges[edges[:, 0] == 0, 2]
+        self.starts = np.zeros(states, np.int32)
+        sizes = np.bincount(edges[:, 0], minlength=states)
+        begins = np.cumsum(sizes) - sizes
+        free = np.ones(2 * (symbols + len(edges)), bool)
+        low = symbols
+        for state in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
+            own = edges[begins[state] : begins[state] + sizes[state], 1]
+            while True:
+                if low + 256 + symbols > len(free):
+                    free = np.concatenate([free, np.ones(len(free), bool)])
+                starts = low + np.flatnonzero(free[low : low + 256]) - own[0]
+                fitting = np.flatnonzero(free[starts[:, None] + own].all(axis=1))
+                if len(fitting):
+                    break
+                low += 128
+            self.starts[state] = starts[fitting[0]]
+            free[self.starts[state] + own] = False
+        # A single transition fits every gap.
+        single = np.flatnonzero(sizes == 1)
+        free = np.concatenate([free, np.ones(len(single), bool)])
+        self.starts[single] = np.flatnonzero(free[symbols:])[: len(single)] + symbols - edges[begins[single], 1]
+        places = self.starts[edges[:, 0]] + edges[:, 1]
+        size = max(places.max(initial=0), self.starts.max()) + symbols + 1
+        self.owners, self.targets = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+        self.owners[places], self.targets[places] = edges[:, 0], edges[:, 2]
+
+    def follow(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states, and which phrases end before their symbol, which then starts the next one."""
+        places = self.starts[states] + symbols
+        ended = self.owners[places] != states
+        return np.where(ended, self.first[symbols], self.targets[places]), ended
+
+
+@dataclass
+class LanguageModel:
+    """Languages, their samples' sizes, the alphabet, and each automaton's transitions."""
+
     languages: list[str]
     sizes: list[int]
     alphabet: str
-    edges: list[np.ndarray]
+    transitions: list[Transitions]
 
     @cached_property
     def parser(self) -> Parser:
@@ -53,7 +94,7 @@ def _letters() -> np.ndarray:
 
 def _symbol_table(alphabet: str) -> np.ndarray:
     """Symbol of every code point, capital letters as small ones."""
-    table = np.where(_letters(), FOREIGN, SPACE).astype(np.uint8)
+    table = np.where(_letters(), FOREIGN, SPACE).astype(np.int32)
     for symbol, letter in enumerate(alphabet, FIRST):
         for form in {letter, letter.upper()}:
             if len(form) == 1:
@@ -72,20 +113,11 @@ def _symbols(text: str, table: np.ndarray) -> np.ndarray:
 def train(samples: dict[str, str]) -> LanguageModel:
     """Build one suffix automaton per language from its sample text."""
     languages = sorted(samples)
-    counts: dict[str, int] = {}
-    for text in samples.values():
-        for letter in filter(str.isalpha, text.lower()):
-            counts[letter] = counts.get(letter, 0) + 1
-    alphabet = "".join(sorted(sorted(counts, key=lambda letter: (-counts[letter], letter))[: SYMBOLS - FIRST]))
-    table, sizes, edges = _symbol_table(alphabet), [], []
-    for language in languages:
-        symbols = _symbols(samples[language], table)
-        automaton = SuffixAutomaton([symbols.tolist()])
-        sizes.append(len(symbols))
-        edges.append(
-            np.array([(s, c, t) for s, row in enumerate(automaton.nexts) for c, t in row.items()], np.int32).reshape(-1, 3)
-        )
-    return LanguageModel(languages, sizes, alphabet, edges)
+    alphabet = "".join(sorted({letter for text in samples.values() for letter in text.lower() if letter.isalpha()}))
+    table = _symbol_table(alphabet)
+    symbols = [_symbols(samples[language], table) for language in languages]
+    transitions = [Transitions(SuffixAutomaton([own.tolist()]), FIRST + len(alphabet)) for own in symbols]
+    return LanguageModel(languages, [len(own) for own in symbols], alphabet, transitions)
 
 
 class Parser:
@@ -94,14 +126,6 @@ class Parser:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.table = _symbol_table(model.alphabet)
-        self.moves = []
-        for edges in model.edges:
-            states = int(edges[:, [0, 2]].max(initial=0)) + 1
-            moves = np.zeros((states, SYMBOLS), np.int32)
-            moves[edges[:, 0], edges[:, 1]] = edges[:, 2]
-            # A symbol that ends a phrase starts the next one.
-            np.copyto(moves, moves[0] | _BROKEN, where=moves == 0)
-            self.moves.append(moves.ravel())
 
     def phrases(self, stretches: list[np.ndarray]) -> np.ndarray:
         """Phrases of each stretch (columns) in each language (rows)."""
@@ -111,13 +135,12 @@ class Parser:
         for lane, source in enumerate(order):
             grid[: sizes[source], lane] = stretches[source]
         active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(len(grid)), side="right")
-        found = np.zeros((len(self.moves), len(sizes)), np.int32)
-        for moves, counts in zip(self.moves, found):
+        found = np.zeros((len(self.model.transitions), len(sizes)), np.int32)
+        for transitions, counts in zip(self.model.transitions, found):
             states = np.zeros(len(sizes), np.int32)
             for row, lanes in zip(grid, active):
-                now = moves[states[:lanes] * SYMBOLS + row[:lanes]]
-                counts[:lanes] += now >> 30
-                states[:lanes] = now & (_BROKEN - 1)
+                states, ended = transitions.follow(states[:lanes], row[:lanes])
+                counts[:lanes] += ended
         result = np.empty_like(found)
         result[:, order] = found + (sizes[order] > 0)
         return result
@@ -149,10 +172,12 @@ def sample_texts(labelled: DataFrame, characters: int = 40_000, excerpt: int = 6
 
     Rows are chosen by a hash of their text, at a rate set from each language's row count,
     so no language's rows are gathered or sorted. Each contributes an excerpt of at most
-    ``excerpt`` characters. Only this sample reaches the driver.
+    ``excerpt`` characters, from a place that the hash chooses anywhere in the text. Only this
+    sample reaches the driver.
     """
+    place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1) + 1
     rows = labelled.where("lang is not null and text is not null").select(
-        "lang", F.substring("text", 1, excerpt).alias("text"), F.xxhash64("text").alias("hash")
+        "lang", F.substring("text", place.cast("int"), excerpt).alias("text"), F.xxhash64("text").alias("hash")
     )
     sizes = {r["lang"]: r["characters"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("characters")).collect()}
     if not sizes:

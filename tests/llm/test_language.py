@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from matchmart.llm.common import read_columns, remainder
-from matchmart.llm.language import Parser, _symbols, identify_languages, relabel, train
+from matchmart.llm.language import Parser, _symbols, identify_languages, relabel, sample_texts, train
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "eng", "ölt", "und"]}
 
@@ -37,6 +37,26 @@ def test_phrases_are_the_longest_matches():
     assert (found[known] == np.array(expected)[known]).all()
 
 
+def test_large_alphabets_keep_every_letter():
+    rng = random.Random(4)
+    scripts = {"low": range(0x4E00, 0x4E00 + 900), "high": range(0x5E00, 0x5E00 + 900), "few": range(0x3B1, 0x3BA)}
+    words = {lang: ["".join(map(chr, rng.choices(letters, k=3))) for _ in range(400)] for lang, letters in scripts.items()}
+    write = lambda lang, size: "".join(rng.choices(words[lang], k=size))
+    samples = {lang: "".join(map(chr, scripts[lang])) + write(lang, 1500) for lang in scripts}
+    parser = Parser(train(samples))
+    texts = [write(lang, 60) for lang in scripts for _ in range(5)]
+    assert parser.identify(texts)[0] == [lang for lang in scripts for _ in range(5)]
+    found = parser.phrases([_symbols(t, parser.table) for t in texts])
+    own = sorted(samples).index("low")
+    assert found[own][:5].tolist() == [slow_phrases(t, samples["low"]) for t in texts[:5]]
+
+
+def test_samples_come_from_all_parts_of_a_text(spark):
+    rows = [("aa", f"{i} " + "start " * 200 + "later " * 2000) for i in range(20)]
+    found = sample_texts(spark.createDataFrame(rows, "lang string, text string"), 20_000)["aa"]
+    assert found.count("later") > 3 * found.count("start")
+
+
 def test_odd_texts(spark):
     labelled = [(lang, sample(lang, 50, i)) for i in range(5) for lang in SYLLABLES] + [(None, "x"), ("aa", None)]
     learned = spark.createDataFrame(labelled, "lang string, text string")

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from matchmart.llm import gru
-from matchmart.llm.common import hashed_sample, map_slices, utf8
+from matchmart.llm.common import map_slices, utf8
 from matchmart.llm.decontaminate import words_of
 
 WINDOW, STRIDE = 32, 24
@@ -214,27 +215,31 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 5, batch: int =
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, max_texts: int, max_characters: int) -> tuple[list[bytes], np.ndarray]:
-    """At most ``max_texts`` texts of each label, cut after ``max_characters``.
+    """Whole texts of each label: at most ``max_texts``, and no more once they hold ``max_characters``.
 
-    The labels are sampled first, so only a bounded table is joined to the documents.
+    The labels are sampled first, so only a bounded table is joined to the documents. Texts
+    are taken in the order of a hash, so the same tables always give the same sample.
     """
     texts, found = [], []
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    before = F.coalesce(F.sum(F.length("text")).over(Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     for label in (0, 1):
-        chosen = hashed_sample(labels.where(F.col("label") == label).select("doc_id"), max_texts).limit(max_texts).distinct()
-        own = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select(F.substring("text", 1, max_characters))
-        rows = own.limit(max_texts).collect()
+        chosen = labels.where(F.col("label") == label).select("doc_id").distinct().orderBy(*order).limit(max_texts)
+        own = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        kept = own.withColumn("before", before).where(F.col("before") < max_characters)
+        rows = kept.orderBy(*order, "text").select("text").limit(max_texts).collect()
         texts += [row[0].encode() for row in rows]
         found += [label] * len(rows)
     return texts, np.array(found, np.float32)
 
 
 def score_toxicity(
-    spark: SparkSession, docs: DataFrame, labels: DataFrame, max_texts: int = 4000, max_characters: int = 6000
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, max_texts: int = 4000, max_characters: int = 12_000_000
 ) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``docs`` (``doc_id``, ``text``).
 
-    Learns from at most ``max_texts`` documents of each label in ``labels`` (``doc_id``,
-    ``label`` 0 or 1) and the first ``max_characters`` characters of each; whole texts are
+    Learns from at most ``max_texts`` whole documents of each label in ``labels`` (``doc_id``,
+    ``label`` 0 or 1), fewer if they hold more than ``max_characters`` characters; whole texts are
     scored. NULL and wordless texts get the score of an empty window. Without examples of
     both labels, every text gets the same score, near the label that there is (0 without any).
     """

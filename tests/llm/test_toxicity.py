@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from matchmart.llm import gru
-from matchmart.llm.toxicity import STRIDE, WINDOW, _triples, score_toxicity, windows
+from matchmart.llm.toxicity import STRIDE, WINDOW, _triples, sample_labelled, score_toxicity, windows
 
 
 def text(seed: int, toxic: bool, size: int = 80) -> str:
@@ -59,3 +59,13 @@ def test_held_out_texts(spark):
     assert found[903] > 0.3 > found[902] and found[900] == found[901] < 0.3
     same = {r["score"] for r in score_toxicity(spark, docs, labels.where("label = 0")).collect()}
     assert max(same) < 0.1
+
+
+def test_samples_hold_whole_texts_and_repeat(spark):
+    docs = spark.createDataFrame([(i, "mild " * 3000 + f"end{i}") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, label int")
+    texts, found = sample_labelled(docs, labels, max_texts=10, max_characters=70_000)
+    assert found.tolist() == [0] * 5 + [1] * 5
+    assert all(b"end" in text for text in texts)
+    assert sample_labelled(docs.repartition(7), labels.repartition(5), 10, 70_000)[0] == texts
+    assert len(sample_labelled(docs, labels, 3, 10**9)[0]) == 6

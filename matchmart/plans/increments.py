@@ -1,4 +1,4 @@
-"""Growing a stored etl star by newly arrived matches, and comparing two of its versions.
+"""Growing and correcting a stored etl star, and comparing two of its versions.
 
 A star that can grow is published with one more table, ``match_line``: the line of the merged file
 that each match came from. It tells which rows are already loaded. New members and matches continue
@@ -70,6 +70,31 @@ def load_matches(spark: SparkSession, rows: DataFrame, root: str) -> str:
     return publish_tables({**added, "match": match, "match_line": numbered.select("line_no", "id_match")}, root, extends=version)
 
 
+def correct_matches(spark: SparkSession, corrections: DataFrame, root: str) -> str:
+    """Put corrected lines of the merged file in place of the stored matches of the same ``line_no``.
+
+    ``corrections`` are typed canonical rows before filtering. A corrected match keeps its id; one
+    whose correction the etl filters drop goes; lines not stored yet get the next ids. Members keep
+    their ids, used or not. The matches of other lines are copied as they are. All tables become one
+    new version, committed last, so a failed run leaves the earlier one in place. Returns its id.
+    """
+    stored = read_published(spark, root)
+    checkpoint_dir(spark)
+    corrections = corrections.join(stored["match_line"], "line_no", "left").checkpoint(eager=True)
+    rows = etl.etl_rows(corrections)
+    added = new_members(stored, rows)
+    last = stored["match"].agg(F.max("id_match")).first()[0] or 0
+    fresh = number_by_unique_key(rows.where("id_match is null").drop("id_match"), "line_no", "id_match")
+    fresh = fresh.withColumn("id_match", F.col("id_match") + last)
+    numbered = rows.where("id_match is not null").unionByName(fresh)
+    tables = {kind: stored[kind].unionByName(added[kind]) for kind in _DIMENSIONS}
+    corrected = etl.keyed_matches(numbered, *[bounded_broadcast(tables[kind]) for kind in ("team", "stadium", "edition")])
+    replaced = bounded_broadcast(corrections.where("id_match is not null").select("id_match"))
+    for name, now in (("match", corrected), ("match_line", numbered.select("line_no", "id_match"))):
+        tables[name] = stored[name].join(replaced, "id_match", "left_anti").select(*now.columns).unionByName(now)
+    return publish_tables(tables, root)
+
+
 CONTENT = ("home_team", "away_team", "home_result", "away_result", "result", "date", "round", "city", "stadium", "edition")
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import etl, kpi, mart, match_stories, quality, ratings, team_names
+from matchmart.plans import etl, kpi, mart, match_stories, quality, ratings, repairs, team_names
 from matchmart.plans.feeds import (
     bracket_seed,
     clean_bracket,
@@ -328,6 +328,13 @@ def merged_feeds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def harmonized_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """The merged feeds, with teams, rounds and results of the documents cleaned like those of the other feeds."""
+    aliases = read_table(spark, root, "name_aliases")
+    documents = [etl.harmonize_matches(clean(spark, root), aliases) for clean in (cleaned_bracket, cleaned_fixture)]
+    return merge_feeds(cleaned_historical(spark, root), cleaned_detailed(spark, root), *documents, read_table(spark, root, "detail_rows"))
+
+
 def bracket_seed_job(spark: SparkSession, root: str) -> DataFrame:
     return bracket_seed(read_table(spark, root, "bracket_docs"))
 
@@ -524,6 +531,10 @@ def match_lead_changes(spark: SparkSession, root: str) -> DataFrame:
 # --- teams ---------------------------------------------------------------------------------
 
 
+def duplicate_matches(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.duplicate_matches(harmonize_merged_matches(spark, root))
+
+
 def team_strength(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_strength(mart_names_view(spark, root))
 
@@ -539,10 +550,7 @@ def suggest_name_aliases(spark: SparkSession, root: str) -> DataFrame:
 def results_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Results of each region's teams; names in the documents are cleaned like those of the other feeds."""
     aliases = read_table(spark, root, "name_aliases")
-    documents = [etl.harmonize_matches(clean(spark, root), aliases) for clean in (cleaned_bracket, cleaned_fixture)]
-    matches = merge_feeds(
-        cleaned_historical(spark, root), cleaned_detailed(spark, root), *documents, read_table(spark, root, "detail_rows")
-    )
+    matches = harmonized_feeds(spark, root)
     return team_names.results_by_region(matches, team_names.team_regions(read_table(spark, root, "history_rows"), aliases))
 
 

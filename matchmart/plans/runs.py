@@ -12,7 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import etl, increments, jobs, mart, quality
+from matchmart.functions import date_with_fallback
+from matchmart.operators.keys import number_rows
+from matchmart.plans import etl, increments, jobs, mart, quality, repairs
 from matchmart.plans.feeds import bracket_seed, fixture_seed
 from matchmart.sources.publish import (
     publish_tables,
@@ -21,7 +23,7 @@ from matchmart.sources.publish import (
     read_published,
     register_newest,
 )
-from matchmart.sources.tables import load_seed, read_table, write_csv, write_parquet
+from matchmart.sources.tables import load_seed, read_table, table_path, write_csv, write_parquet
 from matchmart.session import fresh_dir
 
 log = logging.getLogger(__name__)
@@ -175,6 +177,45 @@ def load_new_editions(spark: SparkSession, root: str, out_dir: str | None = None
     return read_published(spark, target, version)["match"]
 
 
+def apply_corrections(spark: SparkSession, root: str, out_dir: str | None = None, first_year: int = 2014) -> DataFrame:
+    """Publish the star of the merged file, then correct the editions from ``first_year`` on by their
+    harmonised rows. Returns the match table afterwards."""
+    target = out_dir or fresh_dir(spark, "corrected-star")
+    increments.publish_growing_star(jobs.etl_star(spark, root), target)
+    year = F.regexp_extract("edition", "^[0-9]{4}", 0).try_cast("int")
+    corrections = jobs.harmonize_merged_matches(spark, root).where(year >= first_year)
+    version = increments.correct_matches(spark, corrections, target)
+    return read_published(spark, target, version)["match"]
+
+
+def rebuild_star_from_feeds(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and merge the four raw feeds, build the etl star from them and publish it as one version.
+
+    Returns the published matches with names in place of ids. The rows are numbered in the order of
+    their content, so the feeds' own order does not matter.
+    """
+    merged = jobs.harmonized_feeds(spark, root)
+    dated = merged.withColumn("date", F.coalesce("date", date_with_fallback(F.lit(None).cast("string"), F.col("edition"))))
+    order = ["edition", "date", "home_team", "away_team", "stadium", "city", "round", "home_result", "away_result", "result"]
+    star = etl.build_etl_star(number_rows(etl.etl_rows(dated), order, "line_no", split_ties=True))
+    target = out_dir or fresh_dir(spark, "rebuilt-star")
+    version = publish_tables(star.tables(), target)
+    return increments.named_matches(read_published(spark, target, version))
+
+
+def quarantine_matches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hold back the faulty lines of the merged file and return the reasons.
+
+    Writes ``merged_matches`` twice below ``out_dir``: the faulty lines in ``held_back``, for repair,
+    and all others in ``sound``, a folder that ``run_etl`` can read.
+    """
+    out = out_dir or fresh_dir(spark, "quarantine")
+    sound, faulty = repairs.split_faulty(read_table(spark, root, "merged_matches"))
+    write_parquet(sound, table_path(f"{out}/sound", "merged_matches"))
+    write_parquet(faulty, table_path(f"{out}/held_back", "merged_matches"))
+    return repairs.line_faults(read_table(spark, f"{out}/held_back", "merged_matches"))
+
+
 def compare_star_versions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish the star of the merged file as it is and the one of its harmonised rows side by side,
     and show the matches in which they differ."""
@@ -187,6 +228,7 @@ def compare_star_versions(spark: SparkSession, root: str, out_dir: str | None =
 
 
 __all__ = [
+    "apply_corrections",
     "clean_bracket_docs",
     "clean_detailed_feed",
     "clean_detailed_wide",
@@ -199,6 +241,8 @@ __all__ = [
     "load_seeds",
     "merge_feeds",
     "publish_mart_tables",
+    "quarantine_matches",
+    "rebuild_star_from_feeds",
     "run_etl",
     "run_mart",
     "warehouse_query",

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from matchmart.session import checkpoint_dir
 
+#: Unique keys that span more than this many times their number are sorted rather than bucketed.
+SPARSE = 8
+
+
 def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -111,10 +115,15 @@ def number_by_unique_key(df: DataFrame, key: str, name: str, rows_per_bucket: in
     one row per bucket), and ``row_number`` runs inside each bucket. Every step is a
     deterministic function of the data, so a recomputed task gets the same ids, and a query
     that never reads ``name`` skips the window.
+
+    As keys are unique, a bucket holds at most ``SPARSE`` times its share. Where the keys are
+    sparser than that, as after one outlying number, ``number_rows`` sorts the rows instead.
     """
     lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     if not n:
         return df.withColumn(name, F.lit(None).cast("bigint"))
+    if n > rows_per_bucket and hi - lo >= SPARSE * n:
+        return number_rows(df, [key], name)
     # Enough buckets to bound each one's rows, and at least one per core so the numbering
     # window runs on every core.
     buckets = max(1, -(-n // rows_per_bucket), df.sparkSession.sparkContext.defaultParallelism)

@@ -3,6 +3,8 @@ name) and returns the job's result as a DataFrame."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -490,6 +492,8 @@ def run_checks(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     """The whole quality suite over freshly built etl and mart stars: one failure count per
     check. With ``strict``, any failure raises, which blocks publishing."""
     etl_built = etl_star(spark, root)
+    # Several checks read the fact; stored, its keys are looked up once.
+    etl_built = replace(etl_built, match=etl_built.match.checkpoint())
     mart_built = mart_star(spark, root)
     etl_part = quality.etl_checks(etl_built.team, etl_built.match, etl.match_final(etl_built))
     mart_part = quality.mart_checks(spark, mart_built.tables())

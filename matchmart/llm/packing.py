@@ -7,10 +7,10 @@ longest first. Documents then take the planned slots by their rank within their
 from __future__ import annotations
 
 import os
-from array import array
 from bisect import bisect_left, insort
 from dataclasses import dataclass
 from functools import cache
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -19,19 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from matchmart.llm.common import map_slices, stored, utf8
 
 #: Words kept with their ids in each worker; when full, the cache starts anew.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 800_000
 #: Longer words are tokenized each time.
 CACHED_BYTES = 48
 
 
-#: What a byte-level model calls each byte: itself if it prints in Latin-1, else from 256 on.
+#: What a byte-level model calls each byte: itself if it prints in Latin-1, else from 256 on. Spaces stay.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_NAMES = dict(zip(_PRINTED, _PRINTED)) | {b: 256 + n for n, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
-_MARKS = ".,;:!?"
+_BYTE_NAMES = dict(zip(_PRINTED, _PRINTED)) | {b: 256 + n for n, b in enumerate(sorted({*range(256)} - {*_PRINTED}))} | {32: 32}
+_MARKS = punctuation.encode()
+
+
+def _is_latin(word: str) -> bool:
+    """Whether ``word`` is lower-case letters, none beyond the Latin ones that are one character each."""
+    return word.isalpha() and max(word) < "\u0250" and word.lower() == word
 
 
 class WordIds:
@@ -39,8 +45,8 @@ class WordIds:
 
     Valid for tokenizers that never join characters over white space and ignore the case of
     ASCII letters. Words of Latin letters, with or without punctuation behind them, go straight
-    to the tokenizer's model if that gives the same ids for a few of them. Texts that spell out one of
-    the tokenizer's special tokens are tokenized as a whole.
+    to the tokenizer's model, many at a time, if that gives the same ids for a few of them. Texts that
+    spell out one of the tokenizer's special tokens are tokenized as a whole.
     """
 
     def __init__(self, path: str):
@@ -48,56 +54,66 @@ class WordIds:
         self.tokenizer.encode_special_tokens = True
         self.plain = Tokenizer.from_file(path)
         self.special = [token.content.lower().encode() for token in self.plain.get_added_tokens_decoder().values()]
+        self.model = Tokenizer(self.plain.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
         self.known: dict[bytes, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-        trial = ["a", "unbelievable", "straße", "ñandú,", "déjà", "ǆor!?", "end."]
-        self.direct = self._words(trial) == self._whole(trial)
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        ids, others = {}, []
-        tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            letters = word.rstrip(_MARKS)
-            if not letters.isalpha():
-                others.append(word)
-                continue
-            if letters.isascii():
-                named = letters
-            elif max(letters) < "\u0250" and letters.lower() == letters:
-                named = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
-            else:
-                others.append(word)
-                continue
-            marks = word[len(letters) :]
-            if marks not in self.marks:
-                (self.marks[marks],) = self._whole([marks])
-            ids[word] = array("I", [piece.id for piece in tokenize(named)]).tobytes() + self.marks[marks]
-        ids.update(zip(others, self._whole(others)))
-        return [ids[word] for word in words]
+        self.marks: dict[bytes, bytes] = {}
+        # Only a model that marks the last piece of a word shows where the words of many end.
+        suffix, vocabulary = getattr(self.plain.model, "end_of_word_suffix", None), self.plain.get_vocab()
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.last[[number for piece, number in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
+        trial = ["a", "unbelievable", "straße", "ñandú,", "déjà", "ǆor!?", "end.", "it''", 'so_&&"', "là)***", "x's!"]
+        trial = [word.encode() for word in trial]
+        self.direct = bool(suffix) and self._words(trial).items() >= self._whole(trial).items()
+
+    def _whole(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        return {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(words, found)}
+
+    def _letters(self, words: list[bytes], names: str) -> dict[bytes, bytes]:
+        """The model's ids of words of letters; ``names`` holds them as it names their bytes."""
+        if not words:
+            return {}
+        (found,) = self.model.encode_batch_fast([names], add_special_tokens=False)
+        numbers = np.array(found.ids, "<u4")
+        ids, ends = numbers.tobytes(), (4 * np.flatnonzero(self.last[numbers]) + 4).tolist()
+        return {word: ids[start:end] for word, start, end in zip(words, [0, *ends], ends)}
+
+    def _words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of ``words``, and of those without the punctuation behind them."""
+        stems = [word.rstrip(_MARKS) for word in words]
+        new = {*stems}
+        plain = [stem for stem in new if stem.isalpha()]
+        latin = [stem for stem in new if not stem.isascii() and _is_latin(stem.decode())]
+        known = {stem: self.known[stem] for stem in (*plain, *latin) if stem in self.known}
+        plain, latin = ([stem for stem in part if stem not in known] for part in (plain, latin))
+        ids = known | self._letters(plain, b" ".join(plain).decode())
+        ids |= self._letters(latin, b" ".join(latin).decode("latin-1").translate(_BYTE_NAMES))
+        marked = [(word, stem, word[len(stem) :]) for word, stem in zip(words, stems) if len(word) > len(stem) and stem in ids]
+        self.marks |= self._whole(list({marks for _, _, marks in marked} - self.marks.keys()))
+        ids |= {word: ids[stem] + self.marks[marks] for word, stem, marks in marked}
+        return ids | self._whole([word for word in words if word not in ids])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         lowered = [text.lower() for text in texts]
         whole = {row for row, text in enumerate(lowered) if any(token in text for token in self.special)}
         split = [[] if row in whole else text.split() for row, text in enumerate(lowered)]
-        new = list({word for words in split for word in words if word not in self.known})
+        words = set().union(*split)
+        new = list(words.difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({word for words in split for word in words})
-        known = self.known
+            self.known, self.marks = {}, {}
+            new = list(words)
+        known, long = self.known, []
         for start in range(0, len(new), 5000):
-            part = new[start : start + 5000]
-            words = [word.decode() for word in part]
-            known.update(zip(part, self._words(words) if self.direct else self._whole(words)))
-        ids = [b"".join([known[word] for word in words]) for words in split]
+            found = (self._words if self.direct else self._whole)(new[start : start + 5000])
+            long += [word for word in found if len(word) > CACHED_BYTES]
+            known.update(found)
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
         for row in whole:
             ids[row] = np.array(self.plain.encode(texts[row].decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        for word in new:
-            if len(word) > CACHED_BYTES:
-                del known[word]
+        for word in long:
+            known.pop(word, None)
         return ids
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from matchmart.llm.packing import best_fit, pack_documents
+from matchmart.llm.packing import WordIds, best_fit, pack_documents
 
 TEXTS = [
     None,
@@ -55,6 +55,16 @@ def test_pieces_hold_every_id_once(spark, path):
         assert end <= 50
 
 
+def test_a_word_is_tokenized_once_whatever_punctuation_follows(path, monkeypatch):
+    words, asked = WordIds(path), []
+    words.encode(["unbelievable déjà".encode()])
+    monkeypatch.setattr(words, "_letters", lambda own, names: asked.extend(own) or {})
+    text = "Unbelievable, unbelievable!? déjà&& déjà' (unbelievable) it's!"
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode([text.encode()])[0], "<u4").tolist() == expected
+    assert asked == []
+
+
 def test_no_documents(spark, path):
     assert pack_documents(spark, spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 

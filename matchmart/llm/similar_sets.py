@@ -8,7 +8,8 @@ its lists. Two relations between sets keep the work small:
   too few shingles behind them are skipped together, a block of equal sizes at a time.
 * A set is first compared with its leader, the set that it shares most of its posted shingles with. If they
   link, it takes over the leader's answers, and only sets outside the group found so far are compared
-  with it. Two sets with one leader are compared by their few differences from it, not as a whole.
+  with it. Two sets with one leader are found and compared by their few differences from it, not as a
+  whole: edited copies of one text share most of that text, but seldom an edit.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _DRAWN = 64
 _FREQUENT = 1 << 20
 #: Linked sets meet in so many lists at least, if both post enough shingles.
 _MEETINGS = 32
+#: A set in a list of so many is compared with a leader even if they share few posted shingles.
+_LONG = 256
 _POSTING = "shingle long, node long, size int, place int"
 
 
@@ -92,16 +95,24 @@ def _frequent(sizes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.log2(np.maximum(rows["n"].to_numpy(np.float64), 1))[order].astype(np.uint8)
 
 
+def _rarest_first(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Sorted shingles in the order that all sets use: rare ones by their hash, then frequent ones by count."""
+    values, levels = frequent
+    if not len(values):
+        return shingles
+    at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+    level = np.where(values[at] == shingles, levels[at], 0)
+    return shingles[np.argsort(level, kind="stable")] if level.any() else shingles
+
+
 def _postings(spark: SparkSession, docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """The rarest fifth of every set's shingles, with the set's size and their place in its order.
 
-    All sets use one order: rare shingles by their hash, then frequent ones by count. It
-    decides only how long the lists are, not what is found.
+    The order decides only how long the lists are, not what is found.
     """
     shared = spark.sparkContext.broadcast(frequent)
 
     def post(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values, levels = shared.value
         parts, nodes, sizes, seen = [], [], [], set()
         for node, text in zip(batch.column("node").to_pylist(), utf8(batch, "text")):
             if node in seen:
@@ -110,12 +121,7 @@ def _postings(spark: SparkSession, docs: DataFrame, words: int, frequent: tuple[
             shingles = shingle_set(text, words)
             if not len(shingles):
                 continue
-            if len(values):
-                at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                level = np.where(values[at] == shingles, levels[at], 0)
-                if level.any():
-                    shingles = shingles[np.argsort(level, kind="stable")]
-            parts.append(shingles[: len(shingles) // 5 + 1])
+            parts.append(_rarest_first(shingles, shared.value)[: len(shingles) // 5 + 1])
             nodes.append(node)
             sizes.append(len(shingles))
         lengths = np.array([len(p) for p in parts], np.int64)
@@ -177,21 +183,22 @@ def _meetings(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _closest_leads(lists: DataFrame) -> DataFrame:
-    """For each set, the list leader that it shares most posted shingles with, at least a quarter of them.
+    """For each set, the list leader that it shares most posted shingles with.
 
-    A list's leader is the set whose posted shingles most often occur in others too: among edited
-    copies that is the text they come from, or the least edited one. Gives ``a`` and ``b``.
+    They share at least a quarter of them, or a long list. A list's leader is the set whose posted
+    shingles most often occur in others too: among edited copies that is the text they come from, or
+    the least edited one. Gives ``a`` and ``b``.
     """
     posted = F.floor(F.col("size") / 5) + 1
     known = lists.groupBy("node", "size").agg((F.count("*") / posted).alias("known")).select("node", "known")
-    leads = lists.join(known, "node").groupBy("shingle").agg(F.max(F.struct("known", "node"))["node"].alias("lead"))
-    met = lists.join(leads, "shingle").where("node != lead").groupBy("node", "lead", "size").agg(F.count("*").alias("lists"))
-    met = met.where(4 * F.col("lists") >= posted)
+    leads = lists.join(known, "node").groupBy("shingle").agg(F.max(F.struct("known", "node"))["node"].alias("lead"), F.count("*").alias("sets"))
+    met = lists.join(leads, "shingle").where("node != lead").groupBy("node", "lead", "size").agg(F.count("*").alias("lists"), F.max("sets").alias("sets"))
+    met = met.where((4 * F.col("lists") >= posted) | (F.col("sets") >= _LONG))
     return met.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("lists", "lead"))["lead"].alias("b"))
 
 
 def _pairs_between_groups(lists: DataFrame) -> DataFrame:
-    """Pairs of sets that meet in a list, are in different groups (``root``) and can still link.
+    """Pairs of sets that meet in a list, are in different groups (``root``) and families, and can still link.
 
     Each set runs a cursor through the larger sets of its list. Once a shingle stands so late in
     them that too few follow, the cursor jumps to the next size; once they are too large, it stops.
@@ -199,7 +206,7 @@ def _pairs_between_groups(lists: DataFrame) -> DataFrame:
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
-            shingle, node, root = lists["shingle"], lists["node"], lists["root"]
+            shingle, node, root, family = (lists[name] for name in ("shingle", "node", "root", "family"))
             size, place = lists["size"].astype(np.int64), lists["place"].astype(np.int64)
             starts = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (size[1:] != size[:-1])))
             next_size = np.repeat(np.append(starts[1:], len(size)), np.diff(np.append(starts, len(size))))
@@ -209,7 +216,8 @@ def _pairs_between_groups(lists: DataFrame) -> DataFrame:
                 row, cursor = row[going], cursor[going]
                 least, times = _meetings(size[row], size[cursor])
                 late = size[cursor] - place[cursor] <= least - times
-                fits = ~late & (size[row] - place[row] > least - times) & (root[row] != root[cursor])
+                fits = ~late & (size[row] - place[row] > least - times)
+                fits &= (root[row] != root[cursor]) & (family[row] != family[cursor])
                 a, b = row[fits], cursor[fits]
                 if len(a):
                     swap = node[a] > node[b]
@@ -244,7 +252,8 @@ _COMPARED = "a long, b long, size_a int, size_b int, linked boolean, difference
 def _compared(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """Compare the whole sets of every pair (``a``, ``b``).
 
-    Adds their sizes, whether they are ``linked``, and the shingles that only one of them has.
+    Adds their sizes, whether they are ``linked``, and the shingles that only one of them has, NULL if
+    these are more than ``a`` has.
     """
     pairs = stored(spark, pairs, "set-pairs")
     needed = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
@@ -265,7 +274,7 @@ def _compared(spark: SparkSession, docs: DataFrame, pairs: DataFrame, words: int
             left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
             difference = _differing(left, right)
             linked = _similar(len(left) + len(right), len(difference))
-            rows.append((len(left), len(right), linked, difference.tobytes()))
+            rows.append((len(left), len(right), linked, difference.tobytes() if len(difference) <= len(left) else None))
         types = [pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)]
         return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size_a", "size_b", "linked", "difference"])
@@ -302,6 +311,52 @@ def _families(spark: SparkSession, known: DataFrame) -> DataFrame:
         families = map_slices(moving, combine, schema).unionByName(families.join(above, "lead", "left_anti").select(*names))
 
 
+def _members(families: DataFrame) -> DataFrame:
+    """The sets that differ from their leader by no more shingles than they have, with ``lead_size`` and ``close``.
+
+    A set is ``close`` if it links to its leader.
+    """
+    leads = families.where("node = lead").select("lead", F.col("size").alias("lead_size"))
+    members = families.withColumn("differing", (F.length("difference") / 8).cast("int")).where("differing <= size").join(leads, "lead")
+    return members.withColumn("close", 9 * F.col("differing") <= F.col("size") + F.col("lead_size"))
+
+
+def _pairs_in_families(spark: SparkSession, members: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Pairs of sets with one leader that are in different groups (``root``) and can still link.
+
+    Two sets link if at most a ninth of their summed sizes is in one of them only. If one of them is not
+    close to the leader, they can only link if their differences from it overlap. So each set posts
+    its rarest differences, as many as must hold one of the shared ones. Those that
+    only a close partner makes necessary are ``deep``; two sets never need to meet there.
+    """
+    shared = spark.sparkContext.broadcast(frequent)
+
+    def post(batch: pa.RecordBatch) -> pa.RecordBatch:
+        size, lead_size, differing = (batch.column(name).to_numpy().astype(np.int64) for name in ("size", "lead_size", "differing"))
+        close = batch.column("close").to_numpy(zero_copy_only=False)
+        # The least overlap with partners that are not close, and with close ones.
+        first = differing + 1 + (size - lead_size - 1 - 9 * differing) // 18
+        last = np.where(close, first, differing + 1 + (size + lead_size - 9 * differing) // 18)
+        posted = np.clip(np.maximum(first, last), 0, differing)
+        parts = [_rarest_first(np.frombuffer(d, np.uint64), shared.value)[:n] for d, n in zip(batch.column("difference").to_pylist(), posted)]
+        rows = np.repeat(np.arange(len(parts)), posted)
+        place = np.arange(len(rows)) - np.repeat(np.cumsum(posted) - posted, posted)
+        shingle = np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64)
+        kept = batch.select(["lead", "node", "root", "size", "differing", "close"]).take(pa.array(rows))
+        columns = [*kept.columns, pa.array(shingle), pa.array((differing[rows] - place).astype(np.int32)), pa.array(place >= first[rows])]
+        return pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "shingle", "left", "deep"])
+
+    schema = "lead long, node long, root long, size int, differing int, close boolean, shingle long, left int, deep boolean"
+    posted = stored(spark, map_slices(members, post, schema), "set-differences")
+    other = posted.select("lead", "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "size", "differing", "close", "left", "deep")))
+    far = posted.where("not close")
+    needed = 9 * (F.col("differing") + F.col("other_differing")) - F.col("size") - F.col("other_size")
+    can_link = (F.col("root") != F.col("other_root")) & (needed <= 18 * F.least("left", "other_left"))
+    with_close = far.join(other.where("other_close"), ["lead", "shingle"]).where(can_link)
+    with_far = far.where("not deep").join(other.where("not other_close and not other_deep"), ["lead", "shingle"]).where(can_link & (F.col("node") < F.col("other_node")))
+    return with_close.unionByName(with_far).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+
+
 def _derived(pairs: DataFrame, families: DataFrame) -> DataFrame:
     """The linked ones among pairs of sets with the same leader, by how each of them differs from it.
 
@@ -331,20 +386,20 @@ def similar_documents(spark: SparkSession, docs: DataFrame, shingle_words: int =
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sizes = stored(spark, _sizes(docs, shingle_words), "set-sizes")
-    postings = _postings(spark, docs, shingle_words, _frequent(sizes))
-    lists = stored(spark, _shared_lists(postings), "shingle-lists")
+    frequent = _frequent(sizes)
+    lists = stored(spark, _shared_lists(_postings(spark, docs, shingle_words, frequent)), "shingle-lists")
 
     known = _compared(spark, docs, _closest_leads(lists), shingle_words)
-    near = known.where("linked").select("a", "b")
+    families = _families(spark, known.where("difference is not null"))
+    members = stored(spark, _members(families), "family-members")
+    near = known.where("linked").select("a", "b").unionByName(members.where("close").select(F.col("node").alias("a"), F.col("lead").alias("b")))
     groups = connected_components(spark, near)
-    grouped = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    families = _families(spark, known)
-    leads = families.select(F.col("node").alias("a"), "lead")
-    pairs = _pairs_between_groups(grouped).join(leads, "a", "left").join(leads.withColumnsRenamed({"a": "b", "lead": "other"}), "b", "left")
-    pairs = stored(spark, pairs.select("a", "b", F.coalesce(F.col("lead") == F.col("other"), F.lit(False)).alias("related")), "set-pairs")
-    derived = _derived(pairs.where("related").select("a", "b"), families)
-    compared = _compared(spark, docs, pairs.where("not related").select("a", "b"), shingle_words)
-    links = near.unionByName(derived).unionByName(compared.where("linked").select("a", "b"))
+    root = F.coalesce("root", "node")
+    grouped = lists.join(groups, "node", "left").withColumn("root", root)
+    grouped = grouped.join(members.select("node", F.col("lead").alias("family")), "node", "left").withColumn("family", F.coalesce("family", "node"))
+    related = _pairs_in_families(spark, members.join(groups, "node", "left").withColumn("root", root), frequent)
+    compared = _compared(spark, docs, _pairs_between_groups(grouped), shingle_words)
+    links = near.unionByName(_derived(related, members)).unionByName(compared.where("linked").select("a", "b"))
     roots = connected_components(spark, links)
 
     rooted = sizes.select("doc_id", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -69,3 +69,26 @@ def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     found = sorted(map(tuple, similar_documents(spark, docs).collect()), key=str)
     assert found == sorted([(4, 2, 4), (4, 2, 4), (None, 2, 4), (None, 0, None)], key=str)
     assert similar_documents(spark, docs.limit(0)).count() == 0
+
+
+def test_many_edited_copies_of_one_text_make_few_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, edited(base, rng.randrange(1, 7), rng)) for i in range(600)]
+    frame, made = type(spark.range(1)), []
+    plain = frame.mapInArrow
+
+    def counted(df, function, schema):
+        rows_out = spark.sparkContext.accumulator(0)
+        made.append(rows_out)
+
+        def count(batches):
+            for batch in function(batches):
+                rows_out.add(batch.num_rows)
+                yield batch
+
+        return plain(df, count, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counted)
+    assert found_groups(spark, rows) == slow_groups(rows)
+    assert max(rows_out.value for rows_out in made) < 50 * len(rows)

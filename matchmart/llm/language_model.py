@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from copy import copy, deepcopy
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchmart.llm import gru
+from matchmart.llm import gru_wide
 from matchmart.llm.common import hashed_sample, stored, utf8
 
 END = b""
@@ -117,17 +118,17 @@ class LanguageModel:
         counts[: min(VOCABULARY, len(corpus.counts))] = corpus.counts[:VOCABULARY]
         counts = (counts + 0.01).reshape(CLASSES, CLASS)
         start = np.log(np.concatenate([counts.sum(axis=1), corpus.shares]))
+        inside = np.log(counts / counts.sum(axis=1, keepdims=True))
         inputs = draw(FILLING + 1, 3 * SIZE)
         inputs[FILLING, SIZE : 2 * SIZE] = 30
         self.weights = {
-            "inputs": inputs,
-            "recurrent": draw(SIZE, 3 * SIZE),
-            "classes": draw(SIZE, CLASSES + RARE),
-            "class_bias": start.astype(np.float32) - np.float32(start.max()),
-            "words": draw(CLASSES, SIZE, CLASS),
-            "word_bias": np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
+            "inputs": gru_wide.split(inputs),
+            "recurrent": gru_wide.split(draw(SIZE, 3 * SIZE)),
+            # The last row of both is what is added for any state.
+            "classes": np.vstack([draw(SIZE, CLASSES + RARE), start.astype(np.float32) - np.float32(start.max())]),
+            "words": np.concatenate([draw(CLASSES, SIZE, CLASS), inside.astype(np.float32)[:, None]], axis=1),
         }
-        self.optimizer = gru.Adagrad(self.weights, 0.08)
+        self.optimizer = gru_wide.Adagrad(self.weights, 0.08)
 
     def learner(self) -> LanguageModel:
         """A model with the same counts and weights of its own."""
@@ -142,93 +143,98 @@ class LanguageModel:
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, Counter]:
         """Symbols, places among the frequent tokens (-1 if none), and counts of the other tokens."""
-        get = self.corpus.frequent.get
-        places = np.array([get(word, -1) for word in words])
+        places = np.fromiter(map(self.corpus.frequent.get, words, repeat(-1)), np.int64, len(words))
         symbols = self.symbols[places] if len(self.symbols) else places.copy()
         others = np.flatnonzero(places < 0)
-        symbols[others] = [VOCABULARY + rare_class(words[i]) for i in others]
-        return symbols, places, Counter(words[i] for i in others)
+        unlisted = [words[i] for i in others.tolist()]
+        symbols[others] = [VOCABULARY + rare_class(word) for word in unlisted]
+        return symbols, places, Counter(unlisted)
 
     def log_probabilities(self, states: np.ndarray, wanted: np.ndarray, gradients: dict | None = None) -> np.ndarray:
-        """Natural logarithm for each wanted symbol, given the state before it.
+        """Natural logarithm for each wanted symbol, given the state before it; 0 for filling.
 
-        With ``gradients``, adds those of the negative sum, and of the states under ``states``.
+        ``gradients`` receives those of the negative sum, and of the states under ``states``.
         """
-        classes = np.where(wanted < VOCABULARY, wanted // CLASS, wanted - VOCABULARY + CLASSES)
-        result, error = _log_softmax(states @ self.weights["classes"] + self.weights["class_bias"], classes, gradients is not None)
+        # Rows in the order of their classes, so that each class is one stretch, and filling comes last.
+        classes = np.where(wanted < VOCABULARY, wanted // CLASS, wanted - VOCABULARY + CLASSES).astype(np.int8)
+        order = np.argsort(classes, kind="stable")
+        borders = np.cumsum(np.bincount(classes, minlength=CLASSES + RARE + 1)).tolist()
+        order, known = order[: borders[-2]], borders[CLASSES - 1]
+        before, words = np.ones((len(order), SIZE + 1), np.float32), self.weights["words"]
+        before[:, :SIZE] = states.take(order, axis=0)
+        found, error = _log_softmax(before @ self.weights["classes"], classes[order], gradients is not None)
         if gradients is not None:
-            gradients["classes"] += states.T @ error
-            gradients["class_bias"] += error.sum(axis=0)
-            gradients["states"] = error @ self.weights["classes"].T
-        # Rows in the order of their classes, so that each class is one stretch.
-        order = np.argsort(classes.astype(np.int8), kind="stable")
-        borders = np.searchsorted(classes[order], np.arange(CLASSES + 1)).tolist()
-        order = order[: borders[-1]]
-        sorted_states, places, inside = states[order], wanted[order] % CLASS, np.empty(len(order), np.float32)
-        back = None if gradients is None else np.empty_like(sorted_states)
-        for own, (first, last) in enumerate(zip(borders[:-1], borders[1:])):
-            if first < last:
-                part, words = sorted_states[first:last], self.weights["words"][own]
-                logits = part @ words
-                logits += self.weights["word_bias"][own]
-                inside[first:last], error = _log_softmax(logits, places[first:last], gradients is not None)
-                if gradients is not None:
-                    gradients["words"][own] += part.T @ error
-                    gradients["word_bias"][own] += error.sum(axis=0)
-                    back[first:last] = error @ words.T
-        result[order] += inside
+            gradients["classes"], gradients["words"] = before.T @ error, np.zeros_like(words)
+            back = error @ self.weights["classes"][:SIZE].T
+        stretches = [(own, *ends) for own, ends in enumerate(zip([0, *borders], borders[:CLASSES])) if ends[0] < ends[1]]
+        logits = np.empty((known, CLASS), np.float32)
+        for own, first, last in stretches:
+            np.matmul(before[first:last], words[own], out=logits[first:last])
+        inside, error = _log_softmax(logits, wanted[order[:known]] % CLASS, gradients is not None)
+        found[:known] += inside
         if gradients is not None:
-            gradients["states"][order] += back
+            for own, first, last in stretches:
+                np.matmul(before[first:last].T, error[first:last], out=gradients["words"][own])
+                back[first:last] += error[first:last] @ words[own, :SIZE].T
+            gradients["states"] = np.zeros_like(states)
+            gradients["states"][order] = back
+        result = np.zeros(len(states), np.float32)
+        result[order] = found
         return result
 
     def learn(self, texts: list[np.ndarray]) -> None:
         """One pass over texts side by side; gradients stop at the borders of windows."""
-        grid = _grid(texts)
-        state = np.zeros((len(texts), SIZE), np.float32)
+        texts = sorted(texts, key=len, reverse=True)
+        sizes, grid = np.array([len(text) for text in texts]), _grid(texts)
+        state, scale = np.zeros((len(texts), SIZE), np.float32), np.float32(1 / max(1, len(texts)))
         before = np.vstack([np.full((1, len(texts)), self._end()), grid[:-1]])
         before[grid == FILLING] = FILLING
         for start in range(0, len(grid), WINDOW):
-            symbols, targets = before[start : start + WINDOW], grid[start : start + WINDOW]
-            filled = targets != FILLING
-            gradients = {name: np.zeros_like(value) for name, value in self.weights.items() if name not in ("inputs", "recurrent")}
+            active = int((sizes > start).sum())
+            symbols, targets = before[start : start + WINDOW, :active], grid[start : start + WINDOW, :active].ravel()
+            gradients: dict[str, np.ndarray] = {}
 
             def wanted(states: np.ndarray) -> np.ndarray:
-                self.log_probabilities(states[filled], targets[filled], gradients)
-                outer = np.zeros_like(states)
-                outer[filled] = gradients.pop("states")
-                return outer
-
-            states, d_inputs, d_recurrent = gru.run_back(self.weights["inputs"][symbols], self.weights["recurrent"], state, wanted)
-            state, scale = states[-1], np.float32(1 / len(texts))
-            self.optimizer.update_rows("inputs", symbols[filled], d_inputs[filled] * scale)
-            for name, gradient in {**gradients, "recurrent": d_recurrent}.items():
-                self.optimizer.update(name, gradient * scale)
+                self.log_probabilities(states.reshape(-1, SIZE), targets, gradients)
+                return gradients.pop("states").reshape(states.shape)
+
+            inputs = self.weights["inputs"].take(symbols, axis=1)
+            states, d_inputs, gradients["recurrent"] = gru_wide.run_back(inputs, self.weights["recurrent"], state[:active], wanted)
+            state, filled = states[-1], np.flatnonzero(targets != FILLING)
+            d_inputs *= scale
+            self.optimizer.update_rows("inputs", symbols.ravel()[filled], d_inputs.reshape(3, -1, SIZE)[:, filled])
+            for name, gradient in gradients.items():
+                gradient *= scale
+                self.optimizer.update(name, gradient)
 
     def _end(self) -> int:
         place = self.corpus.frequent.get(END, -1)
         return int(self.symbols[place]) if place >= 0 else VOCABULARY + rare_class(END)
 
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Sum of log10 probabilities of each text's symbols, the state carried through all of it."""
+    def score(self, texts: list[np.ndarray], lanes: int = 128) -> np.ndarray:
+        """Sum of log10 probabilities of each text's symbols, the state carried through all of it.
+
+        Texts of like length are scored side by side, few enough for the processor's cache.
+        """
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        sizes = np.array([len(texts[i]) for i in order])
+        totals = [self._score([texts[i] for i in order[start : start + lanes]]) for start in range(0, len(texts), lanes)]
+        result = np.empty(len(texts))
+        result[order] = np.concatenate([*totals, np.zeros(0)]) / np.log(10)
+        return result
+
+    def _score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Sums of natural logarithms for texts in falling order of length."""
+        sizes = np.array([len(text) for text in texts])
         totals, state = np.zeros(len(texts)), np.zeros((len(texts), SIZE), np.float32)
-        before = np.full(len(texts), self._end())
+        before = np.full((1, len(texts)), self._end())
         for start in range(0, sizes.max(initial=0), WINDOW):
             active = int((sizes > start).sum())
-            grid = _grid([texts[i][start : start + WINDOW] for i in order[:active]])
-            state, states = state[:active], np.empty((len(grid), active, SIZE), np.float32)
-            before = before[:active]
-            for place, row in enumerate(grid):
-                states[place] = state = gru.step(self.weights["inputs"][before], state, self.weights["recurrent"])[0]
-                before = row
-            lanes, (steps, own) = np.broadcast_to(np.arange(active), grid.shape), np.nonzero(grid != FILLING)
-            for first in range(0, len(steps), 16_384):
-                part = steps[first : first + 16_384], own[first : first + 16_384]
-                totals[:active] += np.bincount(lanes[part], self.log_probabilities(states[part], grid[part]), active)
-        result = np.empty_like(totals)
-        result[order] = totals / np.log(10)
-        return result
+            grid = _grid([text[start : start + WINDOW] for text in texts[:active]])
+            symbols = np.vstack([before[:, :active], grid[:-1]])
+            states = gru_wide.run(self.weights["inputs"].take(symbols, axis=1), self.weights["recurrent"], state[:active])
+            totals[:active] += self.log_probabilities(states.reshape(-1, SIZE), grid.ravel()).reshape(grid.shape).sum(axis=0, dtype=float)
+            state, before = states[-1], grid[-1:]
+        return totals
 
 
 def _grid(texts: list[np.ndarray]) -> np.ndarray:
@@ -240,15 +246,18 @@ def _grid(texts: list[np.ndarray]) -> np.ndarray:
 
 def _log_softmax(logits: np.ndarray, wanted: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Logarithm of each wanted entry's share, and the gradient of its negative for the logits."""
-    logits -= logits.max(axis=1, keepdims=True)
     rows = np.arange(len(logits))
     chosen = logits[rows, wanted]
+    # Only large values need a shift to stay within the range of single precision.
+    if max(logits.max(initial=0), -chosen.min(initial=0)) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+        chosen = logits[rows, wanted]
     shares = np.exp(logits, out=logits)
-    sums = shares.sum(axis=1)
+    sums = shares @ np.ones(shares.shape[1], shares.dtype)
     result = chosen - np.log(sums)
     if not with_error:
         return result, None
-    shares /= sums[:, None]
+    shares *= (1 / sums)[:, None]
     shares[rows, wanted] -= 1
     return result, shares
 

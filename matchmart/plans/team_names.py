Alias suggestions (suggest_name_aliases): clean the feeds once and reduce only distinct names

Symptom: suggest_name_aliases spent most of its CPU time cleaning the same match rows again and again.
Evidence: The plan cleaned the merged feeds six times, once for each use of the name counts, and reduced the name of every row because the filter on reduced forms had moved before the count.
Fix: The counts of distinct names are stored once in the checkpoint folder; names are reduced and compared from there.
Effect: at 1 GB of input CPU 1315 -> 326 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5497 -> 917 s, shuffle 2.94 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.48 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1354 -> 313 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchmart.functions import clean_team_name, fold_to_ascii, repair_encoding
 from matchmart.operators.relational import bounded_broadcast, most_frequent_per_key
 from matchmart.plans.feeds import apply_aliases
+from matchmart.session import checkpoint_dir
 
 _QUALIFIER = "PRELIMINARY-"
 
@@ -26,8 +27,11 @@ def suggest_aliases(matches: DataFrame, least_length: int = 6) -> DataFrame:
     instead of a comparison of all pairs.
     """
     names = matches.select(F.explode(F.array("home_team", "away_team")).alias("name")).where("name is not null")
-    counted = names.groupBy("name").agg(F.count(F.lit(1)).alias("count")).withColumn("form", reduced_name(F.col("name")))
-    counted = counted.where("form != ''")
+    checkpoint_dir(matches.sparkSession)
+    # Stored, as several steps below read the counts and would each clean the feeds again. Names are
+    # reduced after that: Spark would move the filter on forms before the count, to every single row.
+    counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    counted = counts.withColumn("form", reduced_name(F.col("name"))).where("form != ''")
 
     forms = counted.select("form").distinct()
     shorter = F.expr("transform(sequence(1, length(form)), i -> concat(left(form, i - 1), substring(form, i + 1)))")

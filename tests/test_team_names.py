@@ -55,6 +55,16 @@ def test_spellings_of_one_name(spark):
     assert found["NORTH LAND", "Northland"] == (0, 1, len(names) + 1) and ("Ab", "ÅB") in found
 
 
+def test_matches_are_read_once(spark):
+    # Team names made up for the test; some rows lack one or both, and some come twice.
+    matches = spark.range(12).selectExpr("if(id % 4 = 0, null, concat('Northland', id % 3)) home_team", "if(id % 3 = 0, null, 'Nørthland') away_team")
+    names = Counter(name for row in matches.collect() for name in row if name is not None)
+    found = team_names.suggest_aliases(matches)
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert as_pairs(found) == slow_pairs(names)
+    assert as_pairs(team_names.suggest_aliases(matches.where("home_team = ''"))) == {}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_results_by_region(spark, folder):
     root = f"{data_root()}/{folder}"

Repeated matches (duplicate_matches): shuffle hashes first, and search only what occurs again

Symptom: duplicate_matches shuffled over ten times as much as it reads, although few matches are recorded twice.
Evidence: Every match's edition, round, teams and goals were shuffled twice to find its repeats, and all of that ran two times: once to measure the size of the result and once to join it.
Fix: A 64-bit hash of those values is counted first. Only records whose hash occurs again are stored and compared by the values themselves, so equal hashes of different matches change nothing. Broadcasts stay behind the size bound.
Effect: at 1 GB of input CPU 747 -> 456 s, shuffle 1.23 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.10 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 3369 -> 1232 s, shuffle 10.74 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.59 GB, longest task 85 -> 34 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 732 -> 460 s, shuffle 1.22 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.10 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -10,11 +10,15 @@ from matchmart import vocab
 from matchmart.functions import winner
 from matchmart.operators.relational import bounded_broadcast
 from matchmart.plans import etl
+from matchmart.session import checkpoint_dir
 from matchmart.sources.tables import typed_merged_matches
 
 #: No edition was played before this date.
 FIRST_DATE = "1900-01-01"
 
+#: What is shown of a repeated match.
+RECORD = ("line_no", "edition", "round", "date", "home_team", "away_team", "home_result", "away_result")
+
 
 def _with_faults(raw: DataFrame) -> DataFrame:
     """The lines of the merged file as ``original`` with the ``faults`` of each, in one pass."""
@@ -60,15 +64,23 @@ def duplicate_matches(matches: DataFrame) -> DataFrame:
 
     ``matches`` are harmonised rows of the merged file. Two records mean the same match if edition,
     round, teams and each team's goals agree and their days are at most one apart; sides may be
-    swapped. Records linked by others belong together, too. Records of one day are combined before
-    the shuffle, so the search orders only the days of a pairing, however often it is repeated.
+    swapped. Records linked by others belong together, too. Most pairings occur once, so their hashes
+    alone are counted first, and only records whose hash occurs again are searched. Records of one day are
+    combined before the shuffle, so the search orders only the days of a pairing, however often it is repeated.
     """
     scored = etl.drop_unscored(etl.drop_qualifiers(etl.drop_placeholder_teams(matches)))
     complete = scored.dropna(subset=["home_team", "away_team", "edition", "round", "date"]).where("home_team != away_team")
     sides = [F.struct(F.col(f"{side}_team").alias("team"), F.col(f"{side}_result").alias("goals")) for side in ("home", "away")]
     stage = F.when(F.col("round").startswith("Matchday"), F.lit("group_stage")).otherwise(F.col("round"))
-    pairing = {"edition": F.col("edition"), "stage": stage, "one": F.least(*sides), "other": F.greatest(*sides)}
-    rows = complete.withColumns({"pairing": F.struct(*[c.alias(name) for name, c in pairing.items()]), "day": F.to_date("date")})
+    fields = {"edition": F.col("edition"), "stage": stage, "one": F.least(*sides), "other": F.greatest(*sides)}
+    pairing = F.struct(*[c.alias(name) for name, c in fields.items()])
+
+    # The search reads its input several times, so each step's few rows are stored.
+    checkpoint_dir(matches.sparkSession)
+    hashed = complete.select(*RECORD, F.xxhash64(pairing).alias("hash"))
+    again = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash").checkpoint()
+    candidates = hashed.join(bounded_broadcast(again), "hash", "left_semi").select(*RECORD).checkpoint()
+    rows = candidates.withColumns({"pairing": pairing, "day": F.to_date("date")})
 
     days = rows.groupBy("pairing", "day").agg(F.min("line_no").alias("line"), F.count(F.lit(1)).alias("n"))
     in_order = Window.partitionBy("pairing").orderBy("day")
@@ -79,7 +91,6 @@ def duplicate_matches(matches: DataFrame) -> DataFrame:
         matched.withColumns({"first_line_no": F.min("line").over(whole), "records": F.sum("n").over(whole)})
         .where("records > 1")
         .select("pairing", "day", "first_line_no", "records")
+        .checkpoint()
     )
-    return rows.join(bounded_broadcast(repeated), ["pairing", "day"]).select(
-        "line_no", "first_line_no", "records", "edition", "round", "date", "home_team", "away_team", "home_result", "away_result"
-    )
+    return rows.join(bounded_broadcast(repeated), ["pairing", "day"]).select("line_no", "first_line_no", "records", *RECORD[1:])

@@ -106,6 +106,21 @@ def test_repeated_matches(spark, folder):
     assert found == repeated(rows) and any(line > 10_000_000 for line in found)
 
 
+def test_repeated_matches_are_searched_among_few_stored_rows(spark):
+    # Made-up matches: most occur once, two lines repeat line 3, and others lack a team, date, round or edition.
+    once = spark.range(60).selectExpr(
+        "id line_no", "if(id % 11 = 0, null, 'Northland') home_team", "concat('Southland ', id) away_team", "1 home_result", "2 away_result", "'draw' result",
+        "if(id % 13 = 0, null, timestamp_ntz'2001-06-01 12:00:00') date", "if(id % 17 = 0, null, 'final') round", "'C' city", "'S' stadium",
+        "if(id % 19 = 0, null, '2001-X') edition",
+    )
+    again = [once.where(f"line_no in (3, {gap})").withColumn("line_no", F.col("line_no") + 100 * i) for i, gap in ((1, 11), (2, 13))]
+    matches = once.unionByName(again[0]).unionByName(again[1])
+    found = repairs.duplicate_matches(matches)
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["line_no"], r["first_line_no"], r["records"]) for r in found.collect()} == {(line, 3, 3) for line in (3, 103, 203)}
+    assert repairs.duplicate_matches(once).isEmpty()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_corrections_replace_only_their_lines(spark, folder, scratch):
     root = f"{data_root()}/{folder}"

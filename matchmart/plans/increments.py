@@ -8,12 +8,13 @@ the numbering, so stored rows are neither read again nor rewritten; only names a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.operators.keys import number_by_unique_key, number_rows
-from matchmart.operators.relational import bounded_broadcast, first_per_key
+from matchmart.operators.relational import bounded_broadcast, first_per_key, fits_broadcast
 from matchmart.plans import etl
 from matchmart.session import checkpoint_dir
 from matchmart.sources.publish import latest_version, publish_tables, read_published
@@ -99,24 +100,54 @@ CONTENT = ("home_team", "away_team", "home_result", "away_result", "result", "da
 
 
 def named_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The matches of a stored etl star with names in place of all ids; ``city`` is the stadium's city."""
-    team = tables["team"]
+    """The matches of a stored etl star with names in place of all ids; ``city`` is the stadium's city.
+
+    Dimensions within the broadcast bound are sent to the matches, which then stay where they are.
+    """
+    team = bounded_broadcast(tables["team"])
     home = team.select(F.col("id_team").alias("id_home_team"), F.col("team_name").alias("home_team"))
     away = team.select(F.col("id_team").alias("id_away_team"), F.col("team_name").alias("away_team"))
     stadium = tables["stadium"].join(tables["city"], "id_city", "left")
-    stadium = stadium.select("id_stadium", F.col("stadium_name").alias("stadium"), F.col("city_name").alias("city"))
-    edition = tables["edition"].withColumnRenamed("edition_name", "edition")
+    stadium = bounded_broadcast(stadium.select("id_stadium", F.col("stadium_name").alias("stadium"), F.col("city_name").alias("city")))
+    edition = bounded_broadcast(tables["edition"].withColumnRenamed("edition_name", "edition"))
     named = tables["match"].join(home, "id_home_team", "left").join(away, "id_away_team", "left")
     return named.join(stadium, "id_stadium", "left").join(edition, "id_edition", "left").select(*CONTENT)
 
 
+def _with_numbers(tables: Mapping[str, DataFrame], names: DataFrame) -> dict[str, DataFrame]:
+    """The tables of a stored star with the ``number`` of each member's name in place of the name."""
+    numbered = {}
+    for kind, (_, name) in _DIMENSIONS.items():
+        members = tables[kind].join(names.withColumnRenamed("name", name), name, "left")
+        numbered[kind] = members.drop(name).withColumnRenamed("number", name)
+    return {**tables, **numbered}
+
+
+def _with_names(matches: DataFrame, names: DataFrame) -> DataFrame:
+    """``matches`` with the names that their numbers stand for."""
+    for column in ("home_team", "away_team", "city", "stadium", "edition"):
+        name = names.select(F.col("number").alias(column), F.col("name").alias(f"{column}_name"))
+        matches = matches.join(name, column, "left").drop(column).withColumnRenamed(f"{column}_name", column)
+    return matches
+
+
 def compare_versions(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct matches that two versions of a star hold in different numbers, with both counts.
 
     Matches compare by content, so renumbered ids change nothing. One grouping counts both
-    versions; equal matches are combined in the tasks that read them.
+    versions; equal matches are combined in the tasks that read them. Unless there are too many names
+    to broadcast, each gets a number that both versions share, and the grouping shuffles numbers.
     """
+    versions = [old, new]
+    members = [tables[kind].select(F.col(name).alias("name")) for tables in versions for kind, (_, name) in _DIMENSIONS.items()]
+    names = number_rows(reduce(DataFrame.unionByName, members).dropna().distinct(), ["name"], "number")
+    short = fits_broadcast(names)
+    if short:
+        names = F.broadcast(names)
+        versions = [_with_numbers(tables, names) for tables in versions]
+
     count = lambda side, n: F.lit(n if side else 0).cast("bigint")
-    sides = [named_matches(tables).select("*", count(i == 0, 1).alias("old"), count(i == 1, 1).alias("new")) for i, tables in enumerate((old, new))]
+    sides = [named_matches(tables).select("*", count(i == 0, 1).alias("old"), count(i == 1, 1).alias("new")) for i, tables in enumerate(versions)]
     counts = sides[0].unionByName(sides[1]).groupBy(*CONTENT).agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count"))
-    return counts.where("old_count != new_count")
+    found = counts.where("old_count != new_count")
+    return (_with_names(found, names) if short else found).select(*CONTENT, "old_count", "new_count")
